@@ -1,0 +1,16 @@
+"""Measure graphs before handing each to a single task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def nodes_of(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    return edges.select(*group, F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def every_graph(edges: DataFrame, group: Sequence[str], condition: Column) -> bool:
+    """Whether an aggregate condition holds for the edges of each graph."""
+    verdicts = edges.groupBy(*group).agg(condition.alias("holds"))
+    return verdicts.where(~F.col("holds")).isEmpty()
