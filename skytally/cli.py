@@ -1,0 +1,179 @@
+"""Batch and streaming analytics on airline ticket offers and flight segments."""
+
+import argparse
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from skytally.catalog import named_queries
+from skytally.messages.publishing import publish, read_segment_file
+from skytally.plans.control_totals import control_totals
+from skytally.plans.runs import Delivery, run_batch, run_everything, run_reports
+from skytally.reports.curated import DEFAULT_REPORT, REPORTS
+from skytally.session import build_session
+from skytally.sinks.database import Database
+from skytally.sinks.folder import FolderStore
+from skytally.sinks.store import Store
+from skytally.sources.topic import FolderTopic, KafkaTopic, Topic
+from skytally.streaming import departures, intake, layovers, schedules, totals, waves
+from skytally.streaming.runner import StreamRunner
+from skytally.zones.cleansing import cleanse_zone
+from skytally.zones.formats import FORMATS, CleanZone, RawZone
+from skytally.zones.landing import land
+
+# The streams that need nothing but the topic.
+_STREAMS = {
+    "decoded_messages": intake.start_decoding,
+    "quarantined_messages": intake.start_quarantine,
+    "distinct_messages": intake.start_deduplication,
+    "airplane_type_totals": totals.start_airplane_type_totals,
+    "airplane_type_history": totals.start_totals_history,
+    "daily_airline_flights": departures.start_daily_airline_flights,
+    "closed_days": departures.start_closed_days,
+    "late_messages": departures.start_late_messages,
+    "daily_legs": departures.start_daily_legs,
+    "airport_load": departures.start_airport_load,
+    "departure_waves": waves.start_departure_waves,
+    "schedule_changes": schedules.start_schedule_changes,
+}
+
+_OPTIONS = {
+    "--source": dict(required=True, help="folder of delivered CSV offer files"),
+    "--by-header": dict(action="store_true", help="find the columns by the files' header instead of by position"),
+    "--raw": dict(required=True, help="folder of the raw zone"),
+    "--clean": dict(required=True, help="folder of the cleaned zone"),
+    "--zone-format": dict(choices=FORMATS, default="parquet"),
+    "--strict-durations": dict(action="store_true", help="drop offers whose duration lacks hours or minutes"),
+    "--reports": dict(nargs="+", choices=REPORTS, default=[DEFAULT_REPORT], metavar="REPORT", help="%(choices)s"),
+    "--results": dict(required=True, help="folder, or JDBC URL, of the result tables"),
+    "--jdbc-properties": dict(help="file of key=value lines for the database, such as user and password"),
+    "--topic": dict(required=True, help="folder of the topic, or with --kafka its name"),
+    "--kafka": dict(metavar="SERVERS", help="Kafka bootstrap servers"),
+    "--kafka-properties": dict(help="file of key=value lines for the Kafka connector"),
+    "--progress": dict(required=True, help="folder in which streams save their progress"),
+    "--every": dict(metavar="INTERVAL", help="keep running, with a batch every '30 seconds' or so; else stop when done"),
+    "--segments": dict(required=True, help="the segment file or folder"),
+    "--segment-format": dict(choices=FORMATS, default="parquet"),
+    "--job": dict(required=True, choices=_STREAMS, metavar="JOB", help="%(choices)s"),
+    "--name": dict(required=True, choices=named_queries(), metavar="NAME", help="see the command 'list'"),
+    "--data": dict(required=True, help="folder of the Parquet tables"),
+}
+
+_DELIVERY = ("--source", "--by-header", "--raw", "--clean", "--zone-format", "--strict-durations")
+_RESULTS = ("--results", "--jdbc-properties")
+_TOPIC = ("--topic", "--kafka", "--kafka-properties")
+_STREAM = (*_TOPIC, *_RESULTS, "--progress", "--every")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name:38}{query.__doc__}")
+    else:
+        args.run(build_session(f"skytally {args.command}"), args)
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the raw zone with the delivered files."""
+    land(args.source, RawZone(spark, args.raw, args.zone_format), args.by_header)
+
+
+def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the cleaned zone with the valid offers of the raw zone."""
+    cleanse_zone(RawZone(spark, args.raw, args.zone_format), _clean_zone(spark, args), args.strict_durations)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the result tables of the chosen reports."""
+    control_totals(run_reports(_clean_zone(spark, args), _store(spark, args), args.reports)).show(truncate=False)
+
+
+def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land, cleanse and report, in that order."""
+    control_totals(run_batch(_delivery(spark, args), _store(spark, args), args.reports)).show(truncate=False)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send each row of a segment file to the topic."""
+    publish(read_segment_file(spark, args.segments, args.segment_format), _topic(spark, args))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one streaming job on the topic."""
+    _STREAMS[args.job](_topic(spark, args).stream(), _runner(spark, args)).finish()
+
+
+def _layovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the topic with the cleaned zone and report each layover."""
+    offers = _clean_zone(spark, args).read()
+    layovers.start_layovers(_topic(spark, args).stream(), offers, _runner(spark, args)).finish()
+
+
+def _everything(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the batch side, then the totals, layover and daily-flights streams."""
+    stored = run_everything(_delivery(spark, args), _topic(spark, args), _runner(spark, args))
+    control_totals(stored).show(truncate=False)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a data folder and store its result under that name."""
+    _store(spark, args).table(args.name).replace(named_queries()[args.name](spark, args.data))
+
+
+_COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
+    "land": (_land, ("--source", "--by-header", "--raw", "--zone-format")),
+    "cleanse": (_cleanse, ("--raw", "--clean", "--zone-format", "--strict-durations")),
+    "report": (_report, ("--clean", "--zone-format", "--reports", *_RESULTS)),
+    "batch": (_batch, (*_DELIVERY, "--reports", *_RESULTS)),
+    "publish": (_publish, ("--segments", "--segment-format", *_TOPIC)),
+    "stream": (_stream, ("--job", *_STREAM)),
+    "layovers": (_layovers, ("--clean", "--zone-format", *_STREAM)),
+    "all": (_everything, (*_DELIVERY, *_STREAM)),
+    "query": (_query, ("--name", "--data", *_RESULTS)),
+}
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="skytally", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options:
+            command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def _clean_zone(spark: SparkSession, args: argparse.Namespace) -> CleanZone:
+    return CleanZone(spark, args.clean, args.zone_format)
+
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    raw_zone = RawZone(spark, args.raw, args.zone_format)
+    return Delivery(args.source, raw_zone, _clean_zone(spark, args), args.by_header, args.strict_durations)
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    if args.results.startswith("jdbc:"):
+        return Database(spark, args.results, _properties(args.jdbc_properties))
+    return FolderStore(spark, args.results)
+
+
+def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+    if args.kafka:
+        return KafkaTopic(spark, args.kafka, args.topic, _properties(args.kafka_properties))
+    return FolderTopic(spark, args.topic)
+
+
+def _runner(spark: SparkSession, args: argparse.Namespace) -> StreamRunner:
+    return StreamRunner(_store(spark, args), args.progress, args.every)
+
+
+def _properties(path: str | None) -> dict[str, str]:
+    """Settings come from a file so that credentials don't show in the process list."""
+    lines = Path(path).read_text(encoding="utf-8").splitlines() if path else []
+    settings = [line.partition("=") for line in lines if line.strip() and not line.lstrip().startswith("#")]
+    return {key.strip(): value.strip() for key, _, value in settings}

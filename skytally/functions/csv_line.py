@@ -17,10 +17,13 @@ _NEXT_FIELD = rf',"?((?<="){_INSIDE_QUOTES}|[^,]*)"?'
 _SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields as an array, without their wrapping quotes. Read them with ``field_at``."""
+def split_fields(line: Column, needed: int | None = None) -> Column:
+    """The line's fields as an array, without their wrapping quotes. Read them with ``field_at``.
+
+    If only the first few are ``needed``, the others may be left unsplit.
+    """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1 if needed is None else needed + 1))
 
 
 def field_at(fields: Column, position: int) -> Column:

@@ -18,8 +18,6 @@ _TIMESTAMP = _DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _DURATION = r"P(?=.)(?:[0-9]+D)?(?:T(?=.)(?:[0-9]+H)?(?:[0-9]+M)?)?"
 
-_MINUTES_PER_UNIT = {"D": 1440, "H": 60, "M": 1}
-
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, including any final line break, has the given form."""
@@ -56,17 +54,21 @@ def read_date(text: Column) -> Column:
 
 
 def read_timestamp(text: Column) -> Column:
-    """An ISO 8601 instant with up to six fraction digits. Without a zone it is UTC."""
+    """An ISO 8601 instant with up to six fraction digits and an offset of up to 18 hours. Without one it is UTC."""
     zoned = F.when(matches(text, _TIMESTAMP + _ZONE), text)
     return zoned.when(matches(text, _TIMESTAMP), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def read_duration(text: Column) -> Column:
     """The minutes of an ISO 8601 duration ``P[nD][T[nH][nM]]``, absent parts counting 0."""
-    minutes = F.lit(0)
-    for unit, factor in _MINUTES_PER_UNIT.items():
-        amount = F.regexp_extract(text, f"[A-Z]([0-9]++){unit}", 1).try_cast("int")
-        minutes += F.when(text.contains(unit), amount.cast("long") * factor).otherwise(0)
+
+    def amount(unit: str, after: str) -> Column:
+        digits = F.substring_index(text, unit, 1)
+        for mark in after:
+            digits = F.substring_index(digits, mark, -1)
+        return F.when(text.contains(unit), digits.try_cast("int").cast("long")).otherwise(0)
+
+    minutes = amount("D", after="P") * 1440 + amount("H", after="T") * 60 + amount("M", after="TH")
     return F.when(matches(text, _DURATION), minutes.try_cast("int"))
 
 

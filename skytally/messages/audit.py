@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skytally.functions.times import utc_date
 from skytally.operators.lookup import look_up
 
-# Offsets are unique in a partition, so a block of 2^18 offsets holds at most that many messages.
-_BLOCK_BITS = 18
+# Offsets are unique in a partition, so a block of 2^16 offsets holds at most that many messages.
+_BLOCK_BITS = 16
 
 
 def partition_health(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:

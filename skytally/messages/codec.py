@@ -12,6 +12,8 @@ from skytally.functions.times import utc_text
 from skytally.operators.projection import select_once
 from skytally.schemas import MISSING, SEGMENTS
 
+_ALL = tuple(SEGMENTS.names)
+
 
 def encode(segments: DataFrame) -> DataFrame:
     """One ``payload`` per segment row. Text is quoted where needed, so a comma in a name shifts nothing."""
@@ -19,28 +21,28 @@ def encode(segments: DataFrame) -> DataFrame:
     return segments.select(line.cast("binary").alias("payload"))
 
 
-def decode(
-    messages: DataFrame, columns: Sequence[str] = tuple(SEGMENTS.names), keep: Sequence[str] = ()
-) -> DataFrame:
+def decode(messages: DataFrame, columns: Sequence[str] = _ALL, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns of each message, followed by the wanted ``columns`` of its payload, typed.
 
     Nothing fails and no message is lost: an empty, absent or unreadable field is null, and surplus fields are
     ignored. Text stays verbatim, even the word ``NULL``. Works on batches and on streams.
     """
-    return select_once(with_fields(messages, keep), keep, {name: field_value(name) for name in columns})
+    needed = 1 + max(map(_ALL.index, columns))
+    return typed_fields(with_fields(messages, keep, needed), keep, columns)
 
 
-def with_fields(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the payload split into ``fields``, for ``field_text`` and ``field_value``."""
-    return select_once(messages, keep, {"fields": csv_line.split_fields(F.col("payload").cast("string"))})
+def with_fields(messages: DataFrame, keep: Sequence[str], needed: int | None = None) -> DataFrame:
+    """The ``keep`` columns and the payload split into an array of ``fields``."""
+    return select_once(messages, keep, {"fields": csv_line.split_fields(F.col("payload").cast("string"), needed)})
 
 
-def field_text(name: str) -> Column:
-    return csv_line.field_at(F.col("fields"), SEGMENTS.names.index(name))
+def typed_fields(split: DataFrame, keep: Sequence[str], columns: Sequence[str] = _ALL) -> DataFrame:
+    """The ``keep`` columns, and the wanted ``columns`` read from the array of ``fields``."""
+    return select_once(split, keep, {name: read_value(name, field_text(name)) for name in columns})
 
 
-def field_value(name: str) -> Column:
-    return read_value(name, field_text(name))
+def field_text(name: str) -> Column:
+    return csv_line.field_at(F.col("fields"), _ALL.index(name))
 
 
 def read_value(name: str, text: Column) -> Column:

@@ -8,7 +8,7 @@ parts its two names, and the rest of the topic is asked about that.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.messages.codec import field_value, with_fields
+from skytally.messages.codec import typed_fields, with_fields
 from skytally.operators.lookup import Lookup, look_up
 from skytally.operators.projection import select_once
 from skytally.schemas import MESSAGE_KEY, SEGMENTS
@@ -45,11 +45,10 @@ def repair_shifted(messages: DataFrame) -> DataFrame:
         .when(F.col("mended").isNull() & (F.array_size(fields) > len(SEGMENTS)), "unrepairable")
         .otherwise("unchanged")
     )
-    return (
-        select_once(parts, [*MESSAGE_KEY, "fields"], {"mended": mended})
-        .select(*MESSAGE_KEY, status.alias("repair_status"), F.coalesce("mended", fields).alias("fields"))
-        .select(*MESSAGE_KEY, "repair_status", *[field_value(name).alias(name) for name in SEGMENTS.names])
+    in_place = select_once(parts, [*MESSAGE_KEY, "fields"], {"mended": mended}).withColumns(
+        {"repair_status": status, "fields": F.coalesce("mended", fields)}
     )
+    return typed_fields(in_place, [*MESSAGE_KEY, "repair_status"])
 
 
 def _with_parts(messages: DataFrame) -> DataFrame:

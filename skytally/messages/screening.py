@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from skytally.functions.csv_line import is_soundly_quoted
-from skytally.messages.codec import field_text, field_value, with_fields
-from skytally.operators.projection import select_once
+from skytally.messages.codec import field_text, typed_fields, with_fields
 from skytally.schemas import MESSAGES, MISSING, SEGMENTS
 
 FAULT = ["reason", "field_count", "bad_column"]
@@ -19,8 +18,7 @@ def screen(messages: DataFrame) -> DataFrame:
     ``too_many_fields`` and ``bad_value``, for which ``bad_column`` names the first unreadable field.
     ``field_count`` is null where the payload can't be split.
     """
-    values = {name: field_value(name) for name in SEGMENTS.names}
-    decoded = select_once(with_fields(messages, MESSAGES.names), [*MESSAGES.names, "fields"], values)
+    decoded = typed_fields(with_fields(messages, MESSAGES.names), [*MESSAGES.names, "fields"])
 
     line = F.col("payload").cast("string")
     is_empty = F.coalesce(F.octet_length("payload"), F.lit(0)) == 0
@@ -31,7 +29,7 @@ def screen(messages: DataFrame) -> DataFrame:
         if not isinstance(column.dataType, StringType)
     ]
     findings = {"field_count": F.when(is_text, F.array_size("fields")), "unreadable": F.coalesce(*unreadable)}
-    examined = select_once(decoded, [*MESSAGES.names, *SEGMENTS.names], findings)
+    examined = decoded.withColumns(findings).drop("fields")
 
     field_count = F.col("field_count")
     reason = (

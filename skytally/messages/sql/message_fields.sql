@@ -13,7 +13,7 @@ SELECT
     *,
     [try_cast(regexp_extract(field, '^[+-]?[0-9]+$') AS BIGINT) FOR field IN texts] AS integers,
     [
-        CASE WHEN part.clock NOT LIKE '0000%' THEN
+        CASE WHEN part.clock NOT LIKE '0000%' AND part.hh || part.mm <= '1800' THEN
             try_cast(part.clock AS TIMESTAMP)
                 - to_minutes((part.sign || '0' || part.hh)::INTEGER * 60 + (part.sign || '0' || part.mm)::INTEGER)
         END

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.times import MICROS_PER_MINUTE, utc_date
 from skytally.network.timetable import SHORTEST_CONNECTION_MINUTES, timetable
 from skytally.operators.lookup import Lookup
-from skytally.storage import checkpointed
+from skytally.storage import checkpointed, written
 
 
 def earliest_arrivals(segments: DataFrame, origin: str | None = None, days: int = 3) -> DataFrame:
@@ -20,28 +20,28 @@ def earliest_arrivals(segments: DataFrame, origin: str | None = None, days: int
     Each pass extends by one flight the journeys that the pass before has improved. The state is one row per day
     and airport, so the timetable is only scanned and never paired with itself.
     """
-    flights = checkpointed(timetable(segments))
+    flights = written(timetable(segments))
     origin = _busiest_airport(flights) if origin is None else origin
     legs = _by_start_day(flights, days)
     first_legs = legs.where((F.col("from_airport") == origin) & (utc_date("departure_time") == F.col("start_day")))
 
     reached = checkpointed(_best_per_airport(_journeys(first_legs, 1)))
     for flight_count in count(2):
-        improved = reached.where(F.col("fastest.flights") == flight_count - 1).select(
-            "start_day", F.col("airport").alias("from_airport"), F.col("fastest.arrival").alias("landed")
-        )
-        if improved.isEmpty():
+        improved = reached.where(~F.col("landed").eqNullSafe(F.col("landed_before")))
+        waiting = improved.select("start_day", F.col("airport").alias("from_airport"), "landed")
+        passengers = Lookup(waiting, ["start_day", "from_airport"], is_stored=True)
+        if passengers.is_empty:
             break
         wait = F.unix_micros("departure_time") - F.unix_micros("landed")
-        onward = Lookup(improved, ["start_day", "from_airport"], is_stored=True).join(legs)
-        caught = onward.where(wait >= SHORTEST_CONNECTION_MINUTES * MICROS_PER_MINUTE)
-        reached = checkpointed(_best_per_airport(reached.unionByName(_journeys(caught, flight_count))))
+        caught = passengers.join(legs).where(wait >= SHORTEST_CONNECTION_MINUTES * MICROS_PER_MINUTE)
+        so_far = reached.withColumn("landed_before", F.col("landed"))
+        reached = checkpointed(_best_per_airport(so_far.unionByName(_journeys(caught, flight_count))))
 
     return reached.where(F.col("airport") != origin).select(
         "start_day",
         "airport",
         F.lit(origin).cast("string").alias("origin"),
-        F.col("fastest.arrival").alias("earliest_arrival"),
+        F.col("landed").alias("earliest_arrival"),
         "fewest_flights",
     )
 
@@ -62,12 +62,12 @@ def _journeys(last_legs: DataFrame, flight_count: int) -> DataFrame:
     return last_legs.select(
         "start_day",
         F.col("to_airport").alias("airport"),
-        F.struct(F.col("arrival_time").alias("arrival"), F.lit(flight_count).alias("flights")).alias("fastest"),
+        F.col("arrival_time").alias("landed"),
+        F.lit(None).cast("timestamp").alias("landed_before"),
         F.lit(flight_count).alias("fewest_flights"),
     )
 
 
 def _best_per_airport(journeys: DataFrame) -> DataFrame:
-    return journeys.groupBy("start_day", "airport").agg(
-        F.min("fastest").alias("fastest"), F.min("fewest_flights").alias("fewest_flights")
-    )
+    least = [F.min(name).alias(name) for name in ("landed", "landed_before", "fewest_flights")]
+    return journeys.groupBy("start_day", "airport").agg(*least)

@@ -12,32 +12,33 @@ from skytally.storage import checkpointed
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _BYTES_PER_FIELD = 8
 
-# A key with more than this share of the rows is hot, so at most 1,000 keys are.
-_HOT_SHARE = 0.001
+# Keys are hot if a 1% sample of the rows has them ten times. Only the 1,000 hottest need salt: any other key
+# holds less than a thousandth of the rows.
+_SAMPLE_SHARE = 0.01
+_HOT_IN_SAMPLE = 10
+_MOST_HOT_KEYS = 1_000
+_SALTS_PER_TASK = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table against ``spark.sql.autoBroadcastJoinThreshold``. This runs a job over it."""
-    limit = _broadcast_limit(table.sparkSession)
-    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-    return limit >= 0 and (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
 class Lookup:
     """A table computed once and measured: broadcast if it is small, otherwise joined with hot keys salted.
 
-    Leaving the choice to adaptive execution would shuffle the large side before the table's size is known.
-    The table is checkpointed unless it ``is_stored`` already, and so is cheap to read again.
+    Small means within ``spark.sql.autoBroadcastJoinThreshold``. Leaving the choice to adaptive execution would
+    shuffle the large side before the table's size is known. The table is checkpointed unless it ``is_stored``
+    already, and so is cheap to read again.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
         self.table = table if is_stored else checkpointed(table)
-        self.is_small = fits_broadcast(self.table)
+        self._limit = _broadcast_limit(table.sparkSession)
+        size = _measured_bytes(self.table)
+        self.is_empty = size == 0
+        self.is_small = size <= self._limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
@@ -49,18 +50,20 @@ class Lookup:
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
         """Inner join for a persisted micro-batch. A small batch visits a large table without shuffling it."""
-        if not self.is_small and fits_broadcast(batch):
+        if not self.is_small and _measured_bytes(batch) <= self._limit:
             return F.broadcast(batch).join(self.table, self.keys)
         return self.join(batch)
 
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        salts = F.when(_is_among(key_hash, hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+        sampled = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash.alias("key_hash")).count()
+        hottest = sampled.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+        is_hot = key_hash.isin([key.key_hash for key in hottest])
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
         # The partition number parts identical rows and, unlike a random salt, is the same after a retry.
-        salt = F.pmod(F.xxhash64(*rows.columns) % salts + F.spark_partition_id(), salts).cast("int")
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
         table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows.withColumn("_salt", salt).join(table, [*self.keys, "_salt"], how).drop("_salt")
+        return rows.withColumn("_salt", salt).join(table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,8 +71,9 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return Lookup(table, keys).join(rows, how)
 
 
-def _is_among(value: Column, candidates: Sequence[int]) -> Column:
-    return value.isin(list(candidates)) if candidates else F.lit(False)
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from skytally.operators.lookup import look_up, shuffle_partitions
 from skytally.storage import checkpointed
 
-_SAMPLED_KEYS_PER_SLICE = 32
-_SLICES_PER_TASK = 4
+_SAMPLED_KEYS_PER_SLICE = 200
 
 # Spark numbers output files with five digits; with more files, name order would no longer be row order.
 _MOST_ORDERED_FILES = 99_999
@@ -29,21 +28,24 @@ def with_running_total(
 
     The rows are shuffled once. ``amount`` must not be null.
     """
-    sliced = _with_slices(rows, F.struct(*group, *order)).withColumn("_group", F.struct(*group))
+    slices = shuffle_partitions(rows.sparkSession)
+    sliced = _with_slices(rows, F.struct(*group, *order), slices)
     so_far = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice"))
     totals = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(F.struct(*group).alias("_group"), "_slice")
         .agg(F.sum(amount).alias("_total"))
         .select("_group", "_slice", (so_far - F.col("_total")).alias("_before"), so_far.alias("_through"))
     )
-    # Rows on a cut close their slice, so their total is known without a window. Every large group of ties
-    # lies on a cut, and is therefore free to stay as spread out as it was read.
+    # Rows on a cut close their slice, so their total is known without the window. Every large group of ties lies
+    # on a cut, and can therefore stay as spread out as it was read.
     on_cut = F.col("_on_cut")
-    placed = look_up(sliced, totals, ["_group", "_slice"])
-    spread = placed.withColumn("_spread", F.when(on_cut, F.spark_partition_id()))
-    in_slice = F.sum(amount).over(Window.partitionBy("_slice", "_spread", *group).orderBy(*order))
-    total = F.when(on_cut, F.col("_through")).otherwise(F.col("_before") + in_slice)
-    return spread.select(*rows.columns, total.alias(name))
+    task = F.when(on_cut, F.spark_partition_id() % slices).otherwise(F.col("_slice"))
+    in_slice = F.sum(amount).over(Window.partitionBy(*group, "_task", "_on_cut").orderBy(*order))
+    summed = sliced.withColumn("_task", task).repartitionById(slices, "_task").withColumn("_in_slice", in_slice)
+
+    total = F.when(on_cut, F.col("_through")).otherwise(F.col("_before") + F.col("_in_slice"))
+    placed = look_up(summed.withColumn("_group", F.struct(*group)), totals, ["_group", "_slice"])
+    return placed.select(*rows.columns, total.alias(name))
 
 
 def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -56,30 +58,30 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) ->
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
-    slice_no = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(ordered.groupBy(slice_no).count().collect())
-    starts = [1]
-    for earlier in range(slices - 1):
-        starts.append(starts[-1] + sizes.get(earlier, 0))
-    place = F.col("_id").bitwiseAND(2**_PLACE_BITS - 1)
-    return ordered.select((F.get(F.lit(starts), slice_no) + place).alias(name), *rows.columns)
+    sliced = ordered.withColumn("_slice", F.shiftright("_id", _PLACE_BITS))
+    first = F.sum("count").over(Window.orderBy("_slice")) - F.col("count") + 1
+    one_row_per_slice = sliced.groupBy("_slice").count().select("_slice", first.alias("_first"))
+    position = F.col("_first") + F.col("_id").bitwiseAND(2**_PLACE_BITS - 1)
+    return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(position.alias(name), *rows.columns)
 
 
-def _with_slices(rows: DataFrame, key: Column) -> DataFrame:
+def _with_slices(rows: DataFrame, key: Column, slices: int) -> DataFrame:
     """Add ``_slice``, the number of cuts below the row's key, and ``_on_cut``, whether the key is a cut."""
-    most_cuts = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
-    cuts = _cuts(rows.select(key.alias("key")), most_cuts)
+    cuts = _cuts(rows.select(key.alias("key")), slices)
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range((slices - 1).bit_length())):
         further = F.col("_slice") + 2**bit
         is_beyond = F.get(cuts, further - 1) < F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
     return sliced.withColumn("_on_cut", F.get(cuts, "_slice").eqNullSafe(F.col("_key"))).drop("_key")
 
 
-def _cuts(keys: DataFrame, most_cuts: int) -> Column:
-    """A sorted array of evenly spaced keys. They only balance the work: any cuts give the same result."""
-    fraction = min(1.0, most_cuts * _SAMPLED_KEYS_PER_SLICE / max(keys.count(), 1))
-    tiles = keys.sample(fraction, seed=0).withColumn("tile", F.ntile(most_cuts).over(Window.orderBy("key")))
-    ends = tiles.groupBy("tile").agg(F.max("key").alias("key"))
-    return checkpointed(ends.agg(F.sort_array(F.collect_set("key")))).scalar()
+def _cuts(keys: DataFrame, slices: int) -> Column:
+    """The sorted array of keys that part a small sample evenly. Any other cuts would give the same totals.
+
+    Unlike the bounds of ``repartitionByRange`` they are the same for every pass, so no rows need to be stored.
+    """
+    fraction = min(1.0, slices * _SAMPLED_KEYS_PER_SLICE / max(keys.count(), 1))
+    tiles = keys.sample(fraction, seed=0).withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
+    ends = tiles.where(F.col("tile") < slices).groupBy("tile").agg(F.max("key").alias("key"))
+    return checkpointed(ends.agg(F.sort_array(F.collect_list("key")))).scalar()

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_once(rows: DataFrame, keep: Sequence[Column | str], computed: Mapping[str, Column]) -> DataFrame:
+def select_once(rows: DataFrame, keep: Sequence[str], computed: Mapping[str, Column]) -> DataFrame:
     """Select the ``keep`` columns and the ``computed`` ones, which later filters can't duplicate.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so text that
     is parsed and then filtered gets parsed two or three times. It pushes nothing below a generator.
     """
-    row = F.struct(*[column.alias(name) for name, column in computed.items()])
-    return rows.select(*keep, F.inline(F.array(row)))
+    projected = rows.select(*keep, *[column.alias(name) for name, column in computed.items()])
+    return projected.select(*keep, F.inline(F.array(F.struct(*computed))))

@@ -26,9 +26,13 @@ def leg_sketches(offers: DataFrame) -> DataFrame:
 
 def distinct_legs(sketches: DataFrame) -> DataFrame:
     """Estimated legs per airport and month from ``leg_sketches`` alone. A null stands for all of them."""
-    return sketches.cube("starting_airport", "month").agg(
-        F.sum("offers").alias("offers"), F.hll_sketch_estimate(F.hll_union_agg("legs")).alias("approx_legs")
-    )
+    figures = [
+        F.coalesce(F.sum("offers"), F.lit(0)).alias("offers"),
+        F.hll_sketch_estimate(F.hll_union_agg("legs")).alias("approx_legs"),
+    ]
+    levels = [["starting_airport", "month"], ["starting_airport"], ["month"]]
+    overall = sketches.agg(*figures)
+    return sketches.groupingSets(levels, *levels[0]).agg(*figures).unionByName(overall, allowMissingColumns=True)
 
 
 def fare_quantiles(offers: DataFrame) -> DataFrame:

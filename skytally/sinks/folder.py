@@ -1,13 +1,14 @@
 """Result tables as Parquet folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skytally import storage
+from skytally.sinks.store import no_rows
 
 # A keyed table is rewritten with the changes merged in while that is cheap: it is smaller than this,
 _SMALL_TABLE_BYTES = 128 * 2**20
@@ -58,7 +59,7 @@ class KeyedParquetTable:
     One job at a time may write a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], small_bytes=_SMALL_TABLE_BYTES):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], small_bytes: int = _SMALL_TABLE_BYTES):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -66,65 +67,55 @@ class KeyedParquetTable:
         self._made_here: list[str] = []
 
     def replace(self, rows: DataFrame) -> None:
-        self._write_version(rows, "full", self._current_folders())
+        self._write_version(rows, "full")
 
     def upsert(self, rows: DataFrame) -> None:
-        folders = self._current_folders()
-        if not folders:
-            self._write_version(rows, "full", folders)
-        elif self._is_worth_merging(folders):
-            changes = rows.withColumn("_version", F.lit(_version_of(folders[-1]) + 1))
-            merged = self._latest_per_key(self._read_versions(folders, rows.schema).unionByName(changes))
-            self._write_version(merged, "full", folders)
-        else:
-            self._write_version(rows, "changes", folders)
+        self._write_version(rows, "changes" if self._current_folders() else "full")
+        if self._is_worth_merging():
+            self.replace(self.read(rows.schema))
 
     def read(self, schema: StructType) -> DataFrame:
         folders = self._current_folders()
         if not folders:
-            return self.spark.createDataFrame([], schema)
-        if len(folders) == 1:
-            return _read(self.spark, folders[0], schema)
-        return self._latest_per_key(self._read_versions(folders, schema))
+            return no_rows(self.spark, schema)
+        full, *changes = folders
+        rows = _read(self.spark, full, schema)
+        if not changes:
+            return rows
+        changed = self._read_changes(changes, schema)
+        same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        latest = changed.withColumn("_age", age).where(F.col("_age") == 1).select(*schema.names)
+        return rows.join(changed, same_key, "anti").unionByName(latest)
+
+    def _read_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*schema]).add("version", "long"))
+        return reader.option("basePath", f"{self.path}/changes").parquet(*folders)
 
     def _current_folders(self) -> list[str]:
         """The latest full version, followed by the changes made since."""
-        full = next(self._committed("full"), None)
+        full = next(self._committed("full", after=-1), None)
         if full is None:
             return []
-        changes = [folder for folder in self._committed("changes") if _version_of(folder) > _version_of(full)]
-        return [full, *reversed(changes)]
+        return [full, *reversed([*self._committed("changes", after=_number_of(full))])]
 
-    def _committed(self, kind: str):
+    def _committed(self, kind: str, after: int) -> Iterator[str]:
         for version in _numbered_folders(self.spark, f"{self.path}/{kind}", "version"):
             folder = f"{self.path}/{kind}/version={version}"
-            if storage.is_complete(self.spark, folder):
+            if version > after and storage.is_complete(self.spark, folder):
                 yield folder
 
-    def _is_worth_merging(self, folders: Sequence[str]) -> bool:
-        full_bytes, *change_bytes = [storage.size_in_bytes(self.spark, folder) for folder in folders]
-        return (
+    def _is_worth_merging(self) -> bool:
+        full_bytes, *change_bytes = [storage.size_in_bytes(self.spark, folder) for folder in self._current_folders()]
+        return bool(change_bytes) and (
             full_bytes <= self._small_bytes
             or sum(change_bytes) >= _MERGE_AT_SHARE * full_bytes
             or len(change_bytes) >= _MERGE_AT_COUNT
         )
 
-    def _read_versions(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        full, *changes = folders
-        rows = _read(self.spark, full, schema).withColumn("_version", F.lit(_version_of(full)))
-        if not changes:
-            return rows
-        versioned = StructType([*schema, StructField("version", LongType())])
-        reader = self.spark.read.schema(versioned).option("basePath", f"{self.path}/changes")
-        return rows.unionByName(reader.parquet(*changes).withColumnRenamed("version", "_version"))
-
-    def _latest_per_key(self, versions: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", "_version")
-
-    def _write_version(self, rows: DataFrame, kind: str, previous: Sequence[str]) -> None:
-        version = _version_of(previous[-1]) + 1 if previous else 0
-        folder = f"{self.path}/{kind}/version={version}"
+    def _write_version(self, rows: DataFrame, kind: str) -> None:
+        previous = self._current_folders()
+        folder = f"{self.path}/{kind}/version={_number_of(previous[-1]) + 1 if previous else 0}"
         _write(rows, folder)
         self._remove_own_versions_except(previous)
         self._made_here.append(folder)
@@ -165,15 +156,15 @@ def _write(rows: DataFrame, path: str) -> None:
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not storage.exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def _numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     """The numbers of the ``label=N`` folders in ``path``, greatest first."""
     names = storage.child_names(spark, path)
-    return sorted((_version_of(name) for name in names if name.startswith(f"{label}=")), reverse=True)
+    return sorted((_number_of(name) for name in names if name.startswith(f"{label}=")), reverse=True)
 
 
-def _version_of(folder: str) -> int:
+def _number_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])

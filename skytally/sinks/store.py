@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -41,3 +42,7 @@ def saved(rows: DataFrame, table: Table) -> DataFrame:
     """Replace the table with ``rows`` and return them as read back from it."""
     table.replace(rows)
     return table.read(rows.schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in schema])

@@ -1,5 +1,7 @@
 """Counts of departures by day and by hour. All days are UTC days of the first segment's departure."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,8 +106,7 @@ def _with_closing_time(messages: DataFrame, grace_days: int) -> DataFrame:
 
 def _remembered(spark: SparkSession, offsets: Offsets, path: str) -> Offsets:
     """The offsets saved at ``path``; the given ones, which are saved now, if there are none."""
-    schema = "msg_partition int, msg_offset bigint"
-    if storage.is_complete(spark, path):
-        return dict(spark.read.schema(schema).parquet(path).collect())
-    spark.createDataFrame(list(offsets.items()), schema).write.parquet(path, mode="overwrite")
-    return offsets
+    if not storage.is_complete(spark, path):
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps([*offsets.items()]))).write.mode("overwrite").text(path)
+        return offsets
+    return dict(json.loads(spark.read.text(path).first().value))
