@@ -1,11 +1,9 @@
-"""Split and build single CSV lines.
+"""Split single CSV lines.
 
-``from_csv`` can't tell how many fields a line had or whether its quoting was sound, and ``to_csv`` formats
-by the session's settings. Quarantine, repair and an exact round trip need control over all three.
+``from_csv`` can't tell how many fields a line had or whether its quoting was sound. Quarantine and repair need
+to know both.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,14 +32,3 @@ def field_at(fields: Column, position: int) -> Column:
 def is_soundly_quoted(line: Column) -> Column:
     """Whether every double quote either wraps a whole field or is doubled inside a wrapped one."""
     return ~line.contains('"') | matches(line, f"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+")
-
-
-def quote_if_needed(text: Column) -> Column:
-    """The text as a CSV field: wrapped in quotes only if it holds a comma, a quote or a line break."""
-    wrapped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), wrapped).otherwise(text)
-
-
-def join_fields(fields: Iterable[Column], missing: str) -> Column:
-    """Join finished fields into a line, with ``missing`` in place of each null."""
-    return F.concat_ws(",", *[F.coalesce(field, F.lit(missing)) for field in fields])

@@ -16,14 +16,6 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
 
 
-def utc_text(instant: Column | str) -> Column:
-    """The instant written like ``2022-12-10T02:50:00.000000Z``."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
-    micros = F.lpad(F.pmod(F.unix_micros(instant), 1_000_000).cast("string"), 6, "0")
-    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), F.lit("."), micros, F.lit("Z"))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start``, each first rounded down to a whole second."""
     return F.unix_seconds(end) - F.unix_seconds(start)

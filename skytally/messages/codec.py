@@ -4,21 +4,30 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampType
+from pyspark.sql.types import StringType, TimestampType
 
-from skytally.functions import csv_line
-from skytally.functions.parsing import read_integer, read_timestamp
-from skytally.functions.times import utc_text
+from skytally.functions.csv_line import field_at, split_fields
+from skytally.functions.parsing import known, read_integer, read_timestamp
 from skytally.operators.projection import select_once
 from skytally.schemas import MISSING, SEGMENTS
 
 _ALL = tuple(SEGMENTS.names)
 
+# Keeps every value whole: outer spaces, empty text and microseconds.
+_MESSAGE_CSV = {
+    "nullValue": MISSING,
+    "emptyValue": "",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def encode(segments: DataFrame) -> DataFrame:
     """One ``payload`` per segment row. Text is quoted where needed, so a comma in a name shifts nothing."""
-    line = csv_line.join_fields([_as_field(column) for column in SEGMENTS], MISSING)
-    return segments.select(line.cast("binary").alias("payload"))
+    return segments.select(F.to_csv(F.struct(*_ALL), _MESSAGE_CSV).cast("binary").alias("payload"))
 
 
 def decode(messages: DataFrame, columns: Sequence[str] = _ALL, keep: Sequence[str] = ()) -> DataFrame:
@@ -33,16 +42,21 @@ def decode(messages: DataFrame, columns: Sequence[str] = _ALL, keep: Sequence[st
 
 def with_fields(messages: DataFrame, keep: Sequence[str], needed: int | None = None) -> DataFrame:
     """The ``keep`` columns and the payload split into an array of ``fields``."""
-    return select_once(messages, keep, {"fields": csv_line.split_fields(F.col("payload").cast("string"), needed)})
+    return select_once(messages, keep, {"fields": split_fields(F.col("payload").cast("string"), needed)})
 
 
 def typed_fields(split: DataFrame, keep: Sequence[str], columns: Sequence[str] = _ALL) -> DataFrame:
     """The ``keep`` columns, and the wanted ``columns`` read from the array of ``fields``."""
-    return select_once(split, keep, {name: read_value(name, field_text(name)) for name in columns})
+    # In one step, the generated method would come close to the size beyond which the JVM only interprets it.
+    texts = split.select(*keep, *[field_text(name).alias(name) for name in columns])
+    return select_once(texts, keep, {name: read_value(name, F.col(name)) for name in columns})
 
 
 def field_text(name: str) -> Column:
-    return csv_line.field_at(F.col("fields"), _ALL.index(name))
+    """The named field of ``fields`` as text. In place of a number or a time, the missing-value marker is null."""
+    if isinstance(SEGMENTS[name].dataType, StringType):
+        return field_at(F.col("fields"), _ALL.index(name))
+    return known(F.get("fields", _ALL.index(name)))
 
 
 def read_value(name: str, text: Column) -> Column:
@@ -53,12 +67,3 @@ def read_value(name: str, text: Column) -> Column:
     if isinstance(data_type, TimestampType):
         return read_timestamp(text)
     return read_integer(text, data_type)
-
-
-def _as_field(column: StructField) -> Column:
-    value = F.col(column.name)
-    if isinstance(column.dataType, StringType):
-        return csv_line.quote_if_needed(value)
-    if isinstance(column.dataType, TimestampType):
-        return utc_text(value)
-    return value.cast("string")

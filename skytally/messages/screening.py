@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 
 from skytally.functions.csv_line import is_soundly_quoted
 from skytally.messages.codec import field_text, typed_fields, with_fields
-from skytally.schemas import MESSAGES, MISSING, SEGMENTS
+from skytally.schemas import MESSAGES, SEGMENTS
 
 FAULT = ["reason", "field_count", "bad_column"]
 
@@ -24,7 +24,7 @@ def screen(messages: DataFrame) -> DataFrame:
     is_empty = F.coalesce(F.octet_length("payload"), F.lit(0)) == 0
     is_text = ~is_empty & F.is_valid_utf8(line) & is_soundly_quoted(line)
     unreadable = [
-        F.when(F.col(column.name).isNull() & (field_text(column.name) != MISSING), column.name)
+        F.when(F.col(column.name).isNull() & (field_text(column.name) != ""), column.name)
         for column in SEGMENTS
         if not isinstance(column.dataType, StringType)
     ]

@@ -16,6 +16,15 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def repeated(counted: DataFrame, most_copies: int) -> DataFrame:
+    """The reverse of ``count_copies``, for rows with up to ``most_copies``. Many copies are made by many tasks."""
+    for chunk in (_CHUNK**2, _CHUNK):
+        if most_copies > chunk:
+            counted = _spread_in_chunks(counted, chunk)
+    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return counted.withColumn("_copy", each_copy).drop("copies", "_copy")
+
+
 class RepeatingLookup:
     """An inner join that gives one row per partner, where a key may have any number of identical partners.
 
@@ -25,20 +34,17 @@ class RepeatingLookup:
 
     def __init__(self, counted: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self._partners = Lookup(counted, keys, is_stored)
-        self._most_copies = self._partners.table.agg(F.max("copies")).first()[0] or 0
+        self._most_copies = _most_copies(self._partners.table)
 
     def join(self, rows: DataFrame) -> DataFrame:
-        return self._multiplied(self._partners.join(rows))
+        return repeated(self._partners.join(rows), self._most_copies)
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
-        return self._multiplied(self._partners.join_batch(batch))
-
-    def _multiplied(self, matches: DataFrame) -> DataFrame:
-        for chunk in (_CHUNK**2, _CHUNK):
-            if self._most_copies > chunk:
-                matches = _spread_in_chunks(matches, chunk)
-        each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-        return matches.withColumn("_copy", each_copy).drop("copies", "_copy")
+        return repeated(self._partners.join_batch(batch), self._most_copies)
+
+
+def _most_copies(counted: DataFrame) -> int:
+    return counted.agg(F.max("copies")).first()[0] or 0
 
 
 def _spread_in_chunks(counted: DataFrame, chunk: int) -> DataFrame:

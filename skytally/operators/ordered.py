@@ -2,59 +2,69 @@
 
 A window sends each of its groups, or the whole table, to one task. These operators cut the sort order into
 slices of about equal size, work on the slices side by side, and add what the earlier slices amount to.
+The number of ``slices`` grows with the number of rows, unless it is given.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.lookup import look_up, shuffle_partitions
+from skytally.operators.projection import select_once
 from skytally.storage import checkpointed
 
-_SAMPLED_KEYS_PER_SLICE = 200
+_ROWS_PER_SLICE = 4_000_000
 
 # Spark numbers output files with five digits; with more files, name order would no longer be row order.
-_MOST_ORDERED_FILES = 99_999
+_MOST_SLICES = 99_999
+
+_SAMPLED_KEYS_PER_SLICE = 50
+_FEWEST_SAMPLED_KEYS = 5_000
 
 # monotonically_increasing_id holds the partition above this many bits, and the row's place in it below.
 _PLACE_BITS = 33
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str, slices: int | None = None
 ) -> DataFrame:
     """Add ``sum(amount) over (partition by group order by order)``; rows that tie share one total.
 
-    The rows are shuffled once. ``amount`` must not be null.
+    The rows are read three times, shuffled once and never stored. ``amount`` must not be null.
     """
-    slices = shuffle_partitions(rows.sparkSession)
-    sliced = _with_slices(rows, F.struct(*group, *order), slices)
-    so_far = F.sum("_total").over(Window.partitionBy("_group").orderBy("_slice"))
-    totals = (
-        sliced.groupBy(F.struct(*group).alias("_group"), "_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_group", "_slice", (so_far - F.col("_total")).alias("_before"), so_far.alias("_through"))
+    row_count, key = rows.count(), F.struct(*group, *order)
+    slices = slices or _slices_for(rows.sparkSession, row_count)
+    sliced = _with_slices(rows, key, _cuts(rows, key, row_count, slices), slices)
+    on_cut, group_key = F.col("_on_cut"), F.struct(*group)
+
+    # Only the first group of a slice can have begun earlier, and only its last can lie on the cut. So there are
+    # at most two rows per slice to broadcast, however many groups there are.
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    at_cuts = (
+        sliced.groupBy(group_key.alias("_group"), "_slice")
+        .agg(F.sum(amount).alias("_whole_slice"), F.bool_or(on_cut).alias("_reaches_cut"))
+        .withColumn("_before", F.sum("_whole_slice").over(earlier))
+        .where(F.col("_reaches_cut") | F.col("_before").isNotNull())
     )
+
     # Rows on a cut close their slice, so their total is known without the window. Every large group of ties lies
     # on a cut, and can therefore stay as spread out as it was read.
-    on_cut = F.col("_on_cut")
     task = F.when(on_cut, F.spark_partition_id() % slices).otherwise(F.col("_slice"))
-    in_slice = F.sum(amount).over(Window.partitionBy(*group, "_task", "_on_cut").orderBy(*order))
-    summed = sliced.withColumn("_task", task).repartitionById(slices, "_task").withColumn("_in_slice", in_slice)
+    so_far = F.sum(amount).over(Window.partitionBy(*group, "_task", "_on_cut").orderBy(*order))
+    summed = sliced.withColumn("_task", task).repartitionById(slices, "_task").withColumn("_so_far", so_far)
 
-    total = F.when(on_cut, F.col("_through")).otherwise(F.col("_before") + F.col("_in_slice"))
-    placed = look_up(summed.withColumn("_group", F.struct(*group)), totals, ["_group", "_slice"])
+    total = F.coalesce("_before", F.lit(0)) + F.when(on_cut, F.col("_whole_slice")).otherwise(F.col("_so_far"))
+    placed = summed.withColumn("_group", group_key).join(F.broadcast(at_cuts), ["_group", "_slice"], "left")
     return placed.select(*rows.columns, total.alias(name))
 
 
-def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None) -> DataFrame:
     """Sort all rows and number them from 1. Partitions, and the rows in them, come out in that order."""
-    slices = min(shuffle_partitions(rows.sparkSession), _MOST_ORDERED_FILES)
-    # The source partition is the last sort key, so that a large group of ties can span several slices.
+    # The source partition is the last sort key, so that a large group of ties can span several slices. The
+    # checkpoint pins the sampled ranges, so that rows are counted and numbered in the same slices.
     ordered = checkpointed(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(slices, *order, "_source")
+        .repartitionByRange(slices or _slices_for(rows.sparkSession, rows.count()), *order, "_source")
         .sortWithinPartitions(*order)
         .select(*rows.columns, F.monotonically_increasing_id().alias("_id"))
     )
@@ -65,23 +75,28 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(position.alias(name), *rows.columns)
 
 
-def _with_slices(rows: DataFrame, key: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts below the row's key, and ``_on_cut``, whether the key is a cut."""
-    cuts = _cuts(rows.select(key.alias("key")), slices)
+def _slices_for(spark: SparkSession, row_count: int) -> int:
+    return min(max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_SLICE), _MOST_SLICES)
+
+
+def _with_slices(rows: DataFrame, key: Column, cuts: Column, slices: int) -> DataFrame:
+    """Add ``_slice``, the number of cuts below the row's key, by binary search; and whether the key is ``_on_cut``."""
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for bit in reversed(range((slices - 1).bit_length())):
         further = F.col("_slice") + 2**bit
         is_beyond = F.get(cuts, further - 1) < F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
-    return sliced.withColumn("_on_cut", F.get(cuts, "_slice").eqNullSafe(F.col("_key"))).drop("_key")
+    place = {"_slice": F.col("_slice"), "_on_cut": F.get(cuts, "_slice").eqNullSafe(F.col("_key"))}
+    return select_once(sliced, rows.columns, place)
 
 
-def _cuts(keys: DataFrame, slices: int) -> Column:
+def _cuts(rows: DataFrame, key: Column, row_count: int, slices: int) -> Column:
     """The sorted array of keys that part a small sample evenly. Any other cuts would give the same totals.
 
     Unlike the bounds of ``repartitionByRange`` they are the same for every pass, so no rows need to be stored.
     """
-    fraction = min(1.0, slices * _SAMPLED_KEYS_PER_SLICE / max(keys.count(), 1))
-    tiles = keys.sample(fraction, seed=0).withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
+    sample_size = max(slices * _SAMPLED_KEYS_PER_SLICE, _FEWEST_SAMPLED_KEYS)
+    sampled = rows.sample(min(1.0, sample_size / max(row_count, 1)), seed=0).select(key.alias("key"))
+    tiles = sampled.withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
     ends = tiles.where(F.col("tile") < slices).groupBy("tile").agg(F.max("key").alias("key"))
     return checkpointed(ends.agg(F.sort_array(F.collect_list("key")))).scalar()

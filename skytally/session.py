@@ -21,11 +21,15 @@ _SQL_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "skytally") -> SparkSession:
-    """Start or join a session. Master and sizing come from ``spark-submit``, whose SQL settings win."""
+def build_session(app_name: str = "skytally", web_ui: bool = False) -> SparkSession:
+    """Start or join a session. Master and sizing come from ``spark-submit``, whose SQL settings win.
+
+    Spark's web page opens a port, so it is served only on request.
+    """
     spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.ui.enabled", web_ui)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
         .getOrCreate()
     )
     _set_where_unset(spark, _SQL_DEFAULTS)

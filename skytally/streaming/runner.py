@@ -1,7 +1,8 @@
 """Start streams with saved progress, and pair each output mode with the kind of table that suits it."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,11 +92,20 @@ class StreamRunner:
         return f"{self.progress_folder}/{name}"
 
 
-def wait_for_all(jobs: Iterable[StreamJob]) -> None:
-    """Wait until every job has ended, and raise the error of any that fails without waiting for the others."""
-    running = [job.query for job in jobs]
-    while running:
-        running = [query for query in running if not query.awaitTermination(timeout=1)]
+def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, DataFrame]:
+    """Start the jobs in order, wait until all have ended, and return their result tables.
+
+    If one fails, the others are stopped and its error is raised.
+    """
+    jobs = {}
+    with ExitStack() as started:
+        for name, start in starters.items():
+            jobs[name] = start()
+            started.callback(jobs[name].query.stop)
+        running = [job.query for job in jobs.values()]
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    return {name: job.finish() for name, job in jobs.items()}
 
 
 def reusing_batch(write: BatchWriter) -> BatchWriter:

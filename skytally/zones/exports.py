@@ -21,7 +21,7 @@ def in_browsing_order(offers: DataFrame) -> DataFrame:
     Written as they are, the files hold the rows in this order too, so a page is a range of one file.
     """
     shown = offers.select("starting_airport", "flight_date", "total_fare", "destination_airport", "leg_id")
-    order = ["starting_airport", "flight_date", F.desc("total_fare"), "destination_airport", "leg_id"]
+    order = ["starting_airport", "flight_date", -F.col("total_fare"), "destination_airport", "leg_id"]
     return with_positions(shown, order, "row_position")
 
 
@@ -35,10 +35,10 @@ def sample_by_route(offers: DataFrame, one_in: int = 100, seed: int = 0) -> Data
     shown = [*ROUTE, "leg_id", "flight_date", "total_fare"]
     shuffled = offers.select(*shown, F.xxhash64(F.lit(seed), *shown).alias("lot"))
     placed = with_positions(shuffled, [*ROUTE, "lot", *shown[2:]], "position")
-    routes = placed.groupBy(*ROUTE).agg(F.count("*").alias("route_offers"), F.min("position").alias("first"))
+    routes = offers.groupBy(*ROUTE).agg(F.count("*").alias("route_offers"))
 
     size = F.col("route_offers")
-    start = F.col("first") + F.pmod(F.xxhash64(F.lit(seed), *ROUTE), size)
+    start = F.pmod(F.xxhash64(F.lit(seed), *ROUTE), size)
     drawn = look_up(placed, routes, ROUTE).where(F.pmod(F.col("position") - start, size) % one_in == 0)
     weight = size / whole_quotient(size + one_in - 1, one_in)
     return drawn.select(*shown, "route_offers", weight.alias("sample_weight"))

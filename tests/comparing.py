@@ -12,47 +12,48 @@ TABLES = ("offer_file_lines", "raw_offers", "clean_offers", "flight_segments", "
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with instants as plain UTC times whatever zone the machine is in."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = [
-        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table.columns
-    ]
-    return in_order(zip(*[column.to_pylist() for column in columns]))
-
-
-def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Sort by the exact values first, so that the last bits of a double can't reorder rows."""
+    return list(zip(*[column.to_pylist() for column in _in_order(result).columns]))
 
-    def key(row: tuple) -> tuple:
-        exact = [(value is not None, None if isinstance(value, float) else value) for value in row]
-        return exact, [float(f"{value:.9e}") for value in row if isinstance(value, float)]
 
-    return sorted(rows, key=key)
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+    """The same rows, in any order. Doubles may differ by the relative ``tolerance``."""
+    actual = _in_order(result)
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same(actual, pa.Table.from_pylist(records, actual.schema), tolerance)
 
 
-def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
-    actual, expected = rows_of(result), in_order(expected)
-    for got, wanted in zip(actual, expected):
-        same = [
-            math.isclose(a, b, rel_tol=tolerance) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(got, wanted, strict=True)
-        ]
-        assert all(same), f"got {got}, expected {wanted} ({len(actual)} rows, expected {len(expected)})"
-    assert len(actual) == len(expected)
+def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+    """The same columns, types and rows."""
+    actual, expected = _in_order(result), _in_order(expected)
+    assert actual.schema == expected.schema
+    assert actual.num_rows == expected.num_rows, f"differing rows: {set(rows_of(actual)) ^ set(rows_of(expected))}"
+    for name in [name for name in actual.column_names if not actual[name].equals(expected[name])]:
+        for at, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+            are_doubles = isinstance(got, float) and isinstance(wanted, float)
+            is_same = math.isclose(got, wanted, rel_tol=tolerance) if are_doubles else got == wanted
+            assert is_same, f"got {rows_of(actual.slice(at, 1))}, expected {rows_of(expected.slice(at, 1))}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
         return pa.table(database.sql(sql))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert _columns(actual) == _columns(expected)
-    assert_rows(actual, rows_of(expected))
+    assert_same(result, run_sql(sql, data_dir))
+
+
+def _in_order(result: DataFrame | pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that the last bits of a double can't reorder rows."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = table.cast(pa.schema([(column.name, _plain(column.type)) for column in table.schema]))
+    columns = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
+    return table.sort_by([(column.name, "ascending") for column in columns])
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(column.name, str(column.type).partition("[")[0].removeprefix("large_")) for column in table.schema]
+def _plain(data_type: pa.DataType) -> pa.DataType:
+    if pa.types.is_timestamp(data_type):
+        return pa.timestamp("us")
+    return {pa.large_string(): pa.string(), pa.large_binary(): pa.binary()}.get(data_type, data_type)
