@@ -20,6 +20,17 @@ def mean(value: Column | str) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def comoment(x: Column, y: Column) -> Column:
+    """Aggregate over two int columns: their covariance times the squared number of rows.
+
+    It is worked out in whole numbers, so it is exactly 0 where it should be. Only beyond 38 digits are doubles used.
+    """
+    count, products = F.count("*"), F.sum((x.cast("long") * y).cast(_WIDE_INTEGER))
+    sum_x, sum_y = F.sum(x.cast(_WIDE_INTEGER)), F.sum(y.cast(_WIDE_INTEGER))
+    whole = F.try_subtract(F.try_multiply(count, products), F.try_multiply(sum_x, sum_y))
+    return F.coalesce(whole.cast("double"), products.cast("double") * count - sum_x.cast("double") * sum_y)
+
+
 def cents(amount: Column) -> Column:
     return (amount * 100).cast(_WIDE_INTEGER)
 

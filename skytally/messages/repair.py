@@ -1,13 +1,14 @@
 """Recover messages in which an unquoted comma has shifted the later fields.
 
 Only names can hold a comma, and they come in two pairs: the airlines and the airplane types. The fields around
-them have fixed forms, which shows where each pair begins and ends. What remains open is which comma of a pair
-parts its two names, and the rest of the topic is asked about that.
+them have fixed forms, against which every reading is checked. Usually a space follows a comma within a name, and
+that settles it. Where it doesn't, the rest of the topic is asked which comma of a pair parts its two names.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.parsing import matches
 from skytally.messages.codec import typed_fields, with_fields
 from skytally.operators.lookup import Lookup, look_up
 from skytally.operators.projection import select_once
@@ -17,12 +18,20 @@ from skytally.storage import checkpointed
 _AIRLINES_AT = SEGMENTS.names.index("first_segment_airline_name")
 _AIRPLANES_AT = SEGMENTS.names.index("first_segment_equipment_description")
 
-# The fields from the airline names on: two names, two codes, two airplane types, four numbers and the cabin.
-_CODE = r"(?: *[A-Za-z0-9]{2} *|[A-Z]{3}|NULL|null|)"
-_NUMBER = r"(?: *[+-]?[0-9][^,]*|NULL|null|NaN|None|n/a|N/A|)"
-_LAYOUT = rf"(?s)\A([^,]*,.*?),({_CODE},{_CODE}),([^,]*,.*?),((?:{_NUMBER},){{4}}(?![0-9]).*)\z"
+# The forms of the fields around the names.
+_GIVEN_CODE = r"(?: *[A-Za-z0-9]{2} *|[A-Z]{3})"
+_CODE = rf"(?:{_GIVEN_CODE}|NULL|null|)"
+_NUMBER = r"(?: *[+-]?[0-9][^,]*+|NULL|null|NaN|None|n/a|N/A|)"
+_SPACED_NAMES = r"(?:[^,]*+(?:, [^,]*+)*+,){2}"
+
+# A message's tail, from the airline names on: two names, two codes, two airplane types, four numbers, the cabin.
+_SPACED_TAIL = rf"(?s){_SPACED_NAMES}(?:{_CODE},){{2}}{_SPACED_NAMES}(?:{_NUMBER},){{4}}(?!{_NUMBER},).*"
+_TAIL_IN_PARTS = rf"(?s)\A(?>([^,]*,.*?),({_GIVEN_CODE},{_CODE}),)([^,]*,.*?),((?:{_NUMBER},){{4}}[^,]*)\z"
 _PARTS = ("airlines", "codes", "airplanes", "rest")
 
+# A bare number, or a missing value beside a comma, is another field rather than a piece of a name.
+_HOLDS_A_FIELD = r"(?:\A|,)(?:NULL|[0-9]*),|,(?:NULL|[0-9]*)\z|\A[0-9]+\z"
+
 
 def repair_shifted(messages: DataFrame) -> DataFrame:
     """Every message, decoded after repair, with its ``repair_status``.
@@ -30,36 +39,39 @@ def repair_shifted(messages: DataFrame) -> DataFrame:
     It is ``unchanged`` if nothing was shifted, ``repaired`` if the fields are back in place, and
     ``unrepairable`` if the message has too many fields but no single reading; that one is decoded as it came.
     """
-    parts = _with_parts(messages)
-    partings = Lookup(_partings(parts), ["pair"])
+    readings = _with_readings(messages)
+    partings = Lookup(_partings(readings), ["pair"])
     for pair in ("airlines", "airplanes"):
-        answered = partings.join(parts.withColumn("pair", F.col(pair)), "left")
-        parts = answered.withColumn(pair, _two_names(F.col("pair"), F.col("comma_no"))).drop("pair", "comma_no")
+        answered = partings.join(readings.withColumn("pair", F.col(pair)), "left")
+        readings = answered.withColumn(pair, _two_names(F.col("pair"), F.col("comma_no"))).drop("pair", "comma_no")
 
     fields = F.col("fields")
-    mended = F.concat(
-        F.slice(fields, 1, _AIRLINES_AT), "airlines", F.split("codes", ","), "airplanes", F.split("rest", ",")
-    )
+    by_known_names = F.concat("airlines", F.split("codes", ","), "airplanes", F.split("rest", ","))
+    mended = F.concat(F.slice(fields, 1, _AIRLINES_AT), F.coalesce("by_spaces", by_known_names))
     status = (
         F.when(F.array_size("mended") < F.array_size(fields), "repaired")
         .when(F.col("mended").isNull() & (F.array_size(fields) > len(SEGMENTS)), "unrepairable")
         .otherwise("unchanged")
     )
-    in_place = select_once(parts, [*MESSAGE_KEY, "fields"], {"mended": mended}).withColumns(
+    in_place = select_once(readings, [*MESSAGE_KEY, "fields"], {"mended": mended}).withColumns(
         {"repair_status": status, "fields": F.coalesce("mended", fields)}
     )
     return typed_fields(in_place, [*MESSAGE_KEY, "repair_status"])
 
 
-def _with_parts(messages: DataFrame) -> DataFrame:
-    """Each message's ``fields`` and, where there are too many and they fit the layout, the layout's parts."""
-    size = F.array_size("fields")
-    tail = F.when(size > len(SEGMENTS), F.array_join(F.slice("fields", _AIRLINES_AT + 1, size), ","))
-    parts = {part: F.nullif(F.regexp_extract(tail, _LAYOUT, no), F.lit("")) for no, part in enumerate(_PARTS, 1)}
-    return select_once(with_fields(messages, MESSAGE_KEY), [*MESSAGE_KEY, "fields"], parts)
+def _with_readings(messages: DataFrame) -> DataFrame:
+    """Each message's ``fields`` and, where there are too many, its tail read ``by_spaces`` or else cut into parts."""
+    keep, size, tail = [*MESSAGE_KEY, "fields"], F.array_size("fields"), F.col("tail")
+    too_long = F.when(size > len(SEGMENTS), F.array_join(F.slice("fields", _AIRLINES_AT + 1, size), ","))
+    tails = select_once(with_fields(messages, MESSAGE_KEY), keep, {"tail": too_long})
+    spaced = tails.withColumn("by_spaces", F.when(matches(tail, _SPACED_TAIL), F.split(tail, ",(?! )")))
+
+    unsettled = F.when(F.col("by_spaces").isNull(), tail)
+    parts = [F.nullif(F.regexp_extract(unsettled, _TAIL_IN_PARTS, 1 + no), F.lit("")) for no in range(len(_PARTS))]
+    return select_once(spaced, [*keep, "by_spaces"], dict(zip(_PARTS, parts)))
 
 
-def _partings(parts: DataFrame) -> DataFrame:
+def _partings(readings: DataFrame) -> DataFrame:
     """For each distinct pair of names, the number of the comma that parts them, if one is likelier than the rest.
 
     A comma scores for each side that is a whole name in some well-formed message, and for not being followed by
@@ -68,7 +80,7 @@ def _partings(parts: DataFrame) -> DataFrame:
     is_whole = F.array_size("fields") == len(SEGMENTS)
     whole_names = F.concat(F.slice("fields", _AIRLINES_AT + 1, 2), F.slice("fields", _AIRPLANES_AT + 1, 2))
     seen = F.explode(F.when(is_whole, whole_names).otherwise(F.array("airlines", "airplanes")))
-    texts = checkpointed(parts.select(is_whole.alias("is_whole"), seen.alias("text")).dropna().distinct())
+    texts = checkpointed(readings.select(is_whole.alias("is_whole"), seen.alias("text")).dropna().distinct())
     names = texts.where("is_whole").select(F.col("text").alias("name"), "is_whole")
 
     pair = F.col("pair")
@@ -79,10 +91,12 @@ def _partings(parts: DataFrame) -> DataFrame:
     )
     sides = commas.withColumn("name", F.explode(_two_names(pair, F.col("comma_no"))))
     is_tight = ~F.get(F.split(pair, ","), "comma_no").startswith(" ")
+    could_be_names = F.bool_and(F.col("is_whole").isNotNull() | ~F.col("name").rlike(_HOLDS_A_FIELD))
     scores = (
         look_up(sides, names, ["name"], "left")
         .groupBy("pair", "comma_no")
-        .agg((2 * F.count("is_whole") + 3 * is_tight.cast("int")).alias("score"))
+        .agg(F.when(could_be_names, 2 * F.count("is_whole") + 3 * is_tight.cast("int")).alias("score"))
+        .dropna()
     )
     first_best = F.max_by("comma_no", F.struct("score", -F.col("comma_no")))
     last_best = F.max_by("comma_no", F.struct("score", "comma_no"))

@@ -1,7 +1,5 @@
 """What an offer should cost, and whether a leg's fare is about to rise."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def expected_fares(offers: DataFrame, test_days: int = 28) -> DataFrame:
     the trip, its timing and the seats left, and each route then adds what that fit leaves unexplained on it.
     """
     priced = written(offers.where(F.col("total_fare") > 0).drop("base_fare", "elapsed_days"))
-    is_test = F.col("flight_date") >= F.lit(_first_of_latest_dates(priced, test_days))
+    is_test = F.col("flight_date") >= _first_of_latest_dates(priced, test_days)
     training = priced.where(~is_test)
 
     log_fare = F.log("total_fare")
@@ -41,8 +39,8 @@ def rise_probabilities(quoted: DataFrame) -> DataFrame:
     A leg is a test leg if the day of month of its earliest flight date is divisible by 5; the model learns from
     the others. It sees only what was known on the day: seats, days to departure and the last change of fare.
     """
-    cheapest = F.min(F.struct("total_fare", "seats_remaining"))
-    days = quoted.groupBy("leg_id", "search_date").agg(cheapest.alias("offer"), F.min("flight_date").alias("flight_date"))
+    cheapest = F.min(F.struct("total_fare", "seats_remaining")).alias("offer")
+    days = quoted.groupBy("leg_id", "search_date").agg(cheapest, F.min("flight_date").alias("flight_date"))
     history = Window.partitionBy("leg_id").orderBy("search_date")
     whole_leg = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fare = F.col("offer.total_fare")
@@ -64,9 +62,10 @@ def rise_probabilities(quoted: DataFrame) -> DataFrame:
     )
 
 
-def _first_of_latest_dates(offers: DataFrame, count: int) -> date | None:
-    latest = offers.select("flight_date").distinct().orderBy(F.desc("flight_date")).take(count)
-    return latest[-1].flight_date if latest else None
+def _first_of_latest_dates(offers: DataFrame, count: int) -> Column:
+    latest = offers.select("flight_date").distinct().orderBy(F.desc("flight_date")).limit(count)
+    day_number = latest.agg(F.unix_date(F.min("flight_date"))).first()[0]
+    return F.date_from_unix_date(F.lit(day_number).cast("int"))
 
 
 def _days_ahead() -> Column:

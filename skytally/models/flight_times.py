@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.exact import comoment, mean, ratio
 from skytally.network.timetable import flown_segments
 
 
@@ -11,13 +12,13 @@ def flight_time_lines(segments: DataFrame) -> DataFrame:
 
     A type that flew only one distance has no line. One whose flights all took as long has no ``r_squared``.
     """
-    miles, minutes = F.col("distance"), F.col("seconds") / 60
-    flights = flown_segments(segments).where((miles > 0) & (minutes > 0) & F.col("equipment_description").isNotNull())
-    has_line = F.min(miles) < F.max(miles)
-    is_sloped = has_line & (F.min(minutes) < F.max(minutes))
+    miles, seconds = F.col("distance"), F.col("seconds")
+    flights = flown_segments(segments).where((miles > 0) & (seconds > 0) & F.col("equipment_description").isNotNull())
+    mile_spread, time_spread, shared = comoment(miles, miles), comoment(seconds, seconds), comoment(miles, seconds)
+    pace = ratio(shared, mile_spread)
     return flights.groupBy("equipment_description").agg(
         F.count("*").alias("flights"),
-        F.when(has_line, F.regr_intercept(minutes, miles)).alias("intercept_minutes"),
-        F.when(is_sloped, F.regr_slope(minutes, miles)).when(has_line, 0.0).alias("minutes_per_mile"),
-        F.when(is_sloped, F.regr_r2(minutes, miles)).alias("r_squared"),
+        ((mean(seconds) - pace * mean(miles)) / 60).alias("intercept_minutes"),
+        (pace / 60).alias("minutes_per_mile"),
+        ratio(shared * shared, mile_spread * time_spread).alias("r_squared"),
     )

@@ -34,6 +34,7 @@ def _fit(
     if training.isEmpty():
         return F.lit(0.0)
     numbers = [feature.cast("double") for feature in features]
-    examples = training.select(array_to_vector(F.array(*numbers)).alias("features"), label.cast("double").alias("label"))
-    model = learner.fit(examples)
-    return sum((number * weight for number, weight in zip(numbers, model.coefficients.tolist())), F.lit(model.intercept))
+    vectors = array_to_vector(F.array(*numbers))
+    model = learner.fit(training.select(vectors.alias("features"), label.cast("double").alias("label")))
+    terms = [number * weight for number, weight in zip(numbers, model.coefficients.toArray().tolist())]
+    return sum(terms, F.lit(model.intercept))

@@ -43,7 +43,8 @@ def onward_connections(
     # Where the following departure goes to the event's own other airport, the answer is the one found for that
     # departure: the first after it that goes elsewhere.
     elsewhere = F.when(F.col("following.other_airport") != other, F.col("following.departure_time"))
-    answered = swept.withColumn("next", F.coalesce(elsewhere, F.last(F.when(is_departure, elsewhere), True).over(sweep)))
+    inherited = F.last(F.when(is_departure, elsewhere), True).over(sweep)
+    answered = swept.withColumn("next", F.coalesce(elsewhere, inherited))
 
     onward = F.col("in_reach") - to_other
     return answered.where(step == _ARRIVES).select(

@@ -51,5 +51,6 @@ def airline_components(segments: DataFrame) -> DataFrame:
 def _monthly_routes(offers: DataFrame, weight: Column) -> DataFrame:
     """Each month's routes between two different airports, as edges with an aggregate for their weight."""
     src, dst = F.col("starting_airport"), F.col("destination_airport")
-    routes = offers.where(src != dst).groupBy(month_start("flight_date").alias("month"), src.alias("src"), dst.alias("dst"))
+    month = month_start("flight_date").alias("month")
+    routes = offers.where(src != dst).groupBy(month, src.alias("src"), dst.alias("dst"))
     return checkpointed(routes.agg(weight.alias("weight")).withColumn("month", month_label("month")))

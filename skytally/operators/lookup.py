@@ -61,7 +61,7 @@ class Lookup:
         is_hot = key_hash.isin([key.key_hash for key in hottest])
         salts = F.when(is_hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
         # The partition number parts identical rows and, unlike a random salt, is the same after a retry.
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+        salt = F.pmod(F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id(), salts)
         table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.withColumn("_salt", salt).join(table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

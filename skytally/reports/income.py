@@ -44,7 +44,8 @@ def rollup(offers: DataFrame) -> DataFrame:
     totals = routes.groupingSets(levels, *levels[0]).agg(
         level.alias("report_level"), F.sum("offers").alias("offers"), F.sum("income").alias("income")
     )
-    previous = F.lag(F.struct("first_day", "income")).over(Window.partitionBy("report_level", *ROUTE).orderBy("first_day"))
+    by_month = Window.partitionBy("report_level", *ROUTE).orderBy("first_day")
+    previous = F.lag(F.struct("first_day", "income")).over(by_month)
     base = F.col("previous.income")
     is_comparable = (F.add_months("previous.first_day", 1) == F.col("first_day")) & (base > 0)
     return totals.withColumn("previous", previous).select(

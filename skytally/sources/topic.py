@@ -87,7 +87,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return _as_messages(self.spark.read.format("kafka").options(**self._reader_options(None)).load())
+        options = self._reader_options(None) | {"startingOffsets": "earliest"}
+        return _as_messages(self.spark.read.format("kafka").options(**options).load())
 
     def stream(self, starting_offsets: Offsets | None = None) -> DataFrame:
         options = self._reader_options(starting_offsets)

@@ -45,7 +45,9 @@ def start_closed_days(
     on_time = _with_closing_time(clocked, grace_days).where(F.col("sent_at") < F.col("closes_at"))
     # Days are closed by the sender's clock, not by departures, which may lie far ahead. Giving the closing time
     # the watermark's column metadata makes Spark emit and evict a group when that clock passes it.
-    closes_at = F.col("closes_at").alias("closes_at", metadata=clocked.schema["sent_at"].metadata)
+    # The watermark starts in 1970, and would take any earlier day for one that has been emitted already.
+    closes_at = F.greatest("closes_at", F.timestamp_millis(F.lit(1)))
+    closes_at = closes_at.alias("closes_at", metadata=clocked.schema["sent_at"].metadata)
     days = on_time.select(*_AIRLINE_DAY, closes_at).groupBy(*_AIRLINE_DAY, "closes_at")
     return runner.append("closed_days", days.agg(F.count("*").alias("flights_count")).drop("closes_at"))
 

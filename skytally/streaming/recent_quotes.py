@@ -5,8 +5,6 @@ streams in its state store for ever, each leg in one task. This job keeps the tw
 and after each batch joins what is new on one side with the days of the other side that it can reach.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,8 @@ def start_recent_quotes(messages: DataFrame, raw_offers: DataFrame, runner: Stre
     def join(batch: DataFrame, batch_id: int) -> None:
         all_messages = _extended(seen_messages, batch.select(*_MESSAGE).dropna(), batch_id)
         all_quotes = _extended(seen_quotes, count_copies(batch.select(*_QUOTE).dropna()), batch_id)
-        first_sent, last_sent, first_quoted, last_quoted = batch.agg(
-            F.min("sent_day"), F.max("sent_day"), F.min("search_date"), F.max("search_date")
-        ).first()
+        ends = [F.unix_date(end(day)) for day in ("sent_day", "search_date") for end in (F.min, F.max)]
+        first_sent, last_sent, first_quoted, last_quoted = batch.agg(*ends).first()
 
         is_new = F.col("batch_id") == batch_id
         near_quotes = all_quotes.where(is_new | _within("search_date", first_sent, last_sent, -days))
@@ -53,11 +50,12 @@ def _extended(history: Log, rows: DataFrame, batch_id: int) -> DataFrame:
     return history.read(rows.withColumn("batch_id", F.lit(batch_id).cast("long")).schema)
 
 
-def _within(day: str, first: date | None, last: date | None, reach: int) -> Column:
-    """Whether the day lies in the range, lengthened by ``reach`` days at its end or, if negative, at its start."""
+def _within(day: str, first: int | None, last: int | None, reach: int) -> Column:
+    """Whether the day lies in a range of day numbers, lengthened by ``reach`` at its end or, if negative, its start."""
     if first is None:
         return F.lit(False)
-    return F.col(day).between(F.date_add(F.lit(first), min(reach, 0)), F.date_add(F.lit(last), max(reach, 0)))
+    limits = (first + min(reach, 0), last + max(reach, 0))
+    return F.col(day).between(*[F.date_from_unix_date(F.lit(limit)) for limit in limits])
 
 
 def _matches(messages: DataFrame, counted_quotes: DataFrame, days: int) -> DataFrame:

@@ -5,7 +5,9 @@ WITH trimmed AS (
         regexp_extract(trim(search_date, ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS searched,
         regexp_extract(trim(flight_date, ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AS flown,
         regexp_extract(
-            trim(travel_duration, ' '), '^(P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?)$', ['whole', 'd', 'h', 'm']
+            trim(travel_duration, ' '),
+            '^(P(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?)?)$',
+            ['whole', 'd', 'h', 'm']
         ) AS duration,
         lower(trim(is_non_stop, ' ')) AS flag,
         regexp_extract(trim(base_fare, ' '), '^[+-]?[0-9]+(\.[0-9]+)?$') AS base,
