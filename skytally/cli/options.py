@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.catalog import named_queries
 from skytally.plans.runs import Delivery
@@ -14,6 +14,7 @@ from skytally.sinks.database import Database
 from skytally.sinks.folder import FolderStore
 from skytally.sinks.renaming import RenamingStore
 from skytally.sinks.store import Store
+from skytally.sources.files import stream_offer_files
 from skytally.sources.topic import FolderTopic, KafkaTopic, Topic
 from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.runner import StreamRunner
@@ -42,6 +43,7 @@ OPTIONS = {
     "--jdbc-properties": dict(help="file of key=value lines for the database, such as user and password"),
     "--stored-names": dict(help="file of name=stored_name lines for result tables and columns"),
     "--topic": dict(required=True, help="folder of the topic, or with --kafka its name"),
+    "--files-per-batch": dict(type=int, metavar="N", help="take a topic's or a source's files N at a time"),
     "--kafka": dict(metavar="SERVERS", help="Kafka bootstrap servers"),
     "--kafka-properties": dict(help="file of key=value lines for the Kafka connector"),
     "--progress": dict(required=True, help="folder in which streams save their progress"),
@@ -58,7 +60,7 @@ RAW = ("--raw", "--zone-format")
 CLEAN = ("--clean", "--zone-format")
 DELIVERY = ("--source", "--by-header", *RAW, "--clean", "--strict-durations")
 RESULTS = ("--results", "--jdbc-properties", "--stored-names")
-TOPIC = ("--topic", "--kafka", "--kafka-properties")
+TOPIC = ("--topic", "--files-per-batch", "--kafka", "--kafka-properties")
 RUNNER = (*RESULTS, "--progress", "--every")
 
 
@@ -92,7 +94,10 @@ class Settings:
     def topic(self) -> Topic:
         if self.args.kafka:
             return KafkaTopic(self.spark, self.args.kafka, self.args.topic, _properties(self.args.kafka_properties))
-        return FolderTopic(self.spark, self.args.topic)
+        return FolderTopic(self.spark, self.args.topic, self.args.files_per_batch)
+
+    def arriving_offers(self) -> DataFrame:
+        return stream_offer_files(self.spark, self.args.source, self.args.files_per_batch)
 
     def runner(self) -> StreamRunner:
         return StreamRunner(self.store(), self.args.progress, self.args.every)

@@ -6,7 +6,6 @@ from skytally.cli.options import CLEAN, DELIVERY, RUNNER, TOPIC, Settings
 from skytally.messages.audit import offsets_at
 from skytally.plans.control_totals import control_totals
 from skytally.plans.runs import run_everything
-from skytally.sources.files import stream_offer_files
 from skytally.streaming.departures import start_daily_flights_from
 from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.layovers import start_layovers, start_refreshed_layovers
@@ -39,13 +38,12 @@ def _route_layovers(settings: Settings) -> None:
 
 def _route_stats(settings: Settings) -> None:
     """Keep each route's fares and durations current as offer files arrive."""
-    start_route_fare_stats(stream_offer_files(settings.spark, settings.args.source), settings.runner()).finish()
+    start_route_fare_stats(settings.arriving_offers(), settings.runner()).finish()
 
 
 def _recent_quotes(settings: Settings) -> None:
     """Pair each message with its leg's quotes of the past week, as offer files arrive."""
-    offers = stream_offer_files(settings.spark, settings.args.source)
-    start_recent_quotes(settings.topic().stream(), offers, settings.runner()).finish()
+    start_recent_quotes(settings.topic().stream(), settings.arriving_offers(), settings.runner()).finish()
 
 
 def _everything(settings: Settings) -> None:
@@ -58,7 +56,7 @@ COMMANDS = {
     "flights-since": (_flights_since, ("--since", *TOPIC, *RUNNER)),
     "layovers": (_layovers, (*CLEAN, *TOPIC, *RUNNER)),
     "route-layovers": (_route_layovers, (*CLEAN, "--deliveries", *TOPIC, *RUNNER)),
-    "route-stats": (_route_stats, ("--source", *RUNNER)),
+    "route-stats": (_route_stats, ("--source", "--files-per-batch", *RUNNER)),
     "recent-quotes": (_recent_quotes, ("--source", *TOPIC, *RUNNER)),
     "all": (_everything, (*DELIVERY, *TOPIC, *RUNNER)),
 }

@@ -1,6 +1,6 @@
-"""The segment table as single flights."""
+"""The segment table as single flights, and as legs in their latest revision."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.parsing import known
@@ -22,6 +22,22 @@ def timetable(segments: DataFrame, *also: str) -> DataFrame:
     return flights.where(F.col("arrival_time") > F.col("departure_time")).distinct()
 
 
+def latest_known(segments: DataFrame, column: str, name: str) -> DataFrame:
+    """Each ``leg_id`` with a text column's value, as ``name``, in the latest revision that has one.
+
+    The latest revision has the greatest id; ties go to the smallest value. Spark applies the limit on the row
+    number before the shuffle too, so a much-revised leg sends one row per task.
+    """
+    latest_first = Window.partitionBy("leg_id").orderBy(F.desc_nulls_last("id"), name)
+    return (
+        segments.select("leg_id", "id", known(column).alias(name))
+        .dropna(subset=["leg_id", name])
+        .withColumn("age", F.row_number().over(latest_first))
+        .where(F.col("age") == 1)
+        .select("leg_id", name)
+    )
+
+
 def _segment(which: str) -> Column:
     prefix = f"{which}_segment"
     return F.struct(

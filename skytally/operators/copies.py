@@ -34,7 +34,8 @@ class RepeatingLookup:
 
     def __init__(self, counted: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self._partners = Lookup(counted, keys, is_stored)
-        self._most_copies = _most_copies(self._partners.table)
+        self._most_copies = self._partners.table.agg(F.max("copies")).first()[0] or 0
+        self.is_small = self._partners.is_small
 
     def join(self, rows: DataFrame) -> DataFrame:
         return repeated(self._partners.join(rows), self._most_copies)
@@ -43,10 +44,6 @@ class RepeatingLookup:
         return repeated(self._partners.join_batch(batch), self._most_copies)
 
 
-def _most_copies(counted: DataFrame) -> int:
-    return counted.agg(F.max("copies")).first()[0] or 0
-
-
 def _spread_in_chunks(counted: DataFrame, chunk: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(chunk).cast("long")))
     chunks = counted.withColumn("_start", starts)

@@ -49,7 +49,7 @@ class Lookup:
         return self._salted_join(rows, how)
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
-        """Inner join for a persisted micro-batch. A small batch visits a large table without shuffling it."""
+        """Inner join for a batch that is cheap to read twice. If small, it visits a large table without a shuffle."""
         if not self.is_small and _measured_bytes(batch) <= self._limit:
             return F.broadcast(batch).join(self.table, self.keys)
         return self.join(batch)

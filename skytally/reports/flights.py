@@ -1,5 +1,6 @@
 """Reports on the segment table: layovers, fleets and flying times."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -75,7 +76,8 @@ def peak_airborne(segments: DataFrame) -> DataFrame:
     """Per airline and UTC day, the most flights in the air at once and when: a lower bound on its fleet.
 
     Each flight is a take-off and a landing, netted per instant. A flight that crosses midnight takes off anew
-    at midnight, so that every day can be added up on its own. Flights of over 24 hours are taken for errors.
+    at midnight, so that every day can be added up on its own: first by quarter hours, so that no task has to sort
+    a busy day. Flights of over 24 hours are taken for errors.
     """
     group = ["airline_name", "flight_day"]
     departure, arrival = F.unix_micros("departure_time"), F.unix_micros("arrival_time")
@@ -91,13 +93,26 @@ def peak_airborne(segments: DataFrame) -> DataFrame:
         .groupBy(*group, "at")
         .agg(F.sum("step").alias("step"), F.count_if(F.col("step") == 1).alias("take_offs"))
     )
-    highest_then_earliest = F.struct((-F.col("airborne")).alias("lowness"), "at")
+    quarter_hour = F.floor(F.unix_seconds("at") / 900)
+    steps = instants.withColumns({"quarter_hour": quarter_hour, "peak": F.col("step")})
+    days = _added_up(_added_up(steps, [*group, "quarter_hour"]), group)
+    return days.select(*group, "take_offs", "peak", "at").toDF(*group, "flights", "peak_airborne", "peak_time")
+
+
+def _added_up(stretches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Merge each group's successive stretches of time into one.
+
+    Over a stretch the count changes by ``step``, and is at most ``peak`` above where it began, first ``at`` that time.
+    """
+    before = F.sum("step").over(Window.partitionBy(*group).orderBy("at")) - F.col("step")
+    highest_then_earliest = F.struct(-F.col("peak"), "at")
     return (
-        instants.withColumn("airborne", F.sum("step").over(Window.partitionBy(*group).orderBy("at")))
+        stretches.withColumn("peak", before + F.col("peak"))
         .groupBy(*group)
         .agg(
-            F.sum("take_offs").alias("flights"),
-            F.max("airborne").alias("peak_airborne"),
-            F.min_by("at", highest_then_earliest).alias("peak_time"),
+            F.sum("step").alias("step"),
+            F.sum("take_offs").alias("take_offs"),
+            F.max("peak").alias("peak"),
+            F.min_by("at", highest_then_earliest).alias("at"),
         )
     )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StringType, StructType
 
 from skytally.functions.exact import ratio
-from skytally.functions.parsing import known
 from skytally.functions.times import month_label, month_start
+from skytally.network.timetable import latest_known
 from skytally.reports.curated import airport_monthly_income, with_cumulative_income
 from skytally.schemas import ROUTE
 from skytally.sinks.store import Store
@@ -64,14 +64,7 @@ def airline_shares(offers: DataFrame, segments: DataFrame) -> DataFrame:
     A leg's airline is the one named for its first segment in its latest revision. Both sides are reduced to
     legs before they meet, so a much-quoted or much-revised leg neither skews the join nor multiplies income.
     """
-    latest_first = Window.partitionBy("leg_id").orderBy(F.desc_nulls_last("id"), "airline_name")
-    airlines = (
-        segments.select("leg_id", "id", known("first_segment_airline_name").alias("airline_name"))
-        .dropna(subset=["leg_id", "airline_name"])
-        .withColumn("age", F.row_number().over(latest_first))
-        .where(F.col("age") == 1)
-        .select("leg_id", "airline_name")
-    )
+    airlines = latest_known(segments, "first_segment_airline_name", "airline_name")
     legs = (
         offers.where(F.col("total_fare") > 0)
         .groupBy("leg_id", *ROUTE)

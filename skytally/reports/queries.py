@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.reports import curated, estimates, flights, income, routes, shopping
+from skytally.reports import curated, estimates, flights, income, routes, shopping, trends
 from skytally.sinks.folder import scratch_store
 from skytally.sinks.store import saved
 from skytally.sources import tables
@@ -74,6 +74,11 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.fare_outliers(tables.clean_offers(spark, data_dir))
 
 
+def route_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of a week or more in which a route has no offer."""
+    return routes.service_gaps(tables.clean_offers(spark, data_dir))
+
+
 def cheapest_legs_per_route_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cheapest legs of each route and flight date."""
     return shopping.cheapest_legs(tables.clean_offers(spark, data_dir))
@@ -89,6 +94,11 @@ def cheapest_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.cheapest_round_trips(tables.clean_offers(spark, data_dir))
 
 
+def hidden_city_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a ticket that only stops at an airport is cheaper than the non-stop ticket to it."""
+    return shopping.hidden_city_fares(tables.clean_offers(spark, data_dir), tables.flight_segments(spark, data_dir))
+
+
 def fare_by_days_to_departure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each route's fares and free seats change as departure nears."""
     return shopping.fares_by_weeks_ahead(quotes(tables.raw_offers(spark, data_dir)))
@@ -99,6 +109,16 @@ def leg_fare_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopping.fare_history(quotes(tables.raw_offers(spark, data_dir)))
 
 
+def route_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's like-for-like fare index from one week of searches to the next."""
+    return trends.fare_index(quotes(tables.raw_offers(spark, data_dir)))
+
+
+def route_seat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats seen to sell per route and flight month, and what they brought in."""
+    return trends.seat_sales(quotes(tables.raw_offers(spark, data_dir)))
+
+
 def income_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly income and growth per route, per airport and for the whole network."""
     return income.rollup(tables.clean_offers(spark, data_dir))

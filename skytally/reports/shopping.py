@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.exact import cents, fraction_order, mean, ratio
+from skytally.functions.parsing import known
+from skytally.network.timetable import latest_known
 from skytally.schemas import ROUTE
 from skytally.zones.cleansing import daily_lowest_fares
 
@@ -14,7 +16,7 @@ def cheapest_legs(offers: DataFrame, places: int = 3) -> DataFrame:
     """The cheapest legs of each route and flight date, each shown by its cheapest, then fastest, offer."""
     legs = (
         offers.where(F.col("total_fare") > 0)
-        .groupBy(*_ROUTE_DAY, "leg_id")
+        .groupBy("leg_id", *_ROUTE_DAY)
         .agg(F.min(F.struct("total_fare", "travel_duration")).alias("best"))
         .select(*_ROUTE_DAY, "leg_id", "best.*")
     )
@@ -28,7 +30,7 @@ def fare_duration_frontier(offers: DataFrame) -> DataFrame:
     """Per route and flight date, the pairs of time and price that no offer beats in one without losing in the other."""
     points = (
         offers.where((F.col("total_fare") > 0) & (F.col("travel_duration") > 0))
-        .groupBy(*_ROUTE_DAY, "travel_duration", "total_fare")
+        .groupBy("total_fare", "travel_duration", *_ROUTE_DAY)
         .agg(F.count("*").alias("offers"), F.min("leg_id").alias("leg_id"))
     )
     # Only the cheapest point of each duration can be unbeaten, which leaves the window one row per minute.
@@ -79,6 +81,28 @@ def cheapest_round_trips(offers: DataFrame, shortest_stay: int = 2, longest_stay
     )
 
 
+def hidden_city_fares(offers: DataFrame, segments: DataFrame) -> DataFrame:
+    """The routes and dates on which a ticket that merely stops at the destination undercuts the non-stop fare.
+
+    The cheapest such ticket is shown, with the airport that it is ``ticketed_to``. A leg's stop is the one named in
+    its latest revision that has a second segment.
+    """
+    connecting = segments.where(known("second_segment_arrival_airport_code").isNotNull())
+    priced = offers.where(F.col("total_fare") > 0)
+    legs = priced.where(~F.col("is_non_stop")).groupBy("leg_id", *_ROUTE_DAY).agg(F.min("total_fare").alias("fare"))
+    ticket = F.struct(F.col("fare").alias("through_fare"), "leg_id", F.col(ROUTE[1]).alias("ticketed_to"))
+    passing = (
+        legs.join(latest_known(connecting, "first_segment_arrival_airport_code", "stop"), "leg_id")
+        .where(F.col("stop") != F.col(ROUTE[1]))
+        .groupBy(ROUTE[0], F.col("stop").alias(ROUTE[1]), "flight_date")
+        .agg(F.min(ticket).alias("ticket"))
+    )
+    direct = priced.where("is_non_stop").groupBy(*_ROUTE_DAY).agg(F.min("total_fare").alias("non_stop_fare"))
+    saving = (F.col("non_stop_fare") - F.col("ticket.through_fare")).alias("saving")
+    compared = direct.join(passing, _ROUTE_DAY).select(*_ROUTE_DAY, "non_stop_fare", "ticket.*", saving)
+    return compared.where(F.col("saving") > 0)
+
+
 def fares_by_weeks_ahead(quoted: DataFrame) -> DataFrame:
     """Each route's fares and free seats by whole weeks from search to flight, with its cheapest week marked."""
     days_ahead = F.datediff("flight_date", "search_date")

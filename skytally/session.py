@@ -30,6 +30,8 @@ def build_session(app_name: str = "skytally", web_ui: bool = False) -> SparkSess
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", web_ui)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        # Noting the call site of every column expression costs several round trips to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .getOrCreate()
     )
     _set_where_unset(spark, _SQL_DEFAULTS)

@@ -37,10 +37,12 @@ def start_recent_quotes(messages: DataFrame, raw_offers: DataFrame, runner: Stre
         first_sent, last_sent, first_quoted, last_quoted = batch.agg(*ends).first()
 
         is_new = F.col("batch_id") == batch_id
-        near_quotes = all_quotes.where(is_new | _within("search_date", first_sent, last_sent, -days))
-        near_messages = all_messages.where(is_new | _within("sent_day", first_quoted, last_quoted, days))
-        matches = _matches(near_messages.withColumnRenamed("batch_id", "message_batch_id"), near_quotes, days)
-        pairs.append(matches.where(is_new | (F.col("message_batch_id") == batch_id)).select(*_PAIR), batch_id)
+        quotes_in_reach = all_quotes.where(_within("search_date", first_sent, last_sent, -days))
+        matches = _matches(all_messages.where(is_new), quotes_in_reach, days)
+        if batch_id > 0:
+            waiting = all_messages.where(~is_new & _within("sent_day", first_quoted, last_quoted, days))
+            matches = matches.union(_matches(waiting, all_quotes.where(is_new), days))
+        pairs.append(matches, batch_id)
 
     return StreamJob(runner.start("recent_quotes", arrivals, "append", join), pairs, arrivals.select(*_PAIR).schema)
 
@@ -65,6 +67,8 @@ def _matches(messages: DataFrame, counted_quotes: DataFrame, days: int) -> DataF
         return F.floor(F.unix_date(day) / (days + 1))
 
     earliest = F.date_sub("sent_day", days)
-    asking = messages.withColumn("span", F.explode(F.sequence(span(earliest), span("sent_day"))))
-    quoted = RepeatingLookup(counted_quotes.withColumn("span", span("search_date")), ["leg_id", "span"], is_stored=True)
-    return quoted.join(asking).where(F.col("search_date").between(earliest, F.col("sent_day")))
+    spans = F.explode(F.sequence(span(earliest), span("sent_day")))
+    quoted = counted_quotes.select(*_QUOTE, "copies", span("search_date").alias("span"))
+    by_span = RepeatingLookup(quoted, ["leg_id", "span"], is_stored=True)
+    near = by_span.join_batch(messages.select(*_MESSAGE, spans.alias("span")))
+    return near.where(F.col("search_date").between(earliest, F.col("sent_day"))).select(*_PAIR)

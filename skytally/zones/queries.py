@@ -6,7 +6,7 @@ from skytally.sinks.folder import scratch_store
 from skytally.sinks.store import saved
 from skytally.sources import tables
 from skytally.storage import scratch_folder
-from skytally.zones import cleansing, exports, quality
+from skytally.zones import cleansing, exports, plausibility, quality
 from skytally.zones.deliveries import MonthlyZone
 from skytally.zones.formats import CleanZone, RawZone
 from skytally.zones.latest_offers import LatestOffers
@@ -45,6 +45,17 @@ def profile_raw_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_profile(tables.raw_offers(spark, data_dir))
 
 
+def implausible_offer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the cleaned offers that are readable but can't be right, and the income that they add."""
+    return plausibility.implausible_counts(tables.clean_offers(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the raw offers' fares have drifted from the cleaned zone's, per airport and month."""
+    delivered = cleansing.cleanse(tables.raw_offers(spark, data_dir))
+    return plausibility.drift(tables.clean_offers(spark, data_dir), delivered)
+
+
 def deduplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned zone compacted to distinct offers."""
     distinct_offers = exports.compacted(tables.clean_offers(spark, data_dir))

@@ -66,6 +66,17 @@ def raw_offer(**values) -> dict:
     } | values
 
 
+def flight(route: str, departure: str, arrival: str) -> dict:
+    """A segment row of one flight in January 2023, with its times written like ``10 08:00``."""
+    start, end = route.split("-")
+    return {
+        "first_segment_departure_airport_code": start,
+        "first_segment_arrival_airport_code": end,
+        "first_segment_departure_time_raw": at(f"2023-01-{departure}"),
+        "first_segment_arrival_time_raw": at(f"2023-01-{arrival}"),
+    }
+
+
 def payload(
     leg: str = "L1",
     departure: str = "2023-01-10 08:00:00",

@@ -7,20 +7,10 @@ from skytally.network.journeys import earliest_arrivals
 from skytally.network.structure import hub_scores
 from skytally.schemas import ROUTE, SEGMENTS
 from skytally.sources import tables
-from tests.building import at, day, frame
+from tests.building import at, day, flight, frame
 from tests.comparing import assert_rows, rows_of
 
 
-def flight(route: str, departure: str, arrival: str) -> dict:
-    start, end = route.split("-")
-    return {
-        "first_segment_departure_airport_code": start,
-        "first_segment_arrival_airport_code": end,
-        "first_segment_departure_time_raw": at(f"2023-01-{departure}"),
-        "first_segment_arrival_time_raw": at(f"2023-01-{arrival}"),
-    }
-
-
 def test_onward_flights_include_both_limits_and_exclude_the_way_back(spark):
     leaving = {"10:44": "B", "10:45": "A", "10:46": "B", "12:00": "B", "14:00": "C", "14:01": "D"}
     flights = [flight(f"HUB-{to}", f"10 {clock}", "10 23:00") for clock, to in leaving.items()]

@@ -68,6 +68,13 @@ def test_every_raw_offer_is_either_cleansed_or_quarantined_whole(spark, tmp_path
     assert_same(cleanse(raw_zone.read().exceptAll(rejected)), clean_zone.read())
 
 
+def test_a_text_zone_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    swapped = OFFER_HEADER.replace("base_fare,total_fare", "total_fare,base_fare")
+    (tmp_path / "part.csv").write_text(f"{swapped}\n{','.join(raw_offer().values())}\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        RawZone(spark, str(tmp_path), "csv").read().collect()
+
+
 def test_an_unknown_zone_format_is_refused(spark):
     with pytest.raises(ValueError, match="parquet or csv"):
         CleanZone(spark, "unused", "xml")
