@@ -7,37 +7,30 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_date
 from skytally.operators.lookup import look_up
+from skytally.operators.ordered import in_slices
+from skytally.schemas import MESSAGE_KEY
 
-# Offsets are unique in a partition, so a block of 2^16 offsets holds at most that many messages.
-_BLOCK_BITS = 16
 
-
-def partition_health(messages: DataFrame, block_bits: int = _BLOCK_BITS) -> DataFrame:
+def partition_health(messages: DataFrame) -> DataFrame:
     """Per partition and UTC day: volume, skipped offsets, and messages stamped earlier than one before them.
 
-    A topic has few partitions, too few to give each to one task. They are cut into blocks of offsets, and each
-    block starts from the greatest offset and time of the blocks before it.
+    A topic has few partitions, too few to give each to one task. They are cut into even slices of offsets, and each
+    slice starts from the greatest offset and time of the slices before it.
     """
-    block = ["msg_partition", "block"]
-    marks = messages.select(
-        "msg_partition",
-        F.shiftright("msg_offset", block_bits).alias("block"),
-        "msg_offset",
-        "sent_at",
-        F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes"),
-    )
-    block_ends = marks.groupBy(*block).agg(F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at"))
-    carried = block_ends.select(
-        *block,
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)).alias("bytes")
+    marks, slices = in_slices(messages.select(*MESSAGE_KEY, "sent_at", size), MESSAGE_KEY)
+    piece = ["msg_partition", "_slice"]
+    ends = marks.groupBy(*piece).agg(F.max("msg_offset").alias("msg_offset"), F.max("sent_at").alias("sent_at"))
+    carried = ends.select(
+        *piece,
         _greatest_before("msg_offset", "msg_partition").alias("carried_offset"),
         _greatest_before("sent_at", "msg_partition").alias("carried_time"),
     )
-    compared = look_up(marks, carried, block).withColumns(
-        {
-            "previous_offset": F.greatest("carried_offset", _greatest_before("msg_offset", *block)),
-            "latest_time": F.greatest("carried_time", _greatest_before("sent_at", *block)),
-        }
-    )
+    before = {
+        "previous_offset": F.greatest("carried_offset", _greatest_before("msg_offset", *piece)),
+        "latest_time": F.greatest("carried_time", _greatest_before("sent_at", *piece)),
+    }
+    compared = look_up(marks, carried, piece).repartitionById(slices, "_slice").withColumns(before)
     gap = F.coalesce(F.col("msg_offset") - F.col("previous_offset") - 1, F.lit(0))
     return compared.groupBy("msg_partition", utc_date("sent_at").alias("sent_day")).agg(
         F.count("*").alias("messages"),

@@ -1,18 +1,24 @@
 """How well each arriving flight connects.
 
-Joining a hub's arrivals to its departures would grow with the square of its traffic. Instead each hub's day is
+Joining a hub's arrivals to its departures would grow with the square of its traffic. Instead each hub's traffic is
 swept once, backwards in time: a departure comes within reach of arrivals at one moment and goes out of reach at
-an earlier one, and each arrival reads the running counts as it is passed.
+an earlier one, and each arrival reads the running counts as it is passed. The sweep is cut into even slices, so
+that even one busy hour at one hub is shared among tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.times import MICROS_PER_MINUTE
-from skytally.network.timetable import FLIGHT, SHORTEST_CONNECTION_MINUTES, timetable
+from skytally.network.timetable import SHORTEST_CONNECTION_MINUTES, timetable
+from skytally.operators.ordered import in_slices
+from skytally.storage import written
 
-# What an event adds to the number of departures within reach. At one instant they are taken in this order.
-_COMES_IN_REACH, _ARRIVES, _GOES_OUT_OF_REACH = 1, 0, -1
+# The kinds of event, in the order in which those of one instant are taken.
+_COMES_IN_REACH, _ARRIVES, _GOES_OUT_OF_REACH = range(3)
+
+_TIMES = ["departure_time", "arrival_time"]
+_SWEEP_ORDER = ["ago", "kind", "other_airport", *_TIMES]
 
 
 def onward_connections(
@@ -23,71 +29,85 @@ def onward_connections(
     An onward flight leaves within the given minutes after arrival, limits included, and doesn't go back to
     where the flight came from. ``next_departure`` is the earliest of them.
     """
-    events = _events(timetable(segments), shortest_minutes * MICROS_PER_MINUTE, longest_minutes * MICROS_PER_MINUTE)
-    step, other, to_other = F.col("step"), F.col("other_airport"), F.col("to_other")
-    is_departure = step == _COMES_IN_REACH
-    sweep = _backwards("hub", "period")
-
-    # A destination opens with its first departure in reach and closes with its last.
-    counted = events.withColumn("to_other", F.sum(step).over(_backwards("hub", "period", "other_airport")))
-    opens_or_closes = F.when(to_other == F.greatest(step, F.lit(0)), step).otherwise(0)
-    departure = F.when(is_departure, F.struct(other, "departure_time"))
-    swept = counted.withColumns(
-        {
-            "in_reach": F.sum(step).over(sweep),
-            "destinations": F.sum(opens_or_closes).over(sweep),
-            "following": F.last(departure, True).over(sweep.rowsBetween(Window.unboundedPreceding, -1)),
-        }
-    )
-
-    # Where the following departure goes to the event's own other airport, the answer is the one found for that
-    # departure: the first after it that goes elsewhere.
-    elsewhere = F.when(F.col("following.other_airport") != other, F.col("following.departure_time"))
-    inherited = F.last(F.when(is_departure, elsewhere), True).over(sweep)
-    answered = swept.withColumn("next", F.coalesce(elsewhere, inherited))
-
-    onward = F.col("in_reach") - to_other
-    return answered.where(step == _ARRIVES).select(
-        other.alias("from_airport"),
+    events = _events(written(timetable(segments)), shortest_minutes, longest_minutes)
+    events, slices = in_slices(events, ["hub", *_SWEEP_ORDER])
+    events = events.unionByName(_carried_over(events), allowMissingColumns=True)
+    swept = _swept(events.repartitionById(slices, "_slice"))
+
+    going_back = F.col("to_other")
+    onward = F.col("in_reach") - going_back
+    return swept.where(F.col("kind") == _ARRIVES).select(
+        F.col("other_airport").alias("from_airport"),
         F.col("hub").alias("to_airport"),
-        *FLIGHT[2:],
+        *_TIMES,
         onward.alias("onward_flights"),
-        (F.col("destinations") - F.least(to_other, F.lit(1))).alias("onward_destinations"),
+        (F.col("destinations") - F.least(going_back, F.lit(1))).alias("onward_destinations"),
         F.when(onward > 0, F.col("next")).alias("next_departure"),
     )
 
 
-def _events(flights: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """Each flight's events at its two airports, timed in microseconds on the clock of arrivals.
-
-    Time is cut into periods that are swept apart, so a busy hub is shared among tasks. A departure is within
-    reach in at most two of them, and comes in reach anew at the top of the earlier one.
-    """
-    period_length = 2 * (longest - shortest) + MICROS_PER_MINUTE
-
-    def period(at: Column) -> Column:
-        return at - F.pmod(at, period_length)
+def _events(flights: DataFrame, shortest_minutes: int, longest_minutes: int) -> DataFrame:
+    """Each flight's events at its two airports. ``step`` is what an event adds to the departures within reach."""
 
-    def event(hub: str, other: str, in_period: Column, at: Column, step: int) -> Column:
+    def event(kind: int, step: int, hub: str, other: str, time: str, minutes_earlier: int) -> Column:
         return F.struct(
             F.col(hub).alias("hub"),
             F.col(other).alias("other_airport"),
-            in_period.alias("period"),
-            at.alias("at"),
+            (minutes_earlier * MICROS_PER_MINUTE - F.unix_micros(time)).alias("ago"),
+            F.lit(kind).alias("kind"),
             F.lit(step).alias("step"),
         )
 
-    arrival = F.unix_micros("arrival_time")
-    latest, earliest = F.unix_micros("departure_time") - shortest, F.unix_micros("departure_time") - longest
     events = F.array(
-        event("to_airport", "from_airport", period(arrival), arrival, _ARRIVES),
-        event("from_airport", "to_airport", period(latest), latest, _COMES_IN_REACH),
-        event("from_airport", "to_airport", F.nullif(period(earliest), period(latest)), latest, _COMES_IN_REACH),
-        event("from_airport", "to_airport", period(earliest), earliest, _GOES_OUT_OF_REACH),
+        event(_ARRIVES, 0, "to_airport", "from_airport", "arrival_time", 0),
+        event(_COMES_IN_REACH, 1, "from_airport", "to_airport", "departure_time", shortest_minutes),
+        event(_GOES_OUT_OF_REACH, -1, "from_airport", "to_airport", "departure_time", longest_minutes),
+    )
+    return flights.select(*_TIMES, F.inline(events))
+
+
+def _carried_over(events: DataFrame) -> DataFrame:
+    """For each slice, one event per destination that stands for the departures already within reach at its start."""
+    is_departure = F.col("kind") == _COMES_IN_REACH
+    slices = events.groupBy("hub", "other_airport", "_slice").agg(
+        F.sum("step").alias("step"),
+        F.max(F.when(is_departure, F.col("ago"))).alias("ago"),
+        F.min(F.when(is_departure, F.col("departure_time"))).alias("departure_time"),
     )
-    return flights.select(*FLIGHT[2:], F.inline(events)).where(F.col("period").isNotNull())
+    so_far = Window.partitionBy("hub", "other_airport").orderBy("_slice")
+    at_the_end = {
+        "kind": F.lit(_COMES_IN_REACH),
+        "step": F.sum("step").over(so_far),
+        "ago": F.max("ago").over(so_far),
+        "departure_time": F.min("departure_time").over(so_far),
+        "until": F.lead("_slice").over(so_far),
+    }
+    still_in_reach = slices.withColumns(at_the_end).where(F.col("step") > 0)
+    return still_in_reach.withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "until"))).drop("until")
+
+
+def _swept(events: DataFrame) -> DataFrame:
+    """Add what is within reach at each event.
+
+    That is the departures ``in_reach``, their ``destinations``, those that go ``to_other`` (the event's other
+    airport), and the ``next`` one that doesn't.
+    """
+    step, other, is_departure = F.col("step"), F.col("other_airport"), F.col("kind") == _COMES_IN_REACH
+    in_order = Window.orderBy(*_SWEEP_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sweep, by_destination = in_order.partitionBy("hub", "_slice"), in_order.partitionBy("hub", "_slice", other)
 
+    # A destination opens with its first departure in reach and closes with its last.
+    opens_or_closes = F.when(F.col("to_other") == F.greatest(step, F.lit(0)), F.least(step, F.lit(1))).otherwise(0)
+    departure = F.when(is_departure, F.struct(other, "departure_time"))
+    running = {
+        "in_reach": F.sum(step).over(sweep),
+        "destinations": F.sum(opens_or_closes).over(sweep),
+        "following": F.last(departure, True).over(sweep.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    swept = events.withColumn("to_other", F.sum(step).over(by_destination)).withColumns(running)
 
-def _backwards(*group: str) -> WindowSpec:
-    order = Window.partitionBy(*group).orderBy(F.desc("at"), F.desc("step"), "other_airport")
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Where the following departure goes to the event's own other airport, the answer is the one found for that
+    # departure: the first after it that goes elsewhere.
+    elsewhere = F.when(F.col("following.other_airport") != other, F.col("following.departure_time"))
+    inherited = F.last(F.when(is_departure, elsewhere), True).over(sweep)
+    return swept.withColumn("next", F.coalesce(elsewhere, inherited))

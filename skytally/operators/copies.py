@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.lookup import Lookup, shuffle_partitions
+from skytally.operators.lookup import Lookup
+from skytally.session import shuffle_partitions
 
 # The most copies that are written out from one row in one step.
 _CHUNK = 10_000

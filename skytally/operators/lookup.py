@@ -7,22 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from skytally.operators.salting import salted_join
 from skytally.storage import checkpointed
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _BYTES_PER_FIELD = 8
 
-# Keys are hot if a 1% sample of the rows has them ten times. Only the 1,000 hottest need salt: any other key
-# holds less than a thousandth of the rows.
-_SAMPLE_SHARE = 0.01
-_HOT_IN_SAMPLE = 10
-_MOST_HOT_KEYS = 1_000
-_SALTS_PER_TASK = 4
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
 
 class Lookup:
     """A table computed once and measured: broadcast if it is small, otherwise joined with hot keys salted.
@@ -46,7 +36,7 @@ class Lookup:
             raise ValueError(f"A lookup can't make a {how} join.")
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return self._salted_join(rows, how)
+        return salted_join(rows, self.table, self.keys, how)
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
         """Inner join for a batch that is cheap to read twice. If small, it visits a large table without a shuffle."""
@@ -54,17 +44,6 @@ class Lookup:
             return F.broadcast(batch).join(self.table, self.keys)
         return self.join(batch)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
-        key_hash = F.xxhash64(*self.keys)
-        sampled = rows.sample(_SAMPLE_SHARE, seed=0).groupBy(key_hash.alias("key_hash")).count()
-        hottest = sampled.where(F.col("count") >= _HOT_IN_SAMPLE).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-        is_hot = key_hash.isin([key.key_hash for key in hottest])
-        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession) * _SALTS_PER_TASK).otherwise(1)
-        # The partition number parts identical rows and, unlike a random salt, is the same after a retry.
-        salt = F.pmod(F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id(), salts)
-        table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return rows.withColumn("_salt", salt).join(table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
-
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that is needed only once; see ``Lookup``."""

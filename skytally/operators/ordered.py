@@ -32,9 +32,7 @@ def with_running_total(
 
     The rows are read three times, shuffled once and never stored. ``amount`` must not be null.
     """
-    row_count, key = rows.count(), F.struct(*group, *order)
-    slices = slices or _slices_for(rows.sparkSession, row_count)
-    sliced = _with_slices(rows, key, _cuts(rows, key, row_count, slices), slices)
+    sliced, slices = in_slices(rows, [*group, *order], slices)
     on_cut, group_key = F.col("_on_cut"), F.struct(*group)
 
     # Only the first group of a slice can have begun earlier, and only its last can lie on the cut. So there are
@@ -75,19 +73,25 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, sl
     return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(position.alias(name), *rows.columns)
 
 
-def _slices_for(spark: SparkSession, row_count: int) -> int:
-    return min(max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_SLICE), _MOST_SLICES)
+def in_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice`` of the sort order, and the number of slices. Nothing is shuffled yet.
 
-
-def _with_slices(rows: DataFrame, key: Column, cuts: Column, slices: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts below the row's key, by binary search; and whether the key is ``_on_cut``."""
+    A row's slice is the number of cuts below its key, found by binary search. ``_on_cut`` tells if the key is a cut.
+    """
+    row_count, key = rows.count(), F.struct(*order)
+    slices = slices or _slices_for(rows.sparkSession, row_count)
+    cuts = _cuts(rows, key, row_count, slices)
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})
     for bit in reversed(range((slices - 1).bit_length())):
         further = F.col("_slice") + 2**bit
         is_beyond = F.get(cuts, further - 1) < F.col("_key")
         sliced = sliced.withColumn("_slice", F.when(is_beyond, further).otherwise(F.col("_slice")))
     place = {"_slice": F.col("_slice"), "_on_cut": F.get(cuts, "_slice").eqNullSafe(F.col("_key"))}
-    return select_once(sliced, rows.columns, place)
+    return select_once(sliced, rows.columns, place), slices
+
+
+def _slices_for(spark: SparkSession, row_count: int) -> int:
+    return min(max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_SLICE), _MOST_SLICES)
 
 
 def _cuts(rows: DataFrame, key: Column, row_count: int, slices: int) -> Column:

@@ -4,12 +4,17 @@ Counting first leaves one row per distinct value (a fare in cents, a number of m
 grows with the range of the values and not with the number of rows in a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.operators.copies import count_copies
+from skytally.operators.lookup import look_up
+
 MEDIAN = Fraction(1, 2)
 
 
@@ -22,5 +27,28 @@ def with_ranks(counts: DataFrame, group: Sequence[str], value: str, count: Colum
 
 def quantile(value: str, share: Fraction) -> Column:
     """Aggregate over ``with_ranks``: the value at position ``ceil(share * n)`` of n; null if n is 0."""
-    rank, size = F.col("_rank"), F.col("_size")
-    return F.min(F.when((size > 0) & (rank * share.denominator >= size * share.numerator), F.col(value)))
+    return F.min(F.when((F.col("_size") > 0) & _reaches(F.col("_rank"), share), F.col(value)))
+
+
+def quantiles_by_bands(
+    rows: DataFrame, group: Sequence[str], value: str, shares: Mapping[str, Fraction], band_width: int
+) -> DataFrame:
+    """Each group's quantiles, named as in ``shares``, of values too diverse for counting them to save much.
+
+    A first pass counts the rows per band of values, which tells in what band each quantile lies. The second counts
+    single values in those bands alone. Groups and values must not be null.
+    """
+    band = [*group, "_band"]
+    banded = rows.select(*group, value, F.floor(F.col(value).cast("double") / band_width).alias("_band"))
+    below = F.col("_rank") - F.col("count")
+    holds_one = reduce(or_, [_reaches(F.col("_rank"), share) & ~_reaches(below, share) for share in shares.values()])
+    bands = with_ranks(banded.groupBy(*band).count(), group, "_band", "count").where(holds_one)
+
+    counts = count_copies(look_up(banded, bands.select(*band, "_size", below.alias("_below")), band))
+    rank = F.col("_below") + F.sum("copies").over(Window.partitionBy(*band).orderBy(value))
+    wanted = [quantile(value, share).alias(name) for name, share in shares.items()]
+    return counts.withColumn("_rank", rank).groupBy(*group).agg(*wanted)
+
+
+def _reaches(rank: Column, share: Fraction) -> Column:
+    return rank * share.denominator >= F.col("_size") * share.numerator

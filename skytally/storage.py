@@ -52,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="skytally-")
+        folder = _until_exit(spark, "file:" + tempfile.mkdtemp(prefix="skytally-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -60,11 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/skytally-{uuid.uuid4().hex}"
-    file_system, location = hadoop_path(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return _until_exit(spark, f"{shared_folder(spark).rstrip('/')}/skytally-{uuid.uuid4().hex}")
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -78,3 +74,10 @@ def written(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    file_system, location = hadoop_path(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder

@@ -61,14 +61,7 @@ def _within(day: str, first: int | None, last: int | None, reach: int) -> Column
 
 
 def _matches(messages: DataFrame, counted_quotes: DataFrame, days: int) -> DataFrame:
-    """Join on leg and span of days: a message reaches at most two spans, and never meets the leg's other quotes."""
-
-    def span(day: Column | str) -> Column:
-        return F.floor(F.unix_date(day) / (days + 1))
-
-    earliest = F.date_sub("sent_day", days)
-    spans = F.explode(F.sequence(span(earliest), span("sent_day")))
-    quoted = counted_quotes.select(*_QUOTE, "copies", span("search_date").alias("span"))
-    by_span = RepeatingLookup(quoted, ["leg_id", "span"], is_stored=True)
-    near = by_span.join_batch(messages.select(*_MESSAGE, spans.alias("span")))
-    return near.where(F.col("search_date").between(earliest, F.col("sent_day"))).select(*_PAIR)
+    """Join on leg and day, so that a message meets none of its leg's quotes but those that it is paired with."""
+    search_dates = F.explode(F.array(*[F.date_sub("sent_day", back) for back in range(days + 1)]))
+    by_day = RepeatingLookup(counted_quotes.select(*_QUOTE, "copies"), ["leg_id", "search_date"], is_stored=True)
+    return by_day.join_batch(messages.select(*MESSAGE_KEY, "leg_id", search_dates.alias("search_date"))).select(*_PAIR)

@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.default.parallelism", "8")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()

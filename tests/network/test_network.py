@@ -9,6 +9,7 @@ from skytally.schemas import ROUTE, SEGMENTS
 from skytally.sources import tables
 from tests.building import at, day, flight, frame
 from tests.comparing import assert_rows, rows_of
+from tests.inspecting import largest_task_share
 
 
 def test_onward_flights_include_both_limits_and_exclude_the_way_back(spark):
@@ -19,6 +20,16 @@ def test_onward_flights_include_both_limits_and_exclude_the_way_back(spark):
     assert_rows(arriving, [(3, 2, at("2023-01-10 10:46"))])
 
 
+def test_one_busy_hour_at_one_hub_is_shared_among_tasks(spark):
+    seconds = [f"{minute:02}:{second:02}" for minute in range(60) for second in range(60)]
+    arriving = [flight("A-HUB", "10 06:00", f"10 10:{second}") for second in seconds]
+    leaving = [flight("HUB-B", f"10 11:{second}", "10 20:00") for second in seconds]
+    counted = onward_connections(frame(spark, SEGMENTS, arriving + leaving), shortest_minutes=60)
+    at_hub = counted.where("to_airport = 'HUB'")
+    assert_rows(at_hub.select("onward_flights", "onward_destinations"), [(count, 1) for count in range(1, 3601)])
+    assert largest_task_share(at_hub) < 0.5
+
+
 def test_the_fastest_journey_need_not_have_the_fewest_flights(spark):
     flights = [
         flight("A-B", "10 06:00", "10 07:00"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.operators.as_of import join_as_of
 from skytally.operators.copies import RepeatingLookup, count_copies
 from skytally.operators.lookup import Lookup, look_up
+from skytally.operators.salting import salted_join
 from skytally.session import default_settings
 from tests.building import day, frame
 from tests.comparing import assert_rows, assert_same
@@ -50,6 +51,18 @@ def test_a_hot_key_is_spread_over_tasks(no_broadcasts, rows, table):
     assert largest_task_share(look_up(rows, table, ["key"])) < 0.25
 
 
+def test_a_key_may_be_hot_on_the_right_side(rows, table):
+    joined = salted_join(table, rows, ["key"])
+    assert largest_task_share(joined) < 0.25
+    assert_same(joined, table.join(rows, "key"))
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(spark):
+    left, right = [spark.range(3_000).select((F.col("id") < 5).alias("key"), F.col("id").alias(name)) for name in "ab"]
+    pairs = salted_join(left, right, ["key"]).groupBy("key").agg(F.count("*"), F.sum(F.col("a") * F.col("b")))
+    assert_rows(pairs, [(True, 25, 10**2), (False, 2_995**2, sum(range(5, 3_000)) ** 2)])
+
+
 def test_joins_that_salt_would_falsify_are_refused(rows, table):
     with pytest.raises(ValueError, match="full"):
         look_up(rows, table, ["key"], "full")

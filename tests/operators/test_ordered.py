@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytally.operators.ordered import with_positions, with_running_total
-from skytally.operators.quantiles import quantile, with_ranks
+from skytally.operators.quantiles import quantile, quantiles_by_bands, with_ranks
 from tests.building import frame
 from tests.comparing import assert_rows, assert_same
 from tests.inspecting import largest_task_share
@@ -53,8 +53,9 @@ def test_positions_spread_identical_rows(rows):
 
 @pytest.mark.parametrize("share", [Fraction(1, 4), Fraction(1, 2), Fraction(9, 10)])
 def test_a_quantile_is_the_value_at_its_position(spark, share):
-    groups = {size: sorted(n * n % 7 for n in range(size)) for size in range(1, 22)}
+    groups = {size: sorted(n * n % 13 - 4 for n in range(size)) for size in range(1, 22)}
     values = frame(spark, "size int, value int", [(size, value) for size in groups for value in groups[size]])
     ranked = with_ranks(values.groupBy("size", "value").count(), ["size"], "value", "count")
     expected = [(size, ascending[math.ceil(share * size) - 1]) for size, ascending in groups.items()]
     assert_rows(ranked.groupBy("size").agg(quantile("value", share).alias("quantile")), expected)
+    assert_rows(quantiles_by_bands(values, ["size"], "value", {"quantile": share}, band_width=4), expected)
