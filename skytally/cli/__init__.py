@@ -1,6 +1,7 @@
 """The command line: one sub-command per job. Locations and credentials always come from the caller."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 import skytally
@@ -16,6 +17,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:38}{query.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger(skytally.__name__).setLevel(logging.INFO)
         args.run(Settings(build_session(f"skytally {args.command}", args.web_ui), args))
 
 

@@ -75,6 +75,13 @@ def _query(settings: Settings) -> None:
     settings.store().table(name).replace(named_queries()[name](settings.spark, settings.args.data))
 
 
+def _show(settings: Settings) -> None:
+    """Run a named query on a data folder and print its schema and first rows."""
+    result = named_queries()[settings.args.name](settings.spark, settings.args.data)
+    result.printSchema()
+    result.show()
+
+
 COMMANDS = {
     "land": (_land, ("--source", "--by-header", *RAW)),
     "cleanse": (_cleanse, (*RAW, "--clean", "--strict-durations")),
@@ -87,4 +94,5 @@ COMMANDS = {
     "grow-zone": (_grow_zone, (*RAW, "--clean", "--deliveries", "--version")),
     "publish": (_publish, ("--segments", "--segment-format", *TOPIC)),
     "query": (_query, ("--name", "--data", *RESULTS)),
+    "show": (_show, ("--name", "--data")),
 }

@@ -37,6 +37,7 @@ OPTIONS = {
     "--delivery": dict(required=True, metavar="NAME", help="what the delivery in the raw zone is known by"),
     "--version": dict(required=True, type=int, help="the version of the zone that this delivery makes, from 2 on"),
     "--zone-format": dict(choices=FORMATS, default="parquet"),
+    "--zone-by-header": dict(action="store_true", help="find the columns of a cleaned CSV zone by its header"),
     "--strict-durations": dict(action="store_true", help="drop offers whose duration lacks hours or minutes"),
     "--reports": dict(nargs="+", choices=REPORTS, default=[DEFAULT_REPORT], metavar="REPORT", help="%(choices)s"),
     "--results": dict(required=True, help="folder, or JDBC URL, of the result tables"),
@@ -57,7 +58,7 @@ OPTIONS = {
 }
 
 RAW = ("--raw", "--zone-format")
-CLEAN = ("--clean", "--zone-format")
+CLEAN = ("--clean", "--zone-format", "--zone-by-header")
 DELIVERY = ("--source", "--by-header", *RAW, "--clean", "--strict-durations")
 RESULTS = ("--results", "--jdbc-properties", "--stored-names")
 TOPIC = ("--topic", "--files-per-batch", "--kafka", "--kafka-properties")
@@ -75,7 +76,8 @@ class Settings:
         return RawZone(self.spark, self.args.raw, self.args.zone_format)
 
     def clean_zone(self) -> CleanZone:
-        return CleanZone(self.spark, self.args.clean, self.args.zone_format)
+        by_header = getattr(self.args, "zone_by_header", False)
+        return CleanZone(self.spark, self.args.clean, self.args.zone_format, by_header)
 
     def growing_zone(self) -> GrowingZone:
         return GrowingZone(self.clean_zone(), self.args.deliveries)

@@ -4,9 +4,11 @@ from functools import partial
 
 from skytally.cli.options import CLEAN, DELIVERY, RUNNER, TOPIC, Settings
 from skytally.messages.audit import offsets_at
+from skytally.messages.publishing import stream_segment_files
 from skytally.plans.control_totals import control_totals
 from skytally.plans.runs import run_everything
 from skytally.streaming.departures import start_daily_flights_from
+from skytally.streaming.intake import start_publishing
 from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.layovers import start_layovers, start_refreshed_layovers
 from skytally.streaming.recent_quotes import start_recent_quotes
@@ -14,6 +16,13 @@ from skytally.streaming.runner import run_together
 from skytally.streaming.totals import start_route_fare_stats
 
 
+def _replay(settings: Settings) -> None:
+    """Publish segment files as they arrive, or an archive of them at a set pace."""
+    args = settings.args
+    segments = stream_segment_files(settings.spark, args.segments, args.segment_format, args.files_per_batch)
+    start_publishing(segments, settings.topic(), f"{args.progress}/replay", args.every).awaitTermination()
+
+
 def _stream(settings: Settings) -> None:
     """Run the chosen jobs on the topic, side by side."""
     topic, runner = settings.topic(), settings.runner()
@@ -52,6 +61,7 @@ def _everything(settings: Settings) -> None:
 
 
 COMMANDS = {
+    "replay": (_replay, ("--segments", "--segment-format", *TOPIC, "--progress", "--every")),
     "stream": (_stream, ("--jobs", *TOPIC, *RUNNER)),
     "flights-since": (_flights_since, ("--since", *TOPIC, *RUNNER)),
     "layovers": (_layovers, (*CLEAN, *TOPIC, *RUNNER)),

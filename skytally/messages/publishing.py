@@ -1,20 +1,37 @@
 """Publishing: every row of a segment file becomes one message."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skytally.messages.codec import encode, read_value
 from skytally.schemas import SEGMENTS
+from skytally.sources.files import stream_files
 from skytally.sources.topic import Topic
 
+_CSV_COLUMNS = StructType([StructField(name, StringType()) for name in SEGMENTS.names])
+_CSV = {"header": True, "escape": '"'}
+
 
 def read_segment_file(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Segments from Parquet, or from CSV files with a header line and the 21 fields in message order."""
-    if file_format != "csv":
-        return spark.read.load(path, file_format, SEGMENTS)
-    texts = spark.read.csv(path, ", ".join(f"{name} string" for name in SEGMENTS.names), header=True, escape='"')
-    return texts.select(*[read_value(name, texts[name]).alias(name) for name in SEGMENTS.names])
+    if file_format == "csv":
+        return _typed(spark.read.csv(path, _CSV_COLUMNS, **_CSV))
+    return spark.read.load(path, file_format, SEGMENTS)
+
+
+def stream_segment_files(
+    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Like ``read_segment_file``, as a stream that takes up each file once."""
+    if file_format == "csv":
+        return _typed(stream_files(spark, path, "csv", _CSV_COLUMNS, files_per_batch, **_CSV))
+    return stream_files(spark, path, file_format, SEGMENTS, files_per_batch)
 
 
 def publish(segments: DataFrame, topic: Topic) -> None:
     """Send the rows from all executors at once, and return when every message is stored."""
     topic.publish(encode(segments))
+
+
+def _typed(texts: DataFrame) -> DataFrame:
+    return texts.select(*[read_value(name, texts[name]).alias(name) for name in SEGMENTS.names])

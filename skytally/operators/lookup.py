@@ -2,17 +2,21 @@
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from skytally.operators.salting import salted_join
-from skytally.storage import checkpointed
+from skytally.storage import checkpointed, written
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _BYTES_PER_FIELD = 8
 
+# The most keys that are handed to the Parquet reader as a filter.
+_MOST_SOUGHT_KEYS = 5_000
+
 
 class Lookup:
     """A table computed once and measured: broadcast if it is small, otherwise joined with hot keys salted.
@@ -25,6 +29,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
         self.keys = list(keys)
         self.table = table if is_stored else checkpointed(table)
+        self._is_stored = is_stored
         self._limit = _broadcast_limit(table.sparkSession)
         size = _measured_bytes(self.table)
         self.is_empty = size == 0
@@ -39,10 +44,24 @@ class Lookup:
         return salted_join(rows, self.table, self.keys, how)
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
-        """Inner join for a batch that is cheap to read twice. If small, it visits a large table without a shuffle."""
-        if not self.is_small and _measured_bytes(batch) <= self._limit:
-            return F.broadcast(batch).join(self.table, self.keys)
-        return self.join(batch)
+        """Inner join for one batch of a stream, which must be cheap to read again.
+
+        A small batch visits a large table without shuffling it. If it has only a few thousand keys, it reads just
+        the pages that hold them, from a copy of the table that is sorted once for all batches.
+        """
+        if self.is_small or _measured_bytes(batch) > self._limit:
+            return self.join(batch)
+        return F.broadcast(batch).join(self.table if self._is_stored else self._narrowed_to(batch), self.keys)
+
+    def _narrowed_to(self, batch: DataFrame) -> DataFrame:
+        sought = batch.select(self.keys[0]).dropna().distinct().take(_MOST_SOUGHT_KEYS + 1)
+        if len(sought) > _MOST_SOUGHT_KEYS:
+            return self.table
+        return self._sorted_table.where(F.col(self.keys[0]).isin([key for (key,) in sought]))
+
+    @cached_property
+    def _sorted_table(self) -> DataFrame:
+        return written(self.table.orderBy(*self.keys))
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

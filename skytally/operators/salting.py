@@ -33,7 +33,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """The number of salts for a row's key, judged from a sample. A misjudgement costs time, never rows."""
+    """The number of salts for a row's key, estimated from a sample. A wrong estimate costs time, never rows."""
     key_hash = F.xxhash64(*keys)
     sampled = rows.sample(_SAMPLE_SHARE, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
     frequent = sampled.where(F.col("count") >= _FEWEST_HOT_IN_SAMPLE).orderBy(F.desc("count"))

@@ -27,7 +27,10 @@ _CONTROLS = {
 
 
 def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per stage of a run: its ``stage_no``, ``row_count`` and ``control_total``."""
+    """One row per stage of a run: its ``stage_no``, ``row_count`` and ``control_total``.
+
+    The totals are sums of doubles, so compare them to about twelve digits.
+    """
     totals = [
         rows.agg(
             F.lit(stage).alias("stage"),

@@ -11,6 +11,6 @@ from skytally.zones.formats import CleanZone
 
 
 def run_curated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all ten standard reports, and return the control totals of each."""
+    """The control totals of all ten standard reports, after storing each."""
     stored = run_reports(CleanZone(spark, table_path(data_dir, "clean_offers")), scratch_store(spark), list(REPORTS))
     return control_totals(stored).drop("stage_no").withColumnRenamed("stage", "report")

@@ -13,6 +13,15 @@ DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These take effect only if they are given before the session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    # Noting the call site of a column expression costs several round trips to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    # Many streams side by side outgrow the default of 100, and would compile their code anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": 1_000,
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
@@ -26,14 +35,8 @@ def build_session(app_name: str = "skytally", web_ui: bool = False) -> SparkSess
 
     Spark's web page opens a port, so it is served only on request.
     """
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", web_ui)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-        # Noting the call site of every column expression costs several round trips to the JVM each.
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
-        .getOrCreate()
-    )
+    settings = STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     _set_where_unset(spark, _SQL_DEFAULTS)
     return spark
 

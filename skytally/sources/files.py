@@ -1,6 +1,7 @@
 """Delivered CSV files: offers for the raw zone, and segments to publish."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     return fields.select(*[field_at(F.col("fields"), at).alias(name) for at, name in enumerate(RAW_OFFERS.names)])
 
 
-def read_by_header(spark: SparkSession, path: str, columns: list[str], optional: list[str]) -> DataFrame:
+def read_by_header(spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """The named text columns of a CSV export that has its own column order, or further columns.
 
     Headers may be in camel case (``legId`` for ``leg_id``). Absent ``optional`` columns are null.
@@ -53,11 +54,11 @@ def read_by_header(spark: SparkSession, path: str, columns: list[str], optional:
 
 
 def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: StructType, files_per_batch: int | None
+    spark: SparkSession, path: str, file_format: str, schema: StructType, files_per_batch: int | None, **options
 ) -> DataFrame:
     """A stream of the files that arrive under ``path``, or of the one file that it names."""
     # By default Spark skips files that are a week older than the newest, as a late delivery may well be.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    options |= {"recursiveFileLookup": True, "maxFileAge": "36500d"}
     if files_per_batch is not None:
         options["maxFilesPerTrigger"] = files_per_batch
     if storage.is_file(spark, path):

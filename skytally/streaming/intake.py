@@ -1,18 +1,28 @@
-"""Streams that prepare messages for later jobs: decoded, screened, or rid of re-sent copies."""
+"""Streams that prepare messages for later jobs: published, decoded, screened, or rid of re-sent copies."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from skytally.messages.codec import decode
+from skytally.messages.codec import decode, encode
 from skytally.messages.screening import FAULT, screen
 from skytally.schemas import MESSAGE_KEY, SEGMENTS
-from skytally.streaming.runner import StreamJob, StreamRunner, reusing_batch
+from skytally.sources.topic import Topic
+from skytally.streaming.runner import StreamJob, StreamRunner, reusing_batch, start_stream
 
 _RECORD = ("id", "leg_id", "first_segment_airline_name", "first_segment_departure_time_raw")
 
 
+def start_publishing(segments: DataFrame, topic: Topic, progress: str, interval: str | None = None) -> StreamingQuery:
+    """Publish segments as they arrive. With a few files per batch, the ``interval`` paces a replay.
+
+    A batch that is repeated after a failure is sent again; ``start_deduplication`` removes such copies.
+    """
+    return start_stream(encode(segments), "append", lambda payloads, _: topic.publish(payloads), progress, interval)
+
+
 def start_decoding(messages: DataFrame, runner: StreamRunner) -> StreamJob:
     """Append every message, however malformed, to ``decoded_messages`` as 21 typed fields."""
     return runner.append("decoded_messages", decode(messages, keep=MESSAGE_KEY))

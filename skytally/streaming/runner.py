@@ -1,6 +1,7 @@
 """Start streams with saved progress, and pair each output mode with the kind of table that suits it."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -74,24 +75,40 @@ class StreamRunner:
     def start(
         self, name: str, rows: DataFrame, output_mode: str, write: BatchWriter, large_state: bool = False
     ) -> StreamingQuery:
-        """Hand each batch to ``write``. State that grows with the input is ``large_state``, and kept on disk."""
-        spark = rows.sparkSession
-        trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        # State partitions aren't coalesced at run time, so unless told otherwise there is one per core.
-        settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with default_settings(spark, settings | DISK_BACKED_STATE if large_state else settings):
-            return (
-                rows.writeStream.outputMode(output_mode)
-                .option("checkpointLocation", self.progress_of(name))
-                .trigger(**trigger)
-                .foreachBatch(write)
-                .start()
-            )
+        """Hand each batch to ``write``; see ``start_stream``."""
+        return start_stream(rows, output_mode, write, self.progress_of(name), self.interval, large_state)
 
     def progress_of(self, name: str) -> str:
         return f"{self.progress_folder}/{name}"
 
 
+def start_stream(
+    rows: DataFrame,
+    output_mode: str,
+    write: BatchWriter,
+    progress: str,
+    interval: str | None = None,
+    large_state: bool = False,
+) -> StreamingQuery:
+    """Hand each batch to ``write``, resuming from the folder ``progress``.
+
+    State that grows with the input is ``large_state``, and is kept on disk.
+    """
+
+    def write_and_log(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        write(batch, batch_id)
+        _log.info("Batch %d of %s took %.1f s.", batch_id, progress, time.monotonic() - began)
+
+    spark = rows.sparkSession
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).trigger(**trigger)
+    # State partitions aren't coalesced at run time, so unless told otherwise there is one per core.
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, settings | DISK_BACKED_STATE if large_state else settings):
+        return writer.foreachBatch(write_and_log).start()
+
+
 def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, DataFrame]:
     """Start the jobs in order, wait until all have ended, and return their result tables.
 

@@ -8,7 +8,7 @@ from skytally.zones.formats import RawZone
 def land(source: str, raw_zone: RawZone, by_header: bool = False) -> None:
     """Replace the raw zone with the offers in the CSV files under ``source``.
 
-    Nothing is judged or converted yet, so that cleansing can be run again under other rules. Fields are taken
+    Nothing is checked or converted yet, so that cleansing can be run again under other rules. Fields are taken
     in the order of ``RAW_OFFERS``, or with ``by_header`` by the names in the files' header.
     """
     if by_header:

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from skytally.session import STARTUP_SETTINGS
 from skytally.sinks.database import in_process_database
 from skytally.sinks.folder import FolderStore
 from skytally.sinks.store import Store
@@ -17,12 +18,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that retries failed tasks, as a cluster does, in a zone far from UTC, which must not matter."""
     session = (
         SparkSession.builder.master("local[*,2]")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.default.parallelism", "8")
         .config("spark.sql.shuffle.partitions", "8")

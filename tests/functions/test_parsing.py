@@ -82,5 +82,5 @@ def test_stray_quotes_are_told_from_sound_ones_on_lines_of_any_length(spark):
     long_field = '"' + 'a""' * 100_000
     sound, stray = ["a,b", '"a","",b', f'{long_field}"', '"a",' * 100_000], ['a"b', '"a"b', '"a', ' "a"', long_field]
     lines = frame(spark, "line string", [(line,) for line in sound + stray])
-    judged = lines.withColumn("is_sound", csv_line.is_soundly_quoted(F.col("line")))
-    assert_rows(judged, [(line, line in sound) for line in sound + stray])
+    checked = lines.withColumn("is_sound", csv_line.is_soundly_quoted(F.col("line")))
+    assert_rows(checked, [(line, line in sound) for line in sound + stray])

@@ -73,9 +73,16 @@ def test_a_small_batch_visits_a_large_table_without_shuffling_it(spark, table):
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         joined = Lookup(table, ["key"]).join_batch(batch)
         assert "hashpartitioning" not in plan_of(joined)
+        assert "PushedFilters: [In(key, [3,999])" in plan_of(joined)
         assert_same(joined, batch.join(table, "key"))
 
 
+def test_a_batch_with_too_many_keys_to_seek_meets_the_whole_table(spark):
+    batch, table = spark.range(0, 18_000, 3), spark.range(15_000)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert_same(Lookup(table, ["id"]).join_batch(batch), spark.range(0, 15_000, 3))
+
+
 def test_many_identical_partners_are_written_out_by_many_tasks(spark):
     partners = spark.range(400_003).select((F.col("id") < 2).cast("long").alias("key"))
     asking = frame(spark, "key long", [(0,), (1,), (1,), (2,)])

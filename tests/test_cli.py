@@ -51,6 +51,15 @@ def test_the_batch_side_step_by_step_with_text_zones(run, stored):
     assert stored("rejected_offers", "unreadable_columns string") == ["total_fare"]
 
 
+def test_reporting_on_a_text_zone_that_another_tool_wrote(tmp_path, run, stored):
+    (tmp_path / "zone.csv").write_text(
+        "id,legId,flightDate,startingAirport,destinationAirport,travelDuration,elapsedDays,isNonStop,totalFare,"
+        "baseFare,seatsRemaining,totalTravelDistance\n7,L1,2022-04-17,ATL,BOS,149,0,True,248.6,217.67,9,947.0\n"
+    )
+    run("report --clean {0}/zone.csv --zone-format csv --zone-by-header --results {0}/results")
+    assert stored("airport_monthly_cumulative_income", "total_income double") == [248.6]
+
+
 def test_the_batch_side_into_a_database_under_other_names(spark, tmp_path, run):
     database = in_process_database(spark)
     (tmp_path / "jdbc").write_text("# Passed on to Spark.\nbatchsize = 10\n")
@@ -80,6 +89,14 @@ def test_publishing_and_the_streams_on_the_topic(run, stored):
     assert stored("airplane_type_totals", "num_of_flights long") == stored("daily_flights", "flights_count long") == [2]
 
 
+def test_a_replay_publishes_each_file_once(tmp_path, run):
+    (tmp_path / "archive").mkdir()
+    for name in ("a", "b"):
+        (tmp_path / "archive" / name).write_text((tmp_path / "segments.csv").read_text())
+        run("replay --segments {0}/archive --segment-format csv --files-per-batch 1 --topic {0}/topic --progress {0}/p")
+    assert pq.read_table(tmp_path / "topic").num_rows == 4
+
+
 def test_the_streams_that_need_offers(run, stored):
     run(PUBLISH)
     run(f"all --source {{0}}/source {ZONES} --topic {{0}}/topic {RUNNER}")
@@ -99,4 +116,6 @@ def test_listing_and_running_a_named_query(run, stored, small_data, capsys):
     run("list")
     assert "income_rollup" in capsys.readouterr().out
     run(f"query --name income_rollup --data {small_data} --results {{0}}/results")
+    run(f"show --name route_avg_base_fare --data {small_data}")
+    assert "avg_base_fare: double" in capsys.readouterr().out
     assert set(stored("income_rollup", "report_level string")) == {"route", "airport", "network"}

@@ -1,6 +1,7 @@
 """Every named query, against its SQL statement where it has one."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,8 @@ def test_query_without_sql_survives_empty_tables(spark, empty_data, name):
 
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)` ", guide, re.MULTILINE)) == set(QUERIES)
 
 
 def test_every_statement_belongs_to_a_query_or_is_built_on():
