@@ -49,6 +49,8 @@ OPTIONS = {
     "--kafka-properties": dict(help="file of key=value lines for the Kafka connector"),
     "--progress": dict(required=True, help="folder in which streams save their progress"),
     "--every": dict(metavar="INTERVAL", help="keep running, with a batch every '30 seconds'; else stop when done"),
+    "--grace-days": dict(type=int, default=1, help="how long after its end a day closes"),
+    "--disorder": dict(default="0 seconds", metavar="INTERVAL", help="how far out of sending order messages may come"),
     "--since": dict(required=True, type=_instant, metavar="TIME", help="ISO time, in UTC unless it has an offset"),
     "--segments": dict(required=True, help="the segment file or folder"),
     "--segment-format": dict(choices=FORMATS, default="parquet"),

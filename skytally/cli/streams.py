@@ -7,7 +7,7 @@ from skytally.messages.audit import offsets_at
 from skytally.messages.publishing import stream_segment_files
 from skytally.plans.control_totals import control_totals
 from skytally.plans.runs import run_everything
-from skytally.streaming.departures import start_daily_flights_from
+from skytally.streaming.departures import close_days, start_daily_flights_from
 from skytally.streaming.intake import start_publishing
 from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.layovers import start_layovers, start_refreshed_layovers
@@ -29,6 +29,11 @@ def _stream(settings: Settings) -> None:
     run_together({name: partial(TOPIC_JOBS[name], topic.stream(), runner) for name in settings.args.jobs})
 
 
+def _close_days(settings: Settings) -> None:
+    """Emit each day's flight counts once, and set aside the messages sent too late for them."""
+    close_days(settings.topic().stream(), settings.runner(), settings.args.grace_days, settings.args.disorder)
+
+
 def _flights_since(settings: Settings) -> None:
     """Count daily flights as a consumer that joins the topic at a given time."""
     topic = settings.topic()
@@ -63,6 +68,7 @@ def _everything(settings: Settings) -> None:
 COMMANDS = {
     "replay": (_replay, ("--segments", "--segment-format", *TOPIC, "--progress", "--every")),
     "stream": (_stream, ("--jobs", *TOPIC, *RUNNER)),
+    "close-days": (_close_days, ("--grace-days", "--disorder", *TOPIC, *RUNNER)),
     "flights-since": (_flights_since, ("--since", *TOPIC, *RUNNER)),
     "layovers": (_layovers, (*CLEAN, *TOPIC, *RUNNER)),
     "route-layovers": (_route_layovers, (*CLEAN, "--deliveries", *TOPIC, *RUNNER)),

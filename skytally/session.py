@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,9 @@ _SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
+# Another thread would take a default that is in force for the user's choice, and then lose it.
+_changing_settings = RLock()
+
 
 def build_session(app_name: str = "skytally", web_ui: bool = False) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit``, whose SQL settings win.
@@ -48,12 +52,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user hasn't chosen."""
-    applied = _set_where_unset(spark, settings)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _changing_settings:
+        applied = _set_where_unset(spark, settings)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

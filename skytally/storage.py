@@ -42,6 +42,14 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def check_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that overlaps its source. Spark would delete the source, or read the old target as input."""
+    locations = [hadoop_path(spark, path) for path in (source, target)]
+    outer, inner = sorted(files.makeQualified(location).toString().rstrip("/") + "/" for files, location in locations)
+    if inner.startswith(outer):
+        raise ValueError(f"{target} can't be replaced from {source}, because one lies within the other.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

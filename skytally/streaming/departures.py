@@ -11,7 +11,7 @@ from skytally.messages.codec import decode
 from skytally.reports.estimates import LEG_SKETCH_BITS
 from skytally.schemas import MESSAGES, MISSING
 from skytally.sources.topic import Offsets, Topic
-from skytally.streaming.runner import StreamJob, StreamRunner
+from skytally.streaming.runner import StreamJob, StreamRunner, run_together
 
 AIRLINE = "first_segment_airline_name"
 AIRPORT = "first_segment_departure_airport_code"
@@ -58,6 +58,17 @@ def start_late_messages(messages: DataFrame, runner: StreamRunner, grace_days: i
     return runner.append("late_messages", late)
 
 
+def close_days(
+    messages: DataFrame, runner: StreamRunner, grace_days: int = 1, disorder: str = "0 seconds"
+) -> DataFrame:
+    """Run ``start_closed_days`` and ``start_late_messages`` with the same grace, and return the closed days."""
+    starters = {
+        "closed": lambda: start_closed_days(messages, runner, grace_days, disorder),
+        "late": lambda: start_late_messages(messages, runner, grace_days),
+    }
+    return run_together(starters)["closed"]
+
+
 def start_daily_flights_from(topic: Topic, offsets: Offsets, runner: StreamRunner) -> StreamJob:
     """Count flights per airline and day in ``daily_flights``, reading the topic from the given offsets on.
 

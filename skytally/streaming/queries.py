@@ -15,7 +15,7 @@ from skytally.sources import tables
 from skytally.sources.topic import FolderTopic
 from skytally.storage import scratch_folder
 from skytally.streaming import departures, intake, layovers, recent_quotes, schedules, totals, waves
-from skytally.streaming.runner import run_together, scratch_runner
+from skytally.streaming.runner import scratch_runner
 
 NEW_YEAR_2023 = datetime(2023, 1, 1, tzinfo=UTC)
 
@@ -55,12 +55,7 @@ def stream_daily_airline_flights(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_daily_flights_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per airline on the days that have closed. Late messages go to a table of their own."""
-    messages, runner = _messages(spark, data_dir), scratch_runner(spark)
-    starters = {
-        "closed": lambda: departures.start_closed_days(messages, runner),
-        "late": lambda: departures.start_late_messages(messages, runner),
-    }
-    return run_together(starters)["closed"]
+    return departures.close_days(_messages(spark, data_dir), scratch_runner(spark))
 
 
 def stream_daily_flights_from_offsets(spark: SparkSession, data_dir: str, since: datetime = NEW_YEAR_2023) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions import parsing
 from skytally.operators.projection import select_once
 from skytally.schemas import CLEAN_OFFERS
+from skytally.storage import check_apart
 from skytally.zones.formats import CleanZone, RawZone
 
 # How each raw column is read once its outer spaces are gone. Columns not listed stay verbatim.
@@ -66,4 +67,5 @@ def daily_lowest_fares(quoted: DataFrame) -> DataFrame:
 
 def cleanse_zone(raw_zone: RawZone, clean_zone: CleanZone, strict_durations: bool = False) -> None:
     """Replace the cleaned zone with the valid offers of the raw zone."""
+    check_apart(raw_zone.spark, raw_zone.path, clean_zone.path)
     clean_zone.replace(cleanse(raw_zone.read(), strict_durations))

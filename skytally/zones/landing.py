@@ -2,6 +2,7 @@
 
 from skytally.schemas import CLEAN_OFFERS, RAW_OFFERS
 from skytally.sources.files import read_by_header, read_offer_files
+from skytally.storage import check_apart
 from skytally.zones.formats import RawZone
 
 
@@ -11,6 +12,7 @@ def land(source: str, raw_zone: RawZone, by_header: bool = False) -> None:
     Nothing is checked or converted yet, so that cleansing can be run again under other rules. Fields are taken
     in the order of ``RAW_OFFERS``, or with ``by_header`` by the names in the files' header.
     """
+    check_apart(raw_zone.spark, source, raw_zone.path)
     if by_header:
         unused = [name for name in RAW_OFFERS.names if name not in CLEAN_OFFERS.names]
         raw_zone.replace(read_by_header(raw_zone.spark, source, RAW_OFFERS.names, optional=unused))

@@ -1,7 +1,8 @@
 """Compare Spark results with expected rows, and with SQL run in DuckDB."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same(result, run_sql(sql, data_dir))
 
 
+def assert_query_matches_sql(query: Callable[[str], DataFrame], sql: str, data_dirs: Iterable[str]) -> None:
+    """Check a query on several data folders, side by side because one small folder leaves most cores idle."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(data_dir), sql, data_dir)
+        except Exception as failure:
+            failure.add_note(f"on {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
 def _in_order(result: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that the last bits of a double can't reorder rows."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

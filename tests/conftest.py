@@ -12,19 +12,25 @@ from skytally.sinks.store import Store
 from skytally.streaming.runner import StreamRunner
 from tests import odd_tables
 
+QUICK_ON_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": False,
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session that retries failed tasks, as a cluster does, in a zone far from UTC, which must not matter."""
     session = (
         SparkSession.builder.master("local[*,2]")
-        .config(map=STARTUP_SETTINGS)
+        .config(map=STARTUP_SETTINGS | QUICK_ON_TINY_JOBS)
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.sql.artifact.isolation.enabled", False)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.default.parallelism", "8")
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,5 +1,6 @@
 """Each model is scored on held-out rows, must not see their answers, and must cope with odd rows."""
 
+import random
 from datetime import timedelta
 
 import numpy as np
@@ -32,8 +33,32 @@ def is_finite(values: pd.Series) -> bool:
     return np.isfinite(values).all()
 
 
-def test_expected_fares_beat_the_median_fare(spark, medium_data):
-    offers = with_search_dates(tables.raw_offers(spark, medium_data))
+def built_market() -> list[dict]:
+    """Fares follow the distance and tend to rise when few seats are left. A few made-up rows are absurd."""
+    dice, rows = random.Random(0), []
+    for leg in range(400):
+        miles, flown = 300 * dice.randint(1, 8), day("2023-01-01") + timedelta(dice.randrange(90))
+        fare = 40 + miles / 8
+        for days_ahead in (30, 20, 10, 5):
+            seats = dice.randint(1, 9)
+            values = {"leg_id": leg, "flight_date": flown, "search_date": flown - timedelta(days_ahead)}
+            values |= {"destination_airport": miles, "total_travel_distance": miles + dice.randint(0, 20)}
+            values |= {"seats_remaining": seats, "total_fare": round(fare, 2)}
+            rows.append(raw_offer(**{name: str(value) for name, value in values.items()}))
+            fare *= 1.1 if dice.random() > seats / 9 else 1
+    absurd = [{"total_fare": "9" * 12}, {"total_travel_distance": "9" * 9}, {"seats_remaining": "-99999"}]
+    return rows + [raw_offer(flight_date="2023-01-09", **values) for values in absurd]
+
+
+@pytest.fixture(params=["built", "sample"])
+def market(request, spark, medium_data) -> DataFrame:
+    if request.param == "built":
+        return frame(spark, RAW_OFFERS, built_market())
+    return tables.raw_offers(spark, medium_data)
+
+
+def test_expected_fares_beat_the_median_fare(market):
+    offers = with_search_dates(market)
     scored, priced = as_pandas(expected_fares(offers)), as_pandas(offers.where("total_fare > 0"))
     median = priced[priced.flight_date < scored.flight_date.min()].total_fare.median()
     assert mean_error(scored.total_fare, scored.predicted_fare) < 0.8 * mean_error(scored.total_fare, median)
@@ -57,8 +82,8 @@ def test_expected_fares_cover_the_latest_dates_without_seeing_their_fares(spark,
     assert_same(rescored.drop("total_fare"), scored.drop("total_fare"))
 
 
-def test_rising_fares_are_ranked_above_the_others(spark, medium_data):
-    scored = as_pandas(rise_probabilities(quotes(tables.raw_offers(spark, medium_data)))).dropna()
+def test_rising_fares_are_ranked_above_the_others(market):
+    scored = as_pandas(rise_probabilities(quotes(market))).dropna()
     rose = scored.fare_rose.astype(bool)
     area_under_curve = (scored.rise_probability.rank()[rose].mean() - (rose.sum() + 1) / 2) / (~rose).sum()
     assert area_under_curve > 0.66
@@ -90,8 +115,8 @@ def test_a_rise_is_predicted_for_every_search_day_without_seeing_later_ones(spar
     assert_same(foreseen.drop("fare_rose"), scored.where(is_known).drop("fare_rose"))
 
 
-def test_imputed_distances_beat_the_median_distance(spark, medium_data):
-    imputed = as_pandas(imputed_distances(tables.raw_offers(spark, medium_data))).dropna()
+def test_imputed_distances_beat_the_median_distance(market):
+    imputed = as_pandas(imputed_distances(market)).dropna()
     actual = imputed.total_travel_distance
     assert mean_error(actual, imputed.predicted_distance) < 0.5 * mean_error(actual, actual.median())
 

@@ -47,6 +47,19 @@ def test_a_missing_delivery_leaves_the_zones_alone(tmp_path, delivery, runner):
     assert (delivery.raw_zone.read().count(), delivery.clean_zone.read().count()) == (3, 2)
 
 
+def test_a_zone_that_overlaps_its_input_is_refused_before_anything_is_lost(spark, tmp_path, delivery, runner):
+    mistyped = [
+        replace(delivery, raw_zone=RawZone(spark, f"file:{tmp_path}/")),
+        replace(delivery, clean_zone=CleanZone(spark, delivery.source)),
+        replace(delivery, clean_zone=CleanZone(spark, f"{tmp_path}/raw/clean")),
+    ]
+    for overlapping in mistyped:
+        with pytest.raises(ValueError, match="within the other"):
+            run_batch(overlapping, runner.store)
+    stored = run_batch(replace(delivery, clean_zone=CleanZone(spark, f"{tmp_path}/raw_cleaned")), runner.store)
+    assert stored["cleanse_offers"].count() == 2
+
+
 def test_running_one_report_leaves_the_others_alone(spark, delivery, store):
     zone = delivery.clean_zone
     zone.replace(frame(spark, CLEAN_OFFERS, [offer()]))

@@ -85,6 +85,8 @@ def test_publishing_and_the_streams_on_the_topic(run, stored):
     run(PUBLISH)
     run(f"stream --jobs decoded_messages airplane_type_totals --topic {{0}}/topic {RUNNER}")
     run(f"flights-since --since 2020-01-01 --topic {{0}}/topic {RUNNER}")
+    run(f"close-days --grace-days 2 --disorder '1 hour' --topic {{0}}/topic {RUNNER}")
+    assert stored("late_messages", "first_segment_airline_name string") == ["Delta", "Delta"]
     assert stored("decoded_messages", "leg_id string") == ["L1", "L2"]
     assert stored("airplane_type_totals", "num_of_flights long") == stored("daily_flights", "flights_count long") == [2]
 

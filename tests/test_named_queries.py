@@ -1,24 +1,23 @@
 """Every named query, against its SQL statement where it has one."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from skytally.catalog import named_queries
 from skytally.statements import statement, statement_files
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_query_matches_sql
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if name in statement_files()]
 WITHOUT_SQL = [name for name in QUERIES if name not in statement_files()]
 
 
-@pytest.mark.parametrize("data", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_sql_states(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_query_returns_what_its_sql_states(spark, small_data, odd_data, empty_data, name):
+    assert_query_matches_sql(partial(QUERIES[name], spark), statement(name), [small_data, odd_data, empty_data])
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
