@@ -6,14 +6,6 @@ from threading import RLock
 
 from pyspark.sql import SparkSession
 
-# Keeps streaming state on disk instead of on the executors' heaps.
-DISK_BACKED_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # These take effect only if they are given before the session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": True,
@@ -30,7 +22,7 @@ _SQL_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
 }
 
-# Another thread would take a default that is in force for the user's choice, and then lose it.
+# Keeps other threads from taking a temporary value for the user's choice.
 _changing_settings = RLock()
 
 
@@ -41,7 +33,8 @@ def build_session(app_name: str = "skytally", web_ui: bool = False) -> SparkSess
     """
     settings = STARTUP_SETTINGS | {"spark.ui.enabled": web_ui}
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
-    _set_where_unset(spark, _SQL_DEFAULTS)
+    for key, value in unchosen(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
@@ -49,20 +42,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the user has chosen no value."""
+    with _changing_settings:
+        return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the user hasn't chosen."""
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
     with _changing_settings:
-        applied = _set_where_unset(spark, settings)
+        before = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in applied:
-                spark.conf.unset(key)
-
-
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -11,7 +11,7 @@ from skytally.messages.codec import decode
 from skytally.reports.estimates import LEG_SKETCH_BITS
 from skytally.schemas import MESSAGES, MISSING
 from skytally.sources.topic import Offsets, Topic
-from skytally.streaming.runner import StreamJob, StreamRunner, run_together
+from skytally.streaming.runner import State, StreamJob, StreamRunner, run_together
 
 AIRLINE = "first_segment_airline_name"
 AIRPORT = "first_segment_departure_airport_code"
@@ -49,7 +49,7 @@ def start_closed_days(
     closes_at = F.greatest("closes_at", F.timestamp_millis(F.lit(1)))
     closes_at = closes_at.alias("closes_at", metadata=clocked.schema["sent_at"].metadata)
     days = on_time.select(*_AIRLINE_DAY, closes_at).groupBy(*_AIRLINE_DAY, "closes_at")
-    return runner.append("closed_days", days.agg(F.count("*").alias("flights_count")).drop("closes_at"))
+    return runner.append("closed_days", days.agg(F.count("*").alias("flights_count")).drop("closes_at"), State.SMALL)
 
 
 def start_late_messages(messages: DataFrame, runner: StreamRunner, grace_days: int = 1) -> StreamJob:
@@ -104,7 +104,7 @@ def start_airport_load(
         .select("airport", "window.*", "departures", "connecting_departures")
         .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
-    return runner.upsert("airport_load", load, ["airport", "window_start"], large_state=True)
+    return runner.upsert("airport_load", load, ["airport", "window_start"], State.LARGE)
 
 
 def _by_departure_day(messages: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:

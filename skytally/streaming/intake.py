@@ -10,7 +10,7 @@ from skytally.messages.codec import decode, encode
 from skytally.messages.screening import FAULT, screen
 from skytally.schemas import MESSAGE_KEY, SEGMENTS
 from skytally.sources.topic import Topic
-from skytally.streaming.runner import StreamJob, StreamRunner, reusing_batch, start_stream
+from skytally.streaming.runner import State, StreamJob, StreamRunner, reusing_batch, start_stream
 
 _RECORD = ("id", "leg_id", "first_segment_airline_name", "first_segment_departure_time_raw")
 
@@ -63,6 +63,4 @@ def start_deduplication(messages: DataFrame, runner: StreamRunner, columns: Sequ
         .where("is_new")
         .select(*columns)
     )
-    log = runner.store.log("distinct_messages")
-    query = runner.start("distinct_messages", new_records, "update", log.append, large_state=True)
-    return StreamJob(query, log, new_records.schema)
+    return runner.append_changes("distinct_messages", new_records, State.LARGE)

@@ -5,21 +5,40 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skytally.session import DISK_BACKED_STATE, default_settings
+from skytally.session import shuffle_partitions, temporary_settings, unchosen
 from skytally.sinks.folder import scratch_store
 from skytally.sinks.store import Readable, Store
 from skytally.storage import scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_MOST_SMALL_STATE_PARTITIONS = 32
+
+# Keeps streaming state on disk instead of on the executors' heaps.
+_DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _log = logging.getLogger(__name__)
 
 
+class State(Enum):
+    """What Spark keeps for a stream between batches: nothing, a row per airline, route or day, or one per leg."""
+
+    NONE = auto()
+    SMALL = auto()
+    LARGE = auto()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A started stream and its result table."""
@@ -55,28 +74,33 @@ class StreamRunner:
     progress_folder: str
     interval: str | None = None
 
-    def append(self, name: str, rows: DataFrame) -> StreamJob:
+    def append(self, name: str, rows: DataFrame, state: State = State.NONE) -> StreamJob:
         """Append the rows that each batch completes."""
         log = self.store.log(name)
-        return StreamJob(self.start(name, rows, "append", log.append), log, rows.schema)
+        return StreamJob(self.start(name, rows, "append", log.append, state), log, rows.schema)
 
-    def upsert(self, name: str, groups: DataFrame, keys: Sequence[str], large_state: bool = False) -> StreamJob:
+    def append_changes(self, name: str, groups: DataFrame, state: State = State.SMALL) -> StreamJob:
+        """Append the groups that each batch changes."""
+        log = self.store.log(name)
+        return StreamJob(self.start(name, groups, "update", log.append, state), log, groups.schema)
+
+    def upsert(self, name: str, groups: DataFrame, keys: Sequence[str], state: State = State.SMALL) -> StreamJob:
         """Merge the groups that each batch changes into the table, by key."""
         table = self.store.keyed(name, keys)
-        query = self.start(name, groups, "update", lambda changed, _: table.upsert(changed), large_state)
+        query = self.start(name, groups, "update", lambda changed, _: table.upsert(changed), state)
         return StreamJob(query, table, groups.schema)
 
     def replace(self, name: str, groups: DataFrame) -> StreamJob:
         """Replace the table with all groups after each batch."""
         table = self.store.table(name)
-        query = self.start(name, groups, "complete", lambda everything, _: table.replace(everything))
+        query = self.start(name, groups, "complete", lambda everything, _: table.replace(everything), State.SMALL)
         return StreamJob(query, table, groups.schema)
 
     def start(
-        self, name: str, rows: DataFrame, output_mode: str, write: BatchWriter, large_state: bool = False
+        self, name: str, rows: DataFrame, output_mode: str, write: BatchWriter, state: State = State.NONE
     ) -> StreamingQuery:
         """Hand each batch to ``write``; see ``start_stream``."""
-        return start_stream(rows, output_mode, write, self.progress_of(name), self.interval, large_state)
+        return start_stream(rows, output_mode, write, self.progress_of(name), self.interval, state)
 
     def progress_of(self, name: str) -> str:
         return f"{self.progress_folder}/{name}"
@@ -88,12 +112,9 @@ def start_stream(
     write: BatchWriter,
     progress: str,
     interval: str | None = None,
-    large_state: bool = False,
+    state: State = State.NONE,
 ) -> StreamingQuery:
-    """Hand each batch to ``write``, resuming from the folder ``progress``.
-
-    State that grows with the input is ``large_state``, and is kept on disk.
-    """
+    """Hand each batch to ``write``, resuming from the folder ``progress``."""
 
     def write_and_log(batch: DataFrame, batch_id: int) -> None:
         began = time.monotonic()
@@ -103,12 +124,20 @@ def start_stream(
     spark = rows.sparkSession
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress).trigger(**trigger)
-    # State partitions aren't coalesced at run time, so unless told otherwise there is one per core.
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, settings | DISK_BACKED_STATE if large_state else settings):
+    with temporary_settings(spark, _settings_for(state, spark)):
         return writer.foreachBatch(write_and_log).start()
 
 
+def _settings_for(state: State, spark: SparkSession) -> dict[str, str]:
+    """Every state partition writes files in every batch, and none is ever merged, so small state gets few."""
+    partitions, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if state is State.SMALL:
+        return {partitions: str(min(shuffle_partitions(spark), cores, _MOST_SMALL_STATE_PARTITIONS))}
+    if state is State.LARGE:
+        return unchosen(spark, {partitions: str(cores)} | _DISK_BACKED_STATE)
+    return {}
+
+
 def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, DataFrame]:
     """Start the jobs in order, wait until all have ended, and return their result tables.
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skytally.session import STARTUP_SETTINGS
+from skytally.session import STARTUP_SETTINGS, temporary_settings
 from skytally.sinks.database import in_process_database
 from skytally.sinks.folder import FolderStore
 from skytally.sinks.store import Store
@@ -75,6 +75,5 @@ def runner(spark, tmp_path) -> StreamRunner:
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
     """Make every table count as too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.session import default_settings
+from skytally.session import temporary_settings
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -17,6 +17,6 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage puts out, without merging small tasks."""
-    with default_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)

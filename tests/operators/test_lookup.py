@@ -7,7 +7,7 @@ from skytally.operators.as_of import join_as_of
 from skytally.operators.copies import RepeatingLookup, count_copies
 from skytally.operators.lookup import Lookup, look_up
 from skytally.operators.salting import salted_join
-from skytally.session import default_settings
+from skytally.session import temporary_settings
 from tests.building import day, frame
 from tests.comparing import assert_rows, assert_same
 from tests.inspecting import largest_task_share, plan_of
@@ -34,7 +34,7 @@ def test_a_small_table_is_broadcast_and_the_rows_stay_in_place(rows, table):
 
 def test_size_is_measured_in_bytes_and_not_in_rows(spark, table):
     one_long_row = spark.range(1).select(F.col("id").alias("key"), F.struct(F.repeat(F.lit("x"), 70_000)).alias("text"))
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert Lookup(table, ["key"]).is_small
         assert not Lookup(one_long_row, ["key"]).is_small
 
@@ -70,7 +70,7 @@ def test_joins_that_salt_would_falsify_are_refused(rows, table):
 
 def test_a_small_batch_visits_a_large_table_without_shuffling_it(spark, table):
     batch = frame(spark, "key long", [(3,), (3,), (999,)])
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         joined = Lookup(table, ["key"]).join_batch(batch)
         assert "hashpartitioning" not in plan_of(joined)
         assert "PushedFilters: [In(key, [3,999])" in plan_of(joined)
@@ -79,7 +79,7 @@ def test_a_small_batch_visits_a_large_table_without_shuffling_it(spark, table):
 
 def test_a_batch_with_too_many_keys_to_seek_meets_the_whole_table(spark):
     batch, table = spark.range(0, 18_000, 3), spark.range(15_000)
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert_same(Lookup(table, ["id"]).join_batch(batch), spark.range(0, 15_000, 3))
 
 

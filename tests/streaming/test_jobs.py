@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.messages.audit import offsets_at
 from skytally.schemas import CLEAN_OFFERS
+from skytally.session import temporary_settings
 from skytally.sources.files import stream_offer_files
 from skytally.streaming import departures, intake, layovers, totals, waves
 from skytally.streaming.runner import run_together
@@ -108,6 +109,18 @@ def test_each_offer_file_counts_once_across_restarts(spark, tmp_path, runner):
     assert_rows(stats, [("ATL", "LAX", 3, 30.0, 300, 300, 300.0)])
 
 
+def test_only_large_state_is_partitioned_like_the_batch_side_and_kept_on_disk(spark, feed, runner):
+    feed.send(message(payload()))
+    kept = []
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        for start in (totals.start_airplane_type_totals, totals.start_totals_history, intake.start_deduplication):
+            job = start(feed.topic.stream(), runner)
+            job.finish()
+            (state,) = job.query.lastProgress.stateOperators
+            kept.append((state.numShufflePartitions, any("rocksdb" in metric for metric in state.customMetrics)))
+    assert kept == [(8, False), (8, False), (11, True)]
+
+
 def test_a_failing_job_stops_those_beside_it(spark, feed, runner):
     feed.send(message(payload()))
     endless = replace(runner, interval="1 second")

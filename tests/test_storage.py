@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from skytally import storage
-from skytally.session import default_settings
+from skytally.session import temporary_settings, unchosen
 
 
 def test_working_files_go_to_the_shared_folder(spark):
@@ -22,8 +22,9 @@ def test_a_cluster_gets_no_machine_local_folder():
         storage.scratch_folder(cluster)
 
 
-def test_default_settings_yield_to_the_users_and_are_undone(spark):
+def test_temporary_settings_are_undone_and_defaults_yield_to_the_users(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {chosen: "3", unset: "5"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+    with temporary_settings(spark, {chosen: "3", unset: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
+    assert spark.conf.get(chosen) == "8"
+    assert unchosen(spark, {chosen: "3", unset: "5"}) == {unset: "5"}
