@@ -66,5 +66,7 @@ def _in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         return pd.DataFrame(dict(zip(group, key)) | paths)
 
     schema = edges.select(*group, "src", "dst").schema.add("cost", "long").add("hops", "integer")
-    graphs = edges.withColumn("weight", F.col("weight").cast("long")).groupBy(*group)
+    # The work grows much faster than the edges, whose size would make adaptive execution merge all the tasks.
+    spread = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, *group)
+    graphs = spread.withColumn("weight", F.col("weight").cast("long")).groupBy(*group)
     return graphs.applyInPandas(solve, schema).withColumn("cost", F.col("cost").cast(_COST))

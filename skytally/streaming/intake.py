@@ -42,7 +42,7 @@ def start_quarantine(messages: DataFrame, runner: StreamRunner) -> StreamJob:
         accepted.append(batch.where(is_sound).select(*MESSAGE_KEY, *SEGMENTS.names), batch_id)
         quarantined.append(batch.where(~is_sound).select(*evidence), batch_id)
 
-    screened = screen(messages)
+    screened = screen(messages).withColumn("payload", F.when(~is_sound, F.col("payload")))
     query = runner.start("quarantined_messages", screened, "append", route)
     return StreamJob(query, quarantined, screened.select(*evidence).schema)
 

@@ -135,7 +135,8 @@ def _settings_for(state: State, spark: SparkSession) -> dict[str, str]:
         return {partitions: str(min(shuffle_partitions(spark), cores, _MOST_SMALL_STATE_PARTITIONS))}
     if state is State.LARGE:
         return unchosen(spark, {partitions: str(cores)} | _DISK_BACKED_STATE)
-    return {}
+    # A batch is cached too briefly to repay compressing it.
+    return unchosen(spark, {"spark.sql.inMemoryColumnarStorage.compressed": "false"})
 
 
 def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, DataFrame]:
