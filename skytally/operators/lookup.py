@@ -13,6 +13,7 @@ from skytally.storage import checkpointed, written
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _BYTES_PER_FIELD = 8
+_BATCH_BYTES_PER_TASK = 2**14
 
 # The most keys that are handed to the Parquet reader as a filter.
 _MOST_SOUGHT_KEYS = 5_000
@@ -49,9 +50,12 @@ class Lookup:
         A small batch visits a large table without shuffling it. If it has only a few thousand keys, it reads just
         the pages that hold them, from a copy of the table that is sorted once for all batches.
         """
-        if self.is_small or _measured_bytes(batch) > self._limit:
+        if self.is_small or (batch_bytes := _measured_bytes(batch)) > self._limit:
             return self.join(batch)
-        return F.broadcast(batch).join(self.table if self._is_stored else self._narrowed_to(batch), self.keys)
+        matches = F.broadcast(batch).join(self.table if self._is_stored else self._narrowed_to(batch), self.keys)
+        # Left where they are found, a hot key's matches would fill one task, and the others make tiny files.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        return matches.repartition(min(cores, 1 + batch_bytes // _BATCH_BYTES_PER_TASK))
 
     def _narrowed_to(self, batch: DataFrame) -> DataFrame:
         sought = batch.select(self.keys[0]).dropna().distinct().take(_MOST_SOUGHT_KEYS + 1)

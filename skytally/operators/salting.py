@@ -38,7 +38,7 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
     sampled = rows.sample(_SAMPLE_SHARE, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
     frequent = sampled.where(F.col("count") >= _FEWEST_HOT_IN_SAMPLE).orderBy(F.desc("count"))
     counts = dict(frequent.take(_MOST_HOT_KEYS + 1))
-    sample_size = counts.pop(None, 0)
+    sample_size = counts.pop(None, 0)  # The rollup's grand total.
     rows_per_salt = sample_size / shuffle_partitions(rows.sparkSession) / _SALTS_PER_TASK
     hot = {key: math.ceil(count / rows_per_salt) for key, count in counts.items() if count > rows_per_salt}
     if not hot:

@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +39,14 @@ class State(Enum):
     LARGE = auto()
 
 
-@dataclass(frozen=True)
+@dataclass
 class StreamJob:
     """A started stream and its result table."""
 
     query: StreamingQuery
     table: Readable
     schema: StructType
+    _checked_batch_id: int = field(default=-1, init=False)
 
     def result(self) -> DataFrame:
         """The result table as it stands."""
@@ -53,12 +54,25 @@ class StreamJob:
 
     def finish(self) -> DataFrame:
         """Wait until the stream ends, raise its error if it failed, and return its result table."""
-        self.query.awaitTermination()
-        progress = self.query.recentProgress
-        if dropped := sum(state.numRowsDroppedByWatermark for batch in progress for state in batch.stateOperators):
-            _log.warning("%d groups arrived behind the watermark and were not counted.", dropped)
+        while not self.wait(seconds=60):
+            pass
         return self.result()
 
+    def wait(self, seconds: int) -> bool:
+        """Wait that long at most and tell whether the stream has ended. Warn of what a watermark has dropped."""
+        has_ended = self.query.awaitTermination(seconds)
+        latest = self.query.lastProgress
+        if latest and latest.batchId > self._checked_batch_id and "watermark" in latest.eventTime:
+            self._warn_of_dropped_groups()
+        return has_ended
+
+    def _warn_of_dropped_groups(self) -> None:
+        for batch in self.query.recentProgress:
+            if batch.batchId > self._checked_batch_id and "addBatch" in batch.durationMs:
+                self._checked_batch_id = batch.batchId
+                if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    _log.warning("Batch %d dropped %d groups from behind the watermark.", batch.batchId, dropped)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -149,10 +163,10 @@ def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, D
         for name, start in starters.items():
             jobs[name] = start()
             started.callback(jobs[name].query.stop)
-        running = [job.query for job in jobs.values()]
+        running = list(jobs.values())
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
-    return {name: job.finish() for name, job in jobs.items()}
+            running = [job for job in running if not job.wait(seconds=2)]
+    return {name: job.result() for name, job in jobs.items()}
 
 
 def reusing_batch(write: BatchWriter) -> BatchWriter:

@@ -77,6 +77,12 @@ def test_a_small_batch_visits_a_large_table_without_shuffling_it(spark, table):
         assert_same(joined, batch.join(table, "key"))
 
 
+def test_the_hot_key_of_a_small_batch_does_not_stay_in_the_task_that_finds_it(spark):
+    batch, table = spark.range(16_000).select(F.lit(7).cast("long").alias("id")), spark.range(50_000)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        assert largest_task_share(Lookup(table, ["id"]).join_batch(batch)) < 0.2
+
+
 def test_a_batch_with_too_many_keys_to_seek_meets_the_whole_table(spark):
     batch, table = spark.range(0, 18_000, 3), spark.range(15_000)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
