@@ -1,9 +1,6 @@
 """Graph algorithms over many graphs at once, such as one route network per month.
 
 Edges are the rows of a DataFrame: the ``group`` columns, which name the graph, ``src``, ``dst`` and, where it
-matters, ``weight``. None of them may be null.
-
-The heavy work is reducing offers or flights to edges. What remains is usually small, as there are only so many
-airports, and dozens of cluster-wide joins on it would be all overhead. So the graphs are measured: if each is
-small, each is solved in a task of its own; otherwise all are solved by repeated joins.
+matters, ``weight``. None of them may be null. Each algorithm repeats joins and aggregations until it has converged,
+and keeps the state between passes in the shared folder. No task ever holds a whole graph.
 """

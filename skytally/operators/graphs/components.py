@@ -1,52 +1,45 @@
 """Connected components. The direction of an edge doesn't matter."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.sizing import every_graph, nodes_of
-from skytally.operators.lookup import look_up
-from skytally.storage import written
+from skytally.operators.graphs.nodes import nodes_of
+from skytally.operators.lookup import Lookup, look_up
+from skytally.storage import checkpointed, written
 
 
-def connected_components(edges: DataFrame, group: Sequence[str], edges_per_task: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each ``node`` of each graph with its ``component``, named by its smallest node, and the ``component_size``."""
-    if every_graph(edges, group, F.count("*") <= edges_per_task):
-        return _in_tasks(edges, group)
-    return _by_joins(edges, group)
+    placed = nodes_of(edges, group).join(smallest_reachable(edges, group), [*group, "node"], "left")
+    members = checkpointed(placed.withColumn("component", F.coalesce("component", "node")))
+    sizes = members.groupBy(*group, "component").agg(F.count("*").cast("int").alias("component_size"))
+    return look_up(members, sizes, [*group, "component"]).select(*members.columns, "component_size")
 
 
-def _by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Rewire each component into a star around its smallest node, in a logarithmic number of passes.
+def smallest_reachable(edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Each ``node`` from which a smaller one can be reached, with the smallest of those as its ``component``.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
+    In each pass, every node takes its smallest lower neighbour as its parent, and every link moves from its ends to
+    their parents. Paths shrink by a constant factor, until each component is a star around its smallest node. See
+    Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components" (2019).
     """
-    links = _distinct_links(edges.select(*group, F.greatest("src", "dst"), F.least("src", "dst")), group)
+    links = _distinct_links(edges, group)
     while not _are_stars(links, group):
-        beyond = _lowest_neighbours(links, group).withColumnRenamed("high", "low")
-        skipping = look_up(links, beyond, [*group, "low"], "left")
-        links = _distinct_links(skipping.select(*group, "high", F.coalesce("lowest", "low")), group)
-        gathering = look_up(links, _lowest_neighbours(links, group), [*group, "high"])
-        links = _distinct_links(gathering.select(*group, F.explode(F.array("high", "low")), "lowest"), group)
-
-    members = (
-        nodes_of(edges, group)
-        .join(links.withColumnRenamed("high", "node"), [*group, "node"], "left")
-        .select(*group, "node", F.coalesce("low", "node").alias("component"))
-    )
-    sizes = members.groupBy(*group, "component").agg(F.count("*").cast("int").alias("component_size"))
-    return look_up(members, sizes, [*group, "component"]).select(*members.columns, "component_size")
-
-
-def _distinct_links(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
-    return written(pairs.toDF(*group, "high", "low").where(F.col("high") != F.col("low")).distinct())
+        lowest = links.groupBy(*group, F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+        parents = Lookup(written(lowest), [*group, "node"], is_stored=True)
+        above = parents.join(links.withColumnRenamed("high", "node"))
+        # The link to a node's own parent would vanish, so it moves at its lower end only.
+        src = F.when(F.col("parent") == F.col("low"), F.col("node")).otherwise(F.col("parent"))
+        below = parents.join(above.select(*group, src.alias("src"), F.col("low").alias("node")), "left")
+        links = _distinct_links(below.withColumn("dst", F.coalesce("parent", "node")), group)
+    return links.toDF(*group, "node", "component")
 
 
-def _lowest_neighbours(links: DataFrame, group: Sequence[str]) -> DataFrame:
-    return links.groupBy(*group, "high").agg(F.min("low").alias("lowest"))
+def _distinct_links(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    ends = [F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")]
+    return written(edges.where(F.col("src") != F.col("dst")).select(*group, *ends).distinct())
 
 
 def _are_stars(links: DataFrame, group: Sequence[str]) -> bool:
@@ -54,28 +47,3 @@ def _are_stars(links: DataFrame, group: Sequence[str]) -> bool:
     ends = links.select(*group, F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy(*group, "node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("is_inner"))
     return nodes.where("is_inner").isEmpty()
-
-
-def _in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Union-find on each graph."""
-
-    def solve(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        parent = {node: node for node in (*graph["src"], *graph["dst"])}
-
-        def root(node):
-            while parent[node] != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for ends in zip(graph["src"], graph["dst"]):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-        components = [root(node) for node in parent]
-        sizes = list(map(Counter(components).get, components))
-        members = {"node": list(parent), "component": components, "component_size": sizes}
-        return pd.DataFrame(dict(zip(group, key)) | members)
-
-    nodes = nodes_of(edges, group)
-    schema = nodes.withColumn("component", F.col("node")).schema.add("component_size", "integer")
-    return edges.groupBy(*group).applyInPandas(solve, schema)

@@ -1,65 +1,82 @@
 """Weighted PageRank.
 
 Random jumps and the score of dead ends are both spread evenly, so together they only scale the result. Hence
-every node starts with 1, passes on a damped share of what it last received until nothing is left to pass, and
-the totals are scaled to add up to 1.
+every node starts with 1 and keeps passing on a damped share of what it last received, and the totals are scaled to
+add up to 1. What a node receives soon falls off geometrically, so the rest of its series is summed in closed form.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.sizing import every_graph, nodes_of
-from skytally.operators.lookup import Lookup, look_up
-from skytally.storage import checkpointed
+from skytally.operators.graphs.nodes import nodes_of
+from skytally.operators.lookup import look_up
+from skytally.storage import checkpointed, written
 
+_PASSES_PER_CHECKPOINT = 6
+
+# The links that leave a hub are joined in parts of about this many, each of which may go to another task.
+_LINKS_PER_PART = 100_000
 
-def pagerank(
-    edges: DataFrame,
-    group: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    edges_per_task: int = 2_000_000,
-) -> DataFrame:
-    """The ``score`` of each ``node`` of each graph. Weights are positive."""
-    if not 0 <= damping < 1:
-        raise ValueError("The damping factor must be at least 0 and below 1.")
-    if every_graph(edges, group, F.count("*") <= edges_per_task):
-        return _in_tasks(edges, group, damping, tolerance)
-    return _by_joins(edges, group, damping, tolerance)
 
+def pagerank(edges: DataFrame, group: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The ``score`` of each ``node`` of each graph. Weights are positive.
 
-def _by_joins(edges: DataFrame, group: Sequence[str], damping: float, tolerance: float) -> DataFrame:
-    outgoing = edges.groupBy(*group, "src").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
-    links = look_up(edges, outgoing, [*group, "src"]).select(*group, F.col("src").alias("node"), "dst", share)
-    links = checkpointed(links)
+    Passes go on until several in a row have changed no score by more than the relative ``tolerance``.
+    """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping factor must be at least 0 and below 1.")
+    links = _links(edges, group, damping)
+    start = dict.fromkeys(["received", "total", "gained", "estimate", "change"], F.lit(1.0))
+    state = links.where(F.col("own_parts").isNotNull()).select(*group, "node", F.col("own_parts").alias("parts"))
+    state = state.withColumns(start)
+    while not state.where(F.col("change") > tolerance).isEmpty():
+        state = checkpointed(_advanced(state, links, group, damping))
 
-    state = checkpointed(nodes_of(edges, group).withColumns({"total": F.lit(1.0), "received": F.lit(1.0)}))
-    while not state.where(F.col("received") > tolerance).isEmpty():
-        amount = F.col("received") * F.col("share")
-        senders = Lookup(state, [*group, "node"], is_stored=True)
-        passed = senders.join(links).select(*group, "dst", amount, amount).toDF(*state.columns)
-        nodes = state.withColumn("received", F.lit(0.0)).unionByName(passed).groupBy(*group, "node")
-        state = checkpointed(nodes.agg(F.sum("total").alias("total"), F.sum("received").alias("received")))
+    whole = state.groupBy(*group).agg(F.sum("estimate").alias("whole"))
+    return look_up(state, whole, group).select(*group, "node", (F.col("estimate") / F.col("whole")).alias("score"))
 
-    whole = state.groupBy(*group).agg(F.sum("total").alias("whole"))
-    return look_up(state, whole, group).select(*group, "node", (F.col("total") / F.col("whole")).alias("score"))
 
+def _links(edges: DataFrame, group: Sequence[str], damping: float) -> DataFrame:
+    """The edges with their ``share`` of what their source passes on, and a loop per node that carries its state."""
+    parts = F.ceil(F.count("*") / _LINKS_PER_PART).cast("int")
+    sources = edges.groupBy(*group, "src").agg(F.sum("weight").alias("outgoing"), parts.alias("parts"))
+    onward = look_up(edges, sources, [*group, "src"]).select(
+        *group,
+        F.col("src").alias("node"),
+        F.pmod(F.hash("dst"), F.col("parts")).alias("part"),
+        "dst",
+        (F.col("weight") / F.col("outgoing") * damping).cast("double").alias("share"),
+    )
+    nodes = nodes_of(edges, group).join(sources.withColumnRenamed("src", "node"), [*group, "node"], "left")
+    own_parts = F.coalesce("parts", F.lit(1)).alias("own_parts")
+    loops = nodes.select(*group, "node", F.lit(0).alias("part"), F.col("node").alias("dst"), own_parts)
+    return written(onward.unionByName(loops.withColumn("share", F.lit(0.0)), allowMissingColumns=True))
 
-def _in_tasks(edges: DataFrame, group: Sequence[str], damping: float, tolerance: float) -> DataFrame:
-    def solve(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        graph = graph.sort_values(["src", "dst"])
-        nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().ravel(), return_inverse=True)
-        src, dst, weight = ends[0::2], ends[1::2], graph["weight"].to_numpy(float)
-        share = damping * weight / np.bincount(src, weight)[src]
-        total = received = np.ones(len(nodes))
-        while received.max() > tolerance:
-            received = np.bincount(dst, received[src] * share, len(nodes))
-            total = total + received
-        return pd.DataFrame(dict(zip(group, key)) | {"node": nodes, "score": total / total.sum()})
 
-    return edges.groupBy(*group).applyInPandas(solve, nodes_of(edges, group).schema.add("score", "double"))
+def _advanced(state: DataFrame, links: DataFrame, group: Sequence[str], damping: float) -> DataFrame:
+    """The state after a few more passes, each of which is one join and one aggregation."""
+    passed = F.sum(F.col("received") * F.col("share"))
+    kept = F.sum(F.when(F.col("own_parts").isNotNull(), F.col("gain")))
+    flow = state.select(*group, "node", "parts", "received", F.lit(0.0).alias("gain"))
+    for _ in range(_PASSES_PER_CHECKPOINT):
+        flow = (
+            flow.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .join(links, [*group, "node", "part"])
+            .groupBy(*group, F.col("dst").alias("node"))
+            .agg(F.max("own_parts").alias("parts"), passed.alias("received"), (kept + passed).alias("gain"))
+        )
+    gain = F.col("gain")
+    decay = F.least(F.try_divide(gain, "gained"), F.lit(damping**_PASSES_PER_CHECKPOINT))
+    estimate = F.col("total") + gain / (1 - decay)
+    return flow.join(state.drop("parts", "received"), [*group, "node"]).select(
+        *group,
+        "node",
+        "parts",
+        "received",
+        (F.col("total") + gain).alias("total"),
+        gain.alias("gained"),
+        estimate.alias("estimate"),
+        F.abs(estimate / F.col("estimate") - 1).alias("change"),
+    )

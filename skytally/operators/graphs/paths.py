@@ -3,36 +3,21 @@
 from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.graphs.sizing import every_graph
 from skytally.operators.lookup import Lookup
 from skytally.storage import checkpointed
 
 _COST = "decimal(38,0)"
 
-# Dearer than any path that a task handles, and still within 64 bits when added to itself.
-_UNREACHABLE = 2**61
 
-
-def cheapest_paths(edges: DataFrame, group: Sequence[str], nodes_per_task: int = 1_000) -> DataFrame:
+def cheapest_paths(edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per graph and pair of different, connected nodes: the lowest ``cost``, and the fewest ``hops`` at that cost.
 
-    Weights are positive integers, and there is at most one edge from one node to another.
+    Weights are positive integers, and there is at most one edge from one node to another. This is Bellman-Ford:
+    each pass extends by one edge only the paths that the pass before has found or improved.
     """
-    node_bound = F.count_distinct("src") + F.count_distinct("dst")
-    if every_graph(edges, group, (node_bound <= nodes_per_task) & (F.sum("weight") < _UNREACHABLE)):
-        paths = _in_tasks(edges, group)
-    else:
-        paths = _by_joins(edges, group)
-    return paths.where(F.col("src") != F.col("dst"))
-
-
-def _by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Bellman-Ford: each pass extends by one edge the paths that the pass before has found."""
     steps = edges.select(*group, F.col("src").alias("via"), "dst", "weight")
     onward = Lookup(steps, [*group, "via"])
     paths = edges.select(*group, "src", "dst", F.col("weight").cast(_COST).alias("cost"), F.lit(1).alias("hops"))
@@ -46,27 +31,4 @@ def _by_joins(edges: DataFrame, group: Sequence[str]) -> DataFrame:
         pairs = paths.unionByName(longer).groupBy(*group, "src", "dst")
         best = pairs.agg(F.min(F.struct("cost", "hops")).alias("best"))
         paths = checkpointed(best.select(*group, "src", "dst", "best.*"))
-    return paths
-
-
-def _in_tasks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Floyd-Warshall on one matrix per graph."""
-
-    def solve(key: tuple, graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["src", "dst"]].to_numpy().ravel(), return_inverse=True)
-        cost = np.full((len(nodes), len(nodes)), _UNREACHABLE)
-        cost[ends[0::2], ends[1::2]] = graph["weight"]
-        hops = np.ones(cost.shape, np.int32)
-        for via in range(len(nodes)):
-            via_cost, via_hops = cost[:, [via]] + cost[via], hops[:, [via]] + hops[via]
-            better = (via_cost < cost) | ((via_cost == cost) & (via_hops < hops))
-            cost, hops = np.where(better, via_cost, cost), np.where(better, via_hops, hops)
-        src, dst = np.nonzero(cost < _UNREACHABLE)
-        paths = {"src": nodes[src], "dst": nodes[dst], "cost": cost[src, dst], "hops": hops[src, dst]}
-        return pd.DataFrame(dict(zip(group, key)) | paths)
-
-    schema = edges.select(*group, "src", "dst").schema.add("cost", "long").add("hops", "integer")
-    # The work grows much faster than the edges, whose size would make adaptive execution merge all the tasks.
-    spread = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, *group)
-    graphs = spread.withColumn("weight", F.col("weight").cast("long")).groupBy(*group)
-    return graphs.applyInPandas(solve, schema).withColumn("cost", F.col("cost").cast(_COST))
+    return paths.where(F.col("src") != F.col("dst"))

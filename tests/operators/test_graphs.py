@@ -1,4 +1,4 @@
-"""Both ways of solving each problem, in tasks and by joins, against brute force."""
+"""The graph algorithms against brute force."""
 
 from itertools import pairwise, permutations
 
@@ -17,16 +17,13 @@ GRAPHS = {
     "second": {"ba": 7},
 }
 
-both_ways = pytest.mark.parametrize("task_limit", [1000, 0], ids=["in_tasks", "by_joins"])
-
 
 def edges_of(spark, graphs):
     edges = [(name, *ends, weight) for name, graph in graphs.items() for ends, weight in graph.items()]
     return frame(spark, "graph string, src string, dst string, weight long", edges)
 
 
-@both_ways
-def test_cheapest_paths(spark, task_limit):
+def test_cheapest_paths(spark):
     best = {}
     for name, graph in GRAPHS.items():
         nodes = set("".join(graph))
@@ -35,11 +32,12 @@ def test_cheapest_paths(spark, task_limit):
             if None not in weights:
                 pair, found = (name, path[0], path[-1]), (sum(weights), len(weights))
                 best[pair] = min(best.get(pair, found), found)
-    assert_rows(cheapest_paths(edges_of(spark, GRAPHS), ["graph"], task_limit), [pair + best[pair] for pair in best])
+    assert_rows(cheapest_paths(edges_of(spark, GRAPHS), ["graph"]), [pair + best[pair] for pair in best])
 
 
-@pytest.mark.parametrize(("task_limit", "damping"), [(1000, 0.85), (0, 0.15)], ids=["in_tasks", "by_joins"])
-def test_pagerank_solves_its_equation(spark, task_limit, damping):
+@pytest.mark.parametrize(("damping", "links_per_part"), [(0.85, 100), (0.15, 1)])
+def test_pagerank_solves_its_equation(spark, monkeypatch, damping, links_per_part):
+    monkeypatch.setattr("skytally.operators.graphs.pagerank._LINKS_PER_PART", links_per_part)
     expected = []
     for name, graph in GRAPHS.items():
         nodes = sorted(set("".join(graph)))
@@ -48,15 +46,25 @@ def test_pagerank_solves_its_equation(spark, task_limit, damping):
         flow = (weights / weights.sum(axis=1, keepdims=True)).T
         scores = np.linalg.solve(np.eye(len(nodes)) - damping * flow, np.full(len(nodes), (1 - damping) / len(nodes)))
         expected += [(name, node, score) for node, score in zip(nodes, scores)]
-    scored = pagerank(edges_of(spark, GRAPHS), ["graph"], damping, tolerance=1e-8, edges_per_task=task_limit)
+    scored = pagerank(edges_of(spark, GRAPHS), ["graph"], damping, tolerance=1e-8)
     assert_rows(scored, expected, tolerance=1e-6)
 
 
-@both_ways
-def test_components(spark, task_limit):
+def test_components(spark):
     chain, star = "qgnckrbhpelmdfj", "stuvw"
     links = [a + b for a, b in pairwise(chain)] + ["z" + node for node in star] + ["gq", "aa"]
     edges = edges_of(spark, {"first": dict.fromkeys(links, 1), "second": {"za": 1}})
     parts = [("first", chain), ("first", star + "z"), ("first", "a"), ("second", "az")]
     expected = [(name, node, min(nodes), len(nodes)) for name, nodes in parts for node in nodes]
-    assert_rows(connected_components(edges, ["graph"], task_limit), expected)
+    assert_rows(connected_components(edges, ["graph"]), expected)
+
+
+def test_components_of_a_random_graph_without_broadcasts(spark, no_broadcasts):
+    ends = np.random.default_rng(1).integers(300, size=(220, 2)).tolist()
+    members = {node: {node} for pair in ends for node in pair}
+    for src, dst in ends:
+        joined = members[src] | members[dst]
+        members |= dict.fromkeys(joined, joined)
+    edges = frame(spark, "graph string, src long, dst long", [("random", *pair) for pair in ends])
+    expected = [("random", node, min(nodes), len(nodes)) for node, nodes in members.items()]
+    assert_rows(connected_components(edges, ["graph"]), expected)
