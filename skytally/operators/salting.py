@@ -48,8 +48,9 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _dealt_out(rows: DataFrame, name: str, salts: Column) -> DataFrame:
+    content = F.hash(*[column for column, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])
     # The partition number parts identical rows and, unlike a random salt, is the same after a retry.
-    return rows.withColumn(name, F.pmod(F.pmod(F.hash(*rows.columns), salts) + F.spark_partition_id(), salts))
+    return rows.withColumn(name, F.pmod(F.pmod(content, salts) + F.spark_partition_id(), salts))
 
 
 def _copied(rows: DataFrame, name: str, salts: Column) -> DataFrame:

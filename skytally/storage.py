@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.session import temporary_settings
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = _until_exit(spark, "file:" + tempfile.mkdtemp(prefix="skytally-"))
     if context.getCheckpointDir() is None:
@@ -84,6 +86,12 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``written``, for a step with large shuffles: their files go at once, not at a later garbage collection."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return written(rows)
+
+
 def _until_exit(spark: SparkSession, new_folder: str) -> str:
     file_system, location = hadoop_path(spark, new_folder)
     file_system.mkdirs(location)
