@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.operators.lookup import Lookup
+
 
 def other_columns(rows: DataFrame, replaced: Iterable[str]) -> list[str]:
     """The quoted names of the columns that aren't ``replaced``. Like Spark, this ignores case."""
@@ -18,8 +20,14 @@ def with_fields(rows: DataFrame, findings: Column) -> DataFrame:
     return rows.select(*other_columns(rows, rows.select(fields).columns), fields)
 
 
-def with_joined(rows: DataFrame, findings: DataFrame, on: Column, added: Mapping[str, Column]) -> DataFrame:
-    """Left-join ``findings`` and add columns. ``on`` and ``added`` call the two sides ``given`` and ``found``."""
-    joined = rows.alias("given").join(findings.alias("found"), on, "left")
-    passed = [f"given.{name}" for name in other_columns(rows, added)]
-    return joined.select(*passed, *[column.alias(name) for name, column in added.items()])
+def with_found(rows: DataFrame, keys: Mapping[str, Column], found: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """Look each row's ``keys`` up in a stored table, and add expressions of what is ``found``. Hot keys are split."""
+    passed = F.struct(*other_columns(rows, added)).alias("passed")
+    keyed = rows.select(passed, *[column.alias(name) for name, column in keys.items()])
+    joined = Lookup(found, list(keys), is_stored=True).join(keyed, "left")
+    return joined.select("passed.*", *[column.alias(name) for name, column in added.items()])
+
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """Just the ``doc_id``, as a long, and the ``text``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))

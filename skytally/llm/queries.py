@@ -7,7 +7,15 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.llm.dedup.contamination import with_benchmark_matches
+from skytally.llm.dedup.minhash import MinHash
+from skytally.llm.dedup.near_copies import near_copy_groups
+from skytally.llm.dedup.repeats import with_repeated_spans
+from skytally.llm.dedup.spans import bytes_without
+from skytally.llm.quality.classifier import fit_quality_model, with_quality_scores
+from skytally.llm.quality.language import fit_language_model, with_languages
 from skytally.llm.quality.rules import learn_quality_rules, with_quality_verdicts
+from skytally.llm.sampling import fold
 from skytally.llm.tokens.counting import with_token_counts
 from skytally.llm.tokens.encoding import tokenizer_path
 from skytally.llm.tokens.packing import pack_documents
@@ -34,6 +42,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs at a similarity of 0.8, and whether it is the one kept."""
+    return near_copy_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2, percent=80))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and the digest of what is left."""
+    spans = F.col("repeated_spans")
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return with_repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(bytes_without(F.col("text"), spans), 256).alias("kept_sha256"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has seen none of the fifth that is ``held_out``."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    identified = with_languages(docs, fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has seen no label of the third that is ``held_out``."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    scored = with_quality_scores(docs, fit_quality_model(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -46,6 +88,12 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    found = with_benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", "similarity", "item_ids")
+
+
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and describe each record as it is read back; sizes and digests are of the stored bytes."""
     archive = ContentArchive(spark, scratch_folder(spark))

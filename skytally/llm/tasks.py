@@ -18,14 +18,18 @@ Columns = Mapping[str, pa.Array | np.ndarray | list]
 PORTION_BYTES = 2**21
 
 
+def array_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """Make a column function of ``compute``, which maps Arrow arrays to one of the same length."""
+    _share_import_path(SparkSession.active())
+    return F.arrow_udf(compute, DataType.fromDDL(result_type))
+
+
 def text_function(compute: Callable[..., Columns | list], result_type: str) -> Callable[..., Column]:
     """Make a column function of ``compute``, which gets a portion of texts and of any further columns.
 
     It returns a list with a value per text or, for a struct type, the values of each field.
     """
-    _share_import_path(SparkSession.active())
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def as_array(result: Columns | list) -> pa.Array:
         if isinstance(result, Mapping):
@@ -37,7 +41,7 @@ def text_function(compute: Callable[..., Columns | list], result_type: str) -> C
         results = [as_array(compute(*[column[part] for column in columns])) for part in parts]
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
-    return F.arrow_udf(by_portion, spark_type)
+    return array_function(by_portion, result_type)
 
 
 def map_partitions(

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bounds_of, ranges
-from skytally.llm.columns import with_fields
-from skytally.llm.tasks import Columns, map_groups, map_portions
+from skytally.llm.columns import identified_texts, with_fields
+from skytally.llm.tasks import Columns, array_function, map_groups, map_portions
 from skytally.llm.tokens.encoding import Encoder
 from skytally.llm.tokens.genetic import Breeder, Packing, unfitness
 from skytally.operators.ordered import with_positions
@@ -59,7 +59,7 @@ def pack_documents(
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
     pieces = written(
         map_portions(
-            docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")),
+            identified_texts(docs),
             lambda portion: _cut(portion["doc_id"], *encoder.value.encode(portion["text"]), capacity, end_id),
             _PIECE + ", ids array<int>" * with_ids,
         )
@@ -148,11 +148,10 @@ def _seat(spark: SparkSession, packing: Packing, rank: Column) -> Column:
     _, seats, first_sequences, offsets = np.array(sorted(places), np.int64).reshape(-1, 4).T
     plan = spark.sparkContext.broadcast((bounds_of(seats), first_sequences, offsets))
 
-    @F.arrow_udf("sequence_id long, offset long")
     def seat(ranks: pa.Array) -> pa.Array:
         (first_ranks, sequence_ids, row_offsets), ranks = plan.value, ranks.to_numpy()
         row = np.searchsorted(first_ranks, ranks, "right") - 1
         fields = [sequence_ids[row] + ranks - first_ranks[row], row_offsets[row]]
         return pa.StructArray.from_arrays(fields, ["sequence_id", "offset"])
 
-    return seat(rank)
+    return array_function(seat, "sequence_id long, offset long")(rank)
