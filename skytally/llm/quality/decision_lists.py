@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 _QUANTILES = 64
 _PRUNING_EVERY = 3
-_FEWEST_REJECTED = 2
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,14 @@ def learn_rules(
 ) -> list[Rule]:
     """Rules that match bad examples, in the order in which they apply.
 
-    A rule is grown on two thirds of the examples that no earlier rule matches, and pruned on the other third.
-    Learning ends with the first rule of whose matches fewer than ``min_precision`` are bad. Examples of only one
-    kind, or none, give no rules.
+    From each statistic, a rule is grown on two thirds of the examples that no earlier rule matches, and pruned on
+    the other third. The most reliable of these joins the list, as long as ``min_precision`` of its matches are bad.
+    Examples of only one kind, or none, give no rules.
     """
-    matches = {}
     everything, bad = _set_of([True] * len(is_bad)), _set_of(is_bad)
+    if bad in (0, everything):
+        return []
+    matches = {}
     for name, values in statistics.items():
         for threshold in _thresholds(values, is_bad):
             above = _set_of(value > threshold for value in values)
@@ -62,17 +63,20 @@ def learn_rules(
 
     rules, remaining = [], everything
     pruning = _set_of(at % _PRUNING_EVERY == 0 for at in range(len(is_bad)))
-    while rule := _pruned(_grown(matches, remaining & ~pruning, bad), matches, remaining & pruning, bad):
-        matched = reduce(and_, map(matches.get, rule), remaining)
-        if (matched & bad).bit_count() < max(_FEWEST_REJECTED, min_precision * matched.bit_count()):
-            break
-        rules.append(rule)
-        remaining &= ~matched
-    return rules
+    while True:
+        grown = (_grown(name, matches, remaining & ~pruning, bad) for name in statistics)
+        pruned = (_pruned(rule, matches, remaining & pruning, bad) for rule in grown if rule)
+        matched = {rule: reduce(and_, map(matches.get, rule), remaining) for rule in pruned}
+        # Counting each condition as an error prefers, of two flawless rules, the shorter and broader one.
+        reliability = {rule: (its & bad).bit_count() / (its.bit_count() + len(rule)) for rule, its in matched.items()}
+        if max(reliability.values(), default=-1) < min_precision:
+            return rules
+        rules.append(max(reliability, key=reliability.get))
+        remaining &= ~matched[rules[-1]]
 
 
-def _grown(matches: Mapping[Condition, int], examples: int, bad: int) -> Rule:
-    """Add the condition with the highest information gain until none gains anything."""
+def _grown(statistic: str, matches: Mapping[Condition, int], examples: int, bad: int) -> Rule:
+    """Begin with a condition on the statistic, and add the one with the highest information gain until none gains."""
 
     def gain(condition: Condition) -> float:
         left = examples & matches[condition]
@@ -80,18 +84,18 @@ def _grown(matches: Mapping[Condition, int], examples: int, bad: int) -> Rule:
             return 0.0
         return caught * math.log(caught * examples.bit_count() / (left.bit_count() * (examples & bad).bit_count()))
 
-    rule = []
-    while matches and gain(best := max(matches, key=gain)) > 0:
+    rule, choices = [], [condition for condition in matches if condition.statistic == statistic]
+    while choices and gain(best := max(choices, key=gain)) > 0:
         rule.append(best)
-        examples &= matches[best]
+        examples, choices = examples & matches[best], matches
     return tuple(rule)
 
 
 def _pruned(rule: Rule, matches: Mapping[Condition, int], examples: int, bad: int) -> Rule:
-    """The shortest beginning of the rule that makes the fewest errors on examples that it wasn't grown on."""
+    """The shortest beginning of the rule that does best on examples that it wasn't grown on."""
     matched = list(accumulate(map(matches.get, rule), and_, initial=examples))[1:]
     worth = [(left & bad).bit_count() - (left & ~bad).bit_count() for left in matched]
-    return rule[: worth.index(max(worth)) + 1] if rule else rule
+    return rule[: worth.index(max(worth)) + 1]
 
 
 def _thresholds(values: Sequence[float], is_bad: Sequence[bool]) -> list[float]:

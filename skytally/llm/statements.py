@@ -31,14 +31,12 @@ GROUP BY doc_id, n_shingles
 """
 
 REPEATED_PASSAGES = """
-WITH split AS (
-    SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS bytes FROM documents
+WITH stretches AS MATERIALIZED (
+    SELECT doc_id, start, substr(digits, 2 * start + 1, 2 * (256 + 49)) AS digits
+    FROM (SELECT doc_id, hex(encode(text)) AS digits, unnest(range(0, strlen(text), 256)) AS start FROM documents)
 ), windows AS (
-    SELECT
-        doc_id,
-        unnest(range(len(bytes))) AS place,
-        unnest(list_transform(range(len(bytes)), lambda i: array_to_string(bytes[i + 1 : i + 50], ''))) AS content
-    FROM split
+    SELECT doc_id, start + step AS place, substr(digits, 2 * step + 1, 100) AS content
+    FROM (SELECT *, unnest(range(least(256, strlen(digits) // 2))) AS step FROM stretches)
 ), judged AS (
     SELECT *, length(content) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS is_repeat FROM windows
 ), covered AS (

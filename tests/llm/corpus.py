@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts, URLs and labels here are made up, and some are deliberately garbled."""
 
 import random
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,10 @@ def prose(seed: int, words: int = 120, syllables: list[str] = _SYLLABLES) -> str
 
 def edited(text: str, changes: int, seed: int) -> str:
     """The text with some words replaced by new ones."""
-    words, draw = text.split(), random.Random(seed)
-    for at in draw.sample(range(len(words)), changes):
-        words[at] = f"edit{seed}x{at}"
-    return " ".join(words)
+    words_and_spaces = re.split(r"(\s)", text)
+    for at in random.Random(seed).sample(range(0, len(words_and_spaces), 2), changes):
+        words_and_spaces[at] = f"edit{seed}x{at // 2}"
+    return "".join(words_and_spaces)
 
 
 def junk(seed: int) -> str:

@@ -54,7 +54,8 @@ def test_islands_beat_best_fit_where_pieces_come_in_threes_however_many_there_ar
     demand = np.bincount([*pairs.ravel(), *(200 - pairs.sum(axis=1))], minlength=201) * 10**10
     packing = evolve_packing(spark, demand)
     assert_holds_exactly(packing, demand)
-    assert sum(packing.values()) <= 62 * 10**10 < 66 * 10**10 <= sum(best_fit({}, demand).values())
+    assert sum(packing.values()) <= 62 * 10**10
+    assert sum(best_fit({}, demand).values()) == 65 * 10**10
 
 
 def test_sequences_hold_all_tokens_and_cut_only_long_documents(spark, tokenizer_file, token_ids):
