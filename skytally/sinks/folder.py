@@ -1,20 +1,19 @@
-"""Result tables as Parquet folders."""
+"""Result tables as plain Parquet folders, which any Parquet reader can open."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally import storage
-from skytally.sinks.store import no_rows
+from skytally.functions.times import utc_date
+from skytally.session import shuffle_partitions
+from skytally.sinks.store import Layout, no_rows
 
-# A keyed table is rewritten with the changes merged in while that is cheap: it is smaller than this,
-_SMALL_TABLE_BYTES = 128 * 2**20
-# or its unmerged changes have grown to this share of it, or to this many.
-_MERGE_AT_SHARE = 0.25
-_MERGE_AT_COUNT = 64
+_PART = "part"
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
 @dataclass(frozen=True)
@@ -23,9 +22,10 @@ class ParquetTable:
     path: str
 
     def replace(self, rows: DataFrame) -> None:
-        _write(rows, self.path)
+        _write(storage.ready_to_replace(rows, self.path), self.path)
 
     def read(self, schema: StructType) -> DataFrame:
+        storage.check_committed(self.spark, self.path)
         return _read(self.spark, self.path, schema)
 
 
@@ -44,88 +44,70 @@ class ParquetLog:
 
     def latest_batch_id(self) -> int | None:
         """The greatest id of a fully written batch."""
-        ids = _numbered_folders(self.spark, self.path, "batch_id")
+        ids = sorted(map(int, storage.partition_values(self.spark, self.path, "batch_id")), reverse=True)
         return next((n for n in ids if storage.is_complete(self.spark, f"{self.path}/batch_id={n}")), None)
 
 
+@dataclass(frozen=True)
 class KeyedParquetTable:
-    """Upserts on plain Parquet.
-
-    Every write makes a new numbered folder and counts only once it has committed, so a crash can't damage
-    what was stored. ``full/version=N`` holds the whole table with all changes merged in. Rewriting a large
-    table for every small batch would cost far more than the batch, so its changes collect in
-    ``changes/version=N``, where ``read`` applies them, until they are worth merging.
+    """Upserts on a table of ``part=…`` folders. Only the parts that hold a changed key are rewritten.
 
+    Spark writes the new parts aside and swaps them in when its job commits, so a failed upsert changes nothing.
     One job at a time may write a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], small_bytes: int = _SMALL_TABLE_BYTES):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self._small_bytes = small_bytes
-        self._made_here: list[str] = []
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    layout: Layout = Layout()
 
     def replace(self, rows: DataFrame) -> None:
-        self._write_version(rows, "full")
-
-    def upsert(self, rows: DataFrame) -> None:
-        self._write_version(rows, "changes" if self._current_folders() else "full")
-        if self._is_worth_merging():
-            self.replace(self.read(rows.schema))
+        divided = storage.ready_to_replace(rows, self.path).withColumn(_PART, self._part(stored_parts=[]))
+        self._write_parts(divided, "static")
+
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        stored_parts = storage.partition_values(self.spark, self.path, _PART)
+        part = self._part(stored_parts).alias(_PART)
+        if not stored_parts:
+            self._write_parts(rows.select("*", part), "dynamic")
+            return
+
+        new = storage.checkpointed(rows.select("*", part))
+        outdated = new.select(*self.keys, _PART)
+        if removed is not None:
+            outdated = outdated.union(storage.checkpointed(removed.select(*self.keys, part)))
+        touched = {name for (name,) in outdated.select(_PART).distinct().collect()}
+        stored = self._read_parts(touched.intersection(stored_parts), new.schema)
+        merged = stored.join(outdated, [stored[key].eqNullSafe(outdated[key]) for key in self.keys], "anti").union(new)
+        filled = touched if removed is None else {name for (name,) in merged.select(_PART).distinct().collect()}
+        if filled:
+            self._write_parts(merged, "dynamic")
+        # Spark swaps only parts that have rows.
+        for emptied in touched.intersection(stored_parts) - filled:
+            _write(no_rows(self.spark, rows.schema), f"{self.path}/{_PART}={emptied}")
 
     def read(self, schema: StructType) -> DataFrame:
-        folders = self._current_folders()
-        if not folders:
+        return _read(self.spark, self.path, schema)
+
+    def _part(self, stored_parts: Sequence[str]) -> Column:
+        """A row's week, or a name such as ``3of16``, from which later writers learn into how many parts to hash."""
+        if self.layout.week_of:
+            return F.coalesce(F.trunc(utc_date(self.layout.week_of), "week").cast("string"), F.lit("undated"))
+        if stored_parts:
+            count = int(stored_parts[0].rpartition("of")[2])
+        else:
+            count = shuffle_partitions(self.spark) if self.layout.is_large else 1
+        return F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(count)), F.lit(f"of{count}"))
+
+    def _read_parts(self, parts: set[str], schema: StructType) -> DataFrame:
+        if not parts:
             return no_rows(self.spark, schema)
-        full, *changes = folders
-        rows = _read(self.spark, full, schema)
-        if not changes:
-            return rows
-        changed = self._read_changes(changes, schema)
-        same_key = [rows[key].eqNullSafe(changed[key]) for key in self.keys]
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-        latest = changed.withColumn("_age", age).where(F.col("_age") == 1).select(*schema.names)
-        return rows.join(changed, same_key, "anti").unionByName(latest)
-
-    def _read_changes(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema]).add("version", "long"))
-        return reader.option("basePath", f"{self.path}/changes").parquet(*folders)
-
-    def _current_folders(self) -> list[str]:
-        """The latest full version, followed by the changes made since."""
-        full = next(self._committed("full", after=-1), None)
-        if full is None:
-            return []
-        return [full, *reversed([*self._committed("changes", after=_number_of(full))])]
-
-    def _committed(self, kind: str, after: int) -> Iterator[str]:
-        for version in _numbered_folders(self.spark, f"{self.path}/{kind}", "version"):
-            folder = f"{self.path}/{kind}/version={version}"
-            if version > after and storage.is_complete(self.spark, folder):
-                yield folder
-
-    def _is_worth_merging(self) -> bool:
-        full_bytes, *change_bytes = [storage.size_in_bytes(self.spark, folder) for folder in self._current_folders()]
-        return bool(change_bytes) and (
-            full_bytes <= self._small_bytes
-            or sum(change_bytes) >= _MERGE_AT_SHARE * full_bytes
-            or len(change_bytes) >= _MERGE_AT_COUNT
-        )
-
-    def _write_version(self, rows: DataFrame, kind: str) -> None:
-        previous = self._current_folders()
-        folder = f"{self.path}/{kind}/version={_number_of(previous[-1]) + 1 if previous else 0}"
-        _write(rows, folder)
-        self._remove_own_versions_except(previous)
-        self._made_here.append(folder)
-
-    def _remove_own_versions_except(self, previous: Sequence[str]) -> None:
-        """Free the outdated folders that this object wrote. The previous state stays for running readers."""
-        for folder in [folder for folder in self._made_here if folder not in previous]:
-            file_system, location = storage.hadoop_path(self.spark, folder)
-            file_system.delete(location, True)
-            self._made_here.remove(folder)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{_PART}={part}" for part in parts])
+
+    def _write_parts(self, rows: DataFrame, scope: str) -> None:
+        writer = rows.hint("rebalance", _PART).write.options(**_MARK_SUCCESS, partitionOverwriteMode=scope)
+        writer.parquet(self.path, mode="overwrite", partitionBy=_PART)
 
 
 @dataclass(frozen=True)
@@ -141,8 +123,8 @@ class FolderStore:
     def log(self, name: str) -> ParquetLog:
         return ParquetLog(self.spark, f"{self.root}/{name}")
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedParquetTable:
-        return KeyedParquetTable(self.spark, f"{self.root}/{name}", keys)
+    def keyed(self, name: str, keys: Sequence[str], layout: Layout = Layout()) -> KeyedParquetTable:
+        return KeyedParquetTable(self.spark, f"{self.root}/{name}", keys, layout)
 
 
 def scratch_store(spark: SparkSession) -> FolderStore:
@@ -151,20 +133,10 @@ def scratch_store(spark: SparkSession) -> FolderStore:
 
 
 def _write(rows: DataFrame, path: str) -> None:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, mode="overwrite")
+    rows.write.options(**_MARK_SUCCESS).parquet(path, mode="overwrite")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not storage.exists(spark, path):
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
-
-
-def _numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
-    """The numbers of the ``label=N`` folders in ``path``, greatest first."""
-    names = storage.child_names(spark, path)
-    return sorted((_number_of(name) for name in names if name.startswith(f"{label}=")), reverse=True)
-
-
-def _number_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])

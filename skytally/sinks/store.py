@@ -1,6 +1,7 @@
 """The three kinds of result table. Repeating a write leaves each as if it had been written once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a store of files divides a keyed table, so that an upsert needn't rewrite all of it.
+
+    By default it is one piece, which suits a row per airline or route. One that ``is_large`` is divided by a hash of
+    its keys, and one whose changes gather in time by the week of the timestamp key ``week_of``.
+    """
+
+    is_large: bool = False
+    week_of: str | None = None
+
+
 class Readable(Protocol):
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows with the given columns; no rows if the table was never written."""
@@ -15,7 +28,7 @@ class Readable(Protocol):
 
 class Table(Readable, Protocol):
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole contents."""
+        """Make ``rows`` the table's whole contents, columns included. If computing them fails, nothing changes."""
 
 
 class Log(Readable, Protocol):
@@ -24,8 +37,8 @@ class Log(Readable, Protocol):
 
 
 class KeyedTable(Table, Protocol):
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace all stored rows of each key in ``rows`` and add new keys. Null is a key like any other."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Exchange the stored rows of each key in ``rows`` or ``removed`` for ``rows``. Null is a key like any."""
 
 
 class Store(Protocol):
@@ -35,7 +48,7 @@ class Store(Protocol):
 
     def log(self, name: str) -> Log: ...
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable: ...
+    def keyed(self, name: str, keys: Sequence[str], layout: Layout = Layout()) -> KeyedTable: ...
 
 
 def saved(rows: DataFrame, table: Table) -> DataFrame:

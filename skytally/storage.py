@@ -39,9 +39,27 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of the ``column=value`` folders in ``path``."""
+    return [name.partition("=")[2] for name in child_names(spark, path) if name.startswith(f"{column}=")]
+
+
+def check_committed(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that a Spark job has begun to write and not finished. It would pass for an empty table."""
+    if is_complete(spark, path) or not exists(spark, path):
+        return
+    names = child_names(spark, path)
+    if not names or "_temporary" in names:
+        raise OSError(f"The last write of {path} has not committed.")
+
+
+def ready_to_replace(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, computed in full beforehand if ``path`` holds anything.
+
+    Spark empties a folder before it starts the job that overwrites it. This way only a plain copy is left to fail by
+    then, and bad input or a failing computation leaves the old rows in place.
+    """
+    return checkpointed(rows) if child_names(rows.sparkSession, path) else rows
 
 
 def check_apart(spark: SparkSession, source: str, target: str) -> None:

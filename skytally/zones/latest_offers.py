@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.schemas import MONEY
-from skytally.sinks.store import Store
+from skytally.sinks.store import Layout, Store
 from skytally.zones.cleansing import quotes
 
 LATEST_OFFERS = (
@@ -28,7 +28,7 @@ class LatestOffers:
     """
 
     def __init__(self, store: Store, name: str = "latest_offers"):
-        self._table = store.keyed(name, ["leg_id"])
+        self._table = store.keyed(name, ["leg_id"], Layout(is_large=True))
 
     def start_from(self, offers: DataFrame) -> None:
         """Fill the table from cleaned offers. They have no search date, so any delivered quote beats them."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -111,6 +112,19 @@ def messages_of(spark: SparkSession, texts: Iterable[str | bytes | None]) -> Dat
     return frame(spark, MESSAGES, [message(text, offset) for offset, text in enumerate(texts)])
 
 
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails."""
+    failure = [F.raise_error("made-up failure").cast(column.dataType) for column in rows.schema]
+    return rows.union(rows.sparkSession.range(1).select(*failure))
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Make a stream repeat its last batch, as after a crash between writing it and saving its progress."""
+    last = max((progress / "commits").glob("[0-9]"))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 class Feed:
     """A topic that a test fills. Each call of ``send`` becomes one batch of the streams that read it."""
 

@@ -1,28 +1,59 @@
-from skytally.sinks.folder import KeyedParquetTable
-from tests.comparing import assert_rows
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from skytally.session import temporary_settings
+from skytally.sinks.folder import KeyedParquetTable, ParquetTable
+from skytally.sinks.store import Layout
+from tests.building import at, failing, frame
+from tests.comparing import assert_rows, assert_same
 
 
 def numbered(spark, start, end, label):
-    return spark.range(start, end, numPartitions=1).selectExpr("id", f"'{label}' AS label")
+    return spark.range(start, end, numPartitions=2).withColumn("label", F.lit(label))
+
+
+def files_in(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))
+
+
+def test_any_reader_sees_the_current_rows_after_batches_a_failure_and_a_restart(spark, tmp_path):
+    def opened():
+        return KeyedParquetTable(spark, str(tmp_path), ["id"], Layout(is_large=True))
+
+    first = numbered(spark, 0, 1_000, "first")
+    opened().upsert(first)
+    opened().upsert(numbered(spark, 0, 10, "second"))
+    with pytest.raises(Exception, match="made-up failure"):
+        opened().upsert(failing(numbered(spark, 0, 500, "lost")))
+    before = files_in(tmp_path)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        opened().upsert(numbered(spark, 7, 8, "third"))
+
+    assert len(before) == 8 and len(before - files_in(tmp_path)) == 1
+    stored = opened().read(first.schema)
+    assert_rows(stored.groupBy("label").count(), [("first", 990), ("second", 9), ("third", 1)])
+    assert_same(spark.read.parquet(str(tmp_path)).drop("part"), stored)
+    assert_same(pq.read_table(tmp_path, columns=stored.columns), stored)
 
 
-def test_a_large_table_is_rewritten_only_once_its_changes_are_worth_it(spark, tmp_path):
-    table = KeyedParquetTable(spark, str(tmp_path), ["id"], small_bytes=0)
-    first = numbered(spark, 0, 100_000, "first")
-    table.upsert(first)
-    table.upsert(numbered(spark, 0, 10, "second"))
-    table.upsert(numbered(spark, -2, 3, "third"))
-    assert [folder.name for folder in (tmp_path / "full").iterdir()] == ["version=0"]
-    assert_rows(table.read(first.schema).groupBy("label").count(), [("first", 99_990), ("second", 7), ("third", 5)])
+def test_a_table_by_week_rewrites_only_the_weeks_that_change(spark, tmp_path):
+    def events(*days):
+        return frame(spark, "time timestamp", [(at(f"2023-01-{day}"),) for day in days])
 
-    table.upsert(numbered(spark, 5, 100_000, "fourth"))
-    assert (tmp_path / "full" / "version=4").exists()
-    assert_rows(table.read(first.schema).groupBy("label").count(), [("second", 2), ("third", 5), ("fourth", 99_995)])
+    table = KeyedParquetTable(spark, str(tmp_path), ["time"], Layout(week_of="time"))
+    table.upsert(events("02", "10", "17"))
+    first_week = files_in(tmp_path / "part=2023-01-02")
+    table.upsert(events("18"), removed=events("10"))
+    assert len(first_week) == 1 and first_week <= files_in(tmp_path)
+    assert_same(spark.read.parquet(str(tmp_path)).drop("part"), events("02", "17", "18"))
 
 
-def test_a_writer_frees_its_own_outdated_versions_and_no_others(spark, tmp_path):
-    KeyedParquetTable(spark, str(tmp_path), ["id"]).replace(numbered(spark, 0, 1, "earlier run"))
-    table = KeyedParquetTable(spark, str(tmp_path), ["id"])
-    for label in "abcd":
-        table.replace(numbered(spark, 0, 1, label))
-    assert {folder.name for folder in (tmp_path / "full").iterdir()} == {"version=0", "version=3", "version=4"}
+def test_a_table_whose_write_never_committed_is_not_taken_for_empty(spark, tmp_path):
+    table, rows = ParquetTable(spark, str(tmp_path / "table")), numbered(spark, 0, 5, "lost")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(failing(rows))
+    with pytest.raises(OSError, match="not committed"):
+        table.read(rows.schema)
