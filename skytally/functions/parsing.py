@@ -12,6 +12,7 @@ from skytally.schemas import MISSING, MONEY
 # The accepted forms. The calendar has no year 0.
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]+)?"
+_SCIENTIFIC = r"([+-]?)([0-9]+)(?:\.([0-9]+))?[Ee]([+-]?[0-9]+)"
 _BOOLEAN = r"(?i:true|t|yes|y|1|false|f|no|n|0)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = _DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
@@ -44,6 +45,18 @@ def read_money(text: Column) -> Column:
     return F.when(matches(text, _NUMBER), text.try_cast(MONEY))
 
 
+def without_exponent(text: Column) -> Column:
+    """A number such as ``1.2E7`` written out, and any other text as it is. Moving the point rounds nothing."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, group) for group in range(1, 5))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    point = F.length(digits) - F.length(fraction) + exponent.try_cast("double")
+    # Beyond 40 places a number fits no type, or rounds to 0.
+    point = F.least(F.greatest(point, F.lit(-40)), F.lit(40))
+    places, zeros = F.greatest(point, F.lit(0)).cast("int"), F.repeat(F.lit("0"), (-point).cast("int"))
+    before, after = F.rpad(digits, places, "0"), F.concat(zeros, F.substr(digits, places + 1))
+    return F.when(matches(text, _SCIENTIFIC), F.format_string("%s0%s.%s0", sign, before, after)).otherwise(text)
+
+
 def read_boolean(text: Column) -> Column:
     return F.when(matches(text, _BOOLEAN), text.try_cast("boolean"))
 

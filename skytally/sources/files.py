@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +41,19 @@ def parse_offer_lines(lines: DataFrame) -> DataFrame:
     return fields.select(*[field_at(F.col("fields"), at).alias(name) for at, name in enumerate(RAW_OFFERS.names)])
 
 
-def read_by_header(spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+def read_by_header(
+    spark: SparkSession, path: str, columns: Sequence[str], optional: Sequence[str] = (), multi_line: bool = False
+) -> DataFrame:
     """The named text columns of a CSV export that has its own column order, or further columns.
 
-    Headers may be in camel case (``legId`` for ``leg_id``). Absent ``optional`` columns are null.
+    Headers may be in camel case (``legId`` for ``leg_id``). Absent ``optional`` columns are null. With
+    ``multi_line``, quoted values may hold line breaks, at the price that each file is read by one task.
     """
-    export = spark.read.csv(path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
+    read = partial(spark.read.csv, path, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
+    # Left to find the line ends by itself, the parser would rewrite those inside values.
+    export = read(multiLine=True, lineSep="\n") if multi_line else read()
+    if export.columns and export.columns[-1].endswith("\r"):
+        export = read(multiLine=True, lineSep="\r\n")
     export = export.toDF(*[re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower() for name in export.columns])
     absent = [name for name in columns if name not in export.columns]
     if required := [name for name in absent if name not in optional]:
