@@ -34,15 +34,14 @@ class RepeatingLookup:
     """
 
     def __init__(self, counted: DataFrame, keys: Sequence[str], is_stored: bool = False):
-        self._partners = Lookup(counted, keys, is_stored)
-        self._most_copies = self._partners.table.agg(F.max("copies")).first()[0] or 0
+        self._partners = Lookup(counted, keys, is_stored, greatest_of="copies")
         self.is_small = self._partners.is_small
 
     def join(self, rows: DataFrame) -> DataFrame:
-        return repeated(self._partners.join(rows), self._most_copies)
+        return repeated(self._partners.join(rows), self._partners.greatest)
 
     def join_batch(self, batch: DataFrame) -> DataFrame:
-        return repeated(self._partners.join_batch(batch), self._most_copies)
+        return repeated(self._partners.join_batch(batch), self._partners.greatest)
 
 
 def _spread_in_chunks(counted: DataFrame, chunk: int) -> DataFrame:

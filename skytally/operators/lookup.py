@@ -1,5 +1,6 @@
 """Join rows with hot keys to a table that has few rows per key."""
 
+import math
 import re
 from collections.abc import Sequence
 from functools import cached_property
@@ -13,7 +14,10 @@ from skytally.storage import checkpointed, written
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 _BYTES_PER_FIELD = 8
-_BATCH_BYTES_PER_TASK = 2**14
+
+# A batch's matches go to as many tasks as there are cores, within these limits.
+_FEWEST_MATCHES_PER_TASK = 2_000
+_MOST_MATCHES_PER_TASK = 2_000_000
 
 # The most keys that are handed to the Parquet reader as a filter.
 _MOST_SOUGHT_KEYS = 5_000
@@ -24,17 +28,17 @@ class Lookup:
 
     Small means within ``spark.sql.autoBroadcastJoinThreshold``. Leaving the choice to adaptive execution would
     shuffle the large side before the table's size is known. The table is checkpointed unless it ``is_stored``
-    already, and so is cheap to read again.
+    already, and so is cheap to read again. The same pass can find the ``greatest`` value of one column of counts.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False):
+    def __init__(self, table: DataFrame, keys: Sequence[str], is_stored: bool = False, greatest_of: str | None = None):
         self.keys = list(keys)
         self.table = table if is_stored else checkpointed(table)
         self._is_stored = is_stored
         self._limit = _broadcast_limit(table.sparkSession)
-        size = _measured_bytes(self.table)
-        self.is_empty = size == 0
-        self.is_small = size <= self._limit
+        self._bytes, self.greatest = _measured(self.table, greatest_of)
+        self.is_empty = self._bytes == 0
+        self.is_small = self._bytes <= self._limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join."""
@@ -47,15 +51,17 @@ class Lookup:
     def join_batch(self, batch: DataFrame) -> DataFrame:
         """Inner join for one batch of a stream, which must be cheap to read again.
 
-        A small batch visits a large table without shuffling it. If it has only a few thousand keys, it reads just
+        A small batch visits a larger table without shuffling it. If it has only a few thousand keys, it reads just
         the pages that hold them, from a copy of the table that is sorted once for all batches.
         """
-        if self.is_small or (batch_bytes := _measured_bytes(batch)) > self._limit:
+        if _measured(batch)[0] > min(self._limit, self._bytes):
             return self.join(batch)
-        matches = F.broadcast(batch).join(self.table if self._is_stored else self._narrowed_to(batch), self.keys)
+        table = self.table if self._is_stored or self.is_small else self._narrowed_to(batch)
+        matches = F.broadcast(batch).join(table, self.keys)
         # Left where they are found, a hot key's matches would fill one task, and the others make tiny files.
-        cores = batch.sparkSession.sparkContext.defaultParallelism
-        return matches.repartition(min(cores, 1 + batch_bytes // _BATCH_BYTES_PER_TASK))
+        count, cores = matches.count(), batch.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count // _FEWEST_MATCHES_PER_TASK, cores), math.ceil(count / _MOST_MATCHES_PER_TASK), 1)
+        return matches.repartition(tasks)
 
     def _narrowed_to(self, batch: DataFrame) -> DataFrame:
         sought = batch.select(self.keys[0]).dropna().distinct().take(_MOST_SOUGHT_KEYS + 1)
@@ -73,9 +79,10 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return Lookup(table, keys).join(rows, how)
 
 
-def _measured_bytes(table: DataFrame) -> int:
+def _measured(table: DataFrame, greatest_of: str | None = None) -> list[int]:
+    """The table's bytes, and the greatest value of a column. Both are 0 without rows."""
     row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return [figure or 0 for figure in table.agg(F.sum(row_bytes), F.max(greatest_of or F.lit(0))).first()]
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:

@@ -1,13 +1,14 @@
 """Other shapes of the cleaned zone: compacted, sorted for browsing, and sampled for a dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.exact import whole_quotient
-from skytally.operators.copies import count_copies
-from skytally.operators.lookup import look_up
+from skytally.operators.copies import count_copies, repeated
+from skytally.operators.lookup import Lookup
 from skytally.operators.ordered import with_positions
 from skytally.schemas import CLEAN_OFFERS, ROUTE
+from skytally.session import shuffle_partitions
 
 
 def compacted(offers: DataFrame) -> DataFrame:
@@ -30,15 +31,25 @@ def sample_by_route(offers: DataFrame, one_in: int = 100, seed: int = 0) -> Data
 
     A route's offers are shuffled by a hash of their values and laid in a circle, and from a hashed starting
     point every ``one_in``-th is taken. So each offer has the same chance, identical offers get their fair
-    share, and the draw doesn't depend on how the zone is stored.
+    share, and the draw doesn't depend on how the zone is stored. The circle is cut into arcs by the leading bits of
+    the hash, and their counts tell where each begins, so no route is sorted in one task and no rows are stored.
     """
     shown = [*ROUTE, "leg_id", "flight_date", "total_fare"]
-    shuffled = offers.select(*shown, F.xxhash64(F.lit(seed), *shown).alias("lot"))
-    placed = with_positions(shuffled, [*ROUTE, "lot", *shown[2:]], "position")
-    routes = offers.groupBy(*ROUTE).agg(F.count("*").alias("route_offers"))
-
-    size = F.col("route_offers")
-    start = F.pmod(F.xxhash64(F.lit(seed), *ROUTE), size)
-    drawn = look_up(placed, routes, ROUTE).where(F.pmod(F.col("position") - start, size) % one_in == 0)
-    weight = size / whole_quotient(size + one_in - 1, one_in)
-    return drawn.select(*shown, "route_offers", weight.alias("sample_weight"))
+    lot, arc_bits = F.xxhash64(F.lit(seed), *shown), shuffle_partitions(offers.sparkSession).bit_length()
+    shuffled = offers.select(*shown, F.shiftright(lot, 64 - arc_bits).alias("arc"))
+    arc, route, size = [*ROUTE, "arc"], Window.partitionBy(*ROUTE), F.col("route_offers")
+    offsets = {"before": F.sum("count").over(route.orderBy("arc")) - F.col("count")}
+    arcs = shuffled.groupBy(*arc).count().withColumns(offsets | {"route_offers": F.sum("count").over(route)})
+    arcs = Lookup(arcs, arc, greatest_of="count")
+
+    through = F.col("before") + F.sum("copies").over(Window.partitionBy(*arc).orderBy(lot, *shown[2:]))
+    end = through + F.pmod(F.xxhash64(F.lit(seed), *ROUTE), size)
+    per_turn = whole_quotient(size + one_in - 1, one_in)
+
+    def taken_before(place: Column) -> Column:
+        return whole_quotient(place, size) * per_turn + whole_quotient(place % size + one_in - 1, one_in)
+
+    placed = arcs.join(count_copies(shuffled)).withColumn("end", end)
+    draws = taken_before(F.col("end")) - taken_before(F.col("end") - F.col("copies"))
+    drawn = placed.select(*shown, "route_offers", (size / per_turn).alias("sample_weight"), draws.alias("copies"))
+    return repeated(drawn.where(F.col("copies") > 0), arcs.greatest // one_in + 1)

@@ -83,6 +83,14 @@ def test_the_hot_key_of_a_small_batch_does_not_stay_in_the_task_that_finds_it(sp
         assert largest_task_share(Lookup(table, ["id"]).join_batch(batch)) < 0.2
 
 
+@pytest.mark.parametrize("limit", ["1k", "64m"], ids=["large_table", "small_table"])
+def test_the_many_different_partners_of_a_tiny_batch_are_spread(spark, limit):
+    batch = spark.range(4, numPartitions=1).select(F.lit(7).alias("key"))
+    table = spark.range(50_000, numPartitions=1).withColumn("key", F.lit(7))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert largest_task_share(Lookup(table, ["key"], is_stored=True).join_batch(batch)) < 0.2
+
+
 def test_a_batch_with_too_many_keys_to_seek_meets_the_whole_table(spark):
     batch, table = spark.range(0, 18_000, 3), spark.range(15_000)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
