@@ -2,7 +2,7 @@
 
 import argparse
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _duration(text: str) -> timedelta:
+    amount, unit = text.split()
+    return timedelta(**{unit.removesuffix("s") + "s": float(amount)})
+
+
 OPTIONS = {
     "--source": dict(required=True, help="folder of delivered CSV offer files"),
     "--by-header": dict(action="store_true", help="find the columns by the files' header instead of by position"),
@@ -50,7 +55,8 @@ OPTIONS = {
     "--progress": dict(required=True, help="folder in which streams save their progress"),
     "--every": dict(metavar="INTERVAL", help="keep running, with a batch every '30 seconds'; else stop when done"),
     "--grace-days": dict(type=int, default=1, help="how long after its end a day closes"),
-    "--disorder": dict(default="0 seconds", metavar="INTERVAL", help="how far out of sending order messages may come"),
+    "--disorder": dict(type=_duration, default="0 seconds", help="how far out of sending order messages may come"),
+    "--suspect-percent": dict(type=float, default=20, help="hold a month with more missing or drifted offers"),
     "--since": dict(required=True, type=_instant, metavar="TIME", help="ISO time, in UTC unless it has an offset"),
     "--segments": dict(required=True, help="the segment file or folder"),
     "--segment-format": dict(choices=FORMATS, default="parquet"),

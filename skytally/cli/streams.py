@@ -7,7 +7,8 @@ from skytally.messages.audit import offsets_at
 from skytally.messages.publishing import stream_segment_files
 from skytally.plans.control_totals import control_totals
 from skytally.plans.runs import run_everything
-from skytally.streaming.departures import close_days, start_daily_flights_from
+from skytally.streaming.closed_days import start_closed_days
+from skytally.streaming.departures import start_daily_flights_from
 from skytally.streaming.intake import start_publishing
 from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.layovers import start_layovers, start_refreshed_layovers
@@ -25,13 +26,15 @@ def _replay(settings: Settings) -> None:
 
 def _stream(settings: Settings) -> None:
     """Run the chosen jobs on the topic, side by side."""
-    topic, runner = settings.topic(), settings.runner()
-    run_together({name: partial(TOPIC_JOBS[name], topic.stream(), runner) for name in settings.args.jobs})
+    topic, runner, args = settings.topic(), settings.runner(), settings.args
+    jobs = TOPIC_JOBS | {"closed_days": partial(start_closed_days, grace_days=args.grace_days, disorder=args.disorder)}
+    run_together({name: partial(jobs[name], topic.stream(), runner) for name in args.jobs})
 
 
 def _close_days(settings: Settings) -> None:
-    """Emit each day's flight counts once, and set aside the messages sent too late for them."""
-    close_days(settings.topic().stream(), settings.runner(), settings.args.grace_days, settings.args.disorder)
+    """Emit each day's flight counts once, and set aside the messages that come too late for them."""
+    args = settings.args
+    start_closed_days(settings.topic().stream(), settings.runner(), args.grace_days, args.disorder).finish()
 
 
 def _flights_since(settings: Settings) -> None:
@@ -67,7 +70,7 @@ def _everything(settings: Settings) -> None:
 
 COMMANDS = {
     "replay": (_replay, ("--segments", "--segment-format", *TOPIC, "--progress", "--every")),
-    "stream": (_stream, ("--jobs", *TOPIC, *RUNNER)),
+    "stream": (_stream, ("--jobs", "--grace-days", "--disorder", *TOPIC, *RUNNER)),
     "close-days": (_close_days, ("--grace-days", "--disorder", *TOPIC, *RUNNER)),
     "flights-since": (_flights_since, ("--since", *TOPIC, *RUNNER)),
     "layovers": (_layovers, (*CLEAN, *TOPIC, *RUNNER)),

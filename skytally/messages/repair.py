@@ -5,6 +5,8 @@ them have fixed forms, against which every reading is checked. Usually a space f
 that settles it. Where it doesn't, the rest of the topic is asked which comma of a pair parts its two names.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +41,20 @@ def repair_shifted(messages: DataFrame) -> DataFrame:
     It is ``unchanged`` if nothing was shifted, ``repaired`` if the fields are back in place, and
     ``unrepairable`` if the message has too many fields but no single reading; that one is decoded as it came.
     """
-    readings = _with_readings(messages)
-    partings = Lookup(_partings(readings), ["pair"])
+    return typed_fields(repaired_fields(messages, whole_names(messages), MESSAGE_KEY), [*MESSAGE_KEY, "repair_status"])
+
+
+def whole_names(messages: DataFrame) -> DataFrame:
+    """Each ``name`` of an airline or airplane type in a message with the right number of fields."""
+    whole = with_fields(messages, []).where(F.array_size("fields") == len(SEGMENTS))
+    names = F.concat(F.slice("fields", _AIRLINES_AT + 1, 2), F.slice("fields", _AIRPLANES_AT + 1, 2))
+    return whole.select(F.explode(names).alias("name")).distinct()
+
+
+def repaired_fields(messages: DataFrame, names: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, ``fields`` and ``repair_status`` of each message, given the distinct known ``names``."""
+    readings = _with_readings(messages, keep)
+    partings = Lookup(_partings(readings, names), ["pair"])
     for pair in ("airlines", "airplanes"):
         answered = partings.join(readings.withColumn("pair", F.col(pair)), "left")
         readings = answered.withColumn(pair, _two_names(F.col("pair"), F.col("comma_no"))).drop("pair", "comma_no")
@@ -53,17 +67,17 @@ def repair_shifted(messages: DataFrame) -> DataFrame:
         .when(F.col("mended").isNull() & (F.array_size(fields) > len(SEGMENTS)), "unrepairable")
         .otherwise("unchanged")
     )
-    in_place = select_once(readings, [*MESSAGE_KEY, "fields"], {"mended": mended}).withColumns(
+    in_place = select_once(readings, [*keep, "fields"], {"mended": mended}).withColumns(
         {"repair_status": status, "fields": F.coalesce("mended", fields)}
     )
-    return typed_fields(in_place, [*MESSAGE_KEY, "repair_status"])
+    return in_place.drop("mended")
 
 
-def _with_readings(messages: DataFrame) -> DataFrame:
+def _with_readings(messages: DataFrame, passed: Sequence[str]) -> DataFrame:
     """Each message's ``fields`` and, where there are too many, its tail read ``by_spaces`` or else cut into parts."""
-    keep, size, tail = [*MESSAGE_KEY, "fields"], F.array_size("fields"), F.col("tail")
+    keep, size, tail = [*passed, "fields"], F.array_size("fields"), F.col("tail")
     too_long = F.when(size > len(SEGMENTS), F.array_join(F.slice("fields", _AIRLINES_AT + 1, size), ","))
-    tails = select_once(with_fields(messages, MESSAGE_KEY), keep, {"tail": too_long})
+    tails = select_once(with_fields(messages, passed), keep, {"tail": too_long})
     spaced = tails.withColumn("by_spaces", F.when(matches(tail, _SPACED_TAIL), F.split(tail, ",(?! )")))
 
     unsettled = F.when(F.col("by_spaces").isNull(), tail)
@@ -71,29 +85,20 @@ def _with_readings(messages: DataFrame) -> DataFrame:
     return select_once(spaced, [*keep, "by_spaces"], dict(zip(_PARTS, parts)))
 
 
-def _partings(readings: DataFrame) -> DataFrame:
+def _partings(readings: DataFrame, names: DataFrame) -> DataFrame:
     """For each distinct pair of names, the number of the comma that parts them, if one is likelier than the rest.
 
     A comma scores for each side that is a whole name in some well-formed message, and for not being followed by
     a space, as a comma within a name would be.
     """
-    is_whole = F.array_size("fields") == len(SEGMENTS)
-    whole_names = F.concat(F.slice("fields", _AIRLINES_AT + 1, 2), F.slice("fields", _AIRPLANES_AT + 1, 2))
-    seen = F.explode(F.when(is_whole, whole_names).otherwise(F.array("airlines", "airplanes")))
-    texts = checkpointed(readings.select(is_whole.alias("is_whole"), seen.alias("text")).dropna().distinct())
-    names = texts.where("is_whole").select(F.col("text").alias("name"), "is_whole")
-
     pair = F.col("pair")
-    commas = (
-        texts.where(~F.col("is_whole"))
-        .select(F.col("text").alias("pair"))
-        .withColumn("comma_no", F.explode(F.sequence(F.lit(1), F.regexp_count(pair, F.lit(",")))))
-    )
+    pairs = checkpointed(readings.select(F.explode(F.array("airlines", "airplanes")).alias("pair")).dropna().distinct())
+    commas = pairs.withColumn("comma_no", F.explode(F.sequence(F.lit(1), F.regexp_count(pair, F.lit(",")))))
     sides = commas.withColumn("name", F.explode(_two_names(pair, F.col("comma_no"))))
     is_tight = ~F.get(F.split(pair, ","), "comma_no").startswith(" ")
     could_be_names = F.bool_and(F.col("is_whole").isNotNull() | ~F.col("name").rlike(_HOLDS_A_FIELD))
     scores = (
-        look_up(sides, names, ["name"], "left")
+        look_up(sides, names.withColumn("is_whole", F.lit(True)), ["name"], "left")
         .groupBy("pair", "comma_no")
         .agg(F.when(could_be_names, 2 * F.count("is_whole") + 3 * is_tight.cast("int")).alias("score"))
         .dropna()

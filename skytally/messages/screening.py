@@ -18,7 +18,12 @@ def screen(messages: DataFrame) -> DataFrame:
     ``too_many_fields`` and ``bad_value``, for which ``bad_column`` names the first unreadable field.
     ``field_count`` is null where the payload can't be split.
     """
-    decoded = typed_fields(with_fields(messages, MESSAGES.names), [*MESSAGES.names, "fields"])
+    return screen_fields(with_fields(messages, MESSAGES.names)).drop("fields")
+
+
+def screen_fields(split: DataFrame) -> DataFrame:
+    """Like ``screen``, for messages that come with their ``fields``, which may have been repaired."""
+    decoded = typed_fields(split, split.columns)
 
     line = F.col("payload").cast("string")
     is_empty = F.coalesce(F.octet_length("payload"), F.lit(0)) == 0
@@ -29,7 +34,7 @@ def screen(messages: DataFrame) -> DataFrame:
         if not isinstance(column.dataType, StringType)
     ]
     findings = {"field_count": F.when(is_text, F.array_size("fields")), "unreadable": F.coalesce(*unreadable)}
-    examined = decoded.withColumns(findings).drop("fields")
+    examined = decoded.withColumns(findings)
 
     field_count = F.col("field_count")
     reason = (

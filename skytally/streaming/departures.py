@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import storage
-from skytally.functions.times import utc_date, utc_midnight
+from skytally.functions.times import utc_date
 from skytally.messages.codec import decode
 from skytally.reports.estimates import LEG_SKETCH_BITS
-from skytally.schemas import MESSAGES, MISSING
+from skytally.schemas import MISSING
+from skytally.sinks.store import Layout
 from skytally.sources.topic import Offsets, Topic
-from skytally.streaming.runner import State, StreamJob, StreamRunner, run_together
+from skytally.streaming.runner import StreamJob, StreamRunner
 
 AIRLINE = "first_segment_airline_name"
 AIRPORT = "first_segment_departure_airport_code"
@@ -33,42 +34,6 @@ def start_daily_airline_flights(messages: DataFrame, runner: StreamRunner) -> St
     return runner.replace("daily_airline_flights", daily_airline_flights(messages))
 
 
-def start_closed_days(
-    messages: DataFrame, runner: StreamRunner, grace_days: int = 1, disorder: str = "0 seconds"
-) -> StreamJob:
-    """Append each airline's daily count to ``closed_days`` once, ``grace_days`` after the day, and forget the day.
-
-    The clock is the latest ``sent_at`` seen, less the ``disorder`` by which messages may arrive out of that order.
-    Messages sent after their day has closed aren't counted; ``start_late_messages`` keeps them.
-    """
-    clocked = messages.withWatermark("sent_at", disorder)
-    on_time = _with_closing_time(clocked, grace_days).where(F.col("sent_at") < F.col("closes_at"))
-    # Days are closed by the sender's clock, not by departures, which may lie far ahead. Giving the closing time
-    # the watermark's column metadata makes Spark emit and evict a group when that clock passes it.
-    # The watermark starts in 1970, and would take any earlier day for one that has been emitted already.
-    closes_at = F.greatest("closes_at", F.timestamp_millis(F.lit(1)))
-    closes_at = closes_at.alias("closes_at", metadata=clocked.schema["sent_at"].metadata)
-    days = on_time.select(*_AIRLINE_DAY, closes_at).groupBy(*_AIRLINE_DAY, "closes_at")
-    return runner.append("closed_days", days.agg(F.count("*").alias("flights_count")).drop("closes_at"), State.SMALL)
-
-
-def start_late_messages(messages: DataFrame, runner: StreamRunner, grace_days: int = 1) -> StreamJob:
-    """Append to ``late_messages`` the messages that were sent too late for ``start_closed_days``."""
-    late = _with_closing_time(messages, grace_days).where(F.col("sent_at") >= F.col("closes_at"))
-    return runner.append("late_messages", late)
-
-
-def close_days(
-    messages: DataFrame, runner: StreamRunner, grace_days: int = 1, disorder: str = "0 seconds"
-) -> DataFrame:
-    """Run ``start_closed_days`` and ``start_late_messages`` with the same grace, and return the closed days."""
-    starters = {
-        "closed": lambda: start_closed_days(messages, runner, grace_days, disorder),
-        "late": lambda: start_late_messages(messages, runner, grace_days),
-    }
-    return run_together(starters)["closed"]
-
-
 def start_daily_flights_from(topic: Topic, offsets: Offsets, runner: StreamRunner) -> StreamJob:
     """Count flights per airline and day in ``daily_flights``, reading the topic from the given offsets on.
 
@@ -104,19 +69,15 @@ def start_airport_load(
         .select("airport", "window.*", "departures", "connecting_departures")
         .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
-    return runner.upsert("airport_load", load, ["airport", "window_start"], State.LARGE)
+    layout = Layout(is_large=True, week_of="window_start")
+    return runner.upsert("airport_load", load, ["airport", "window_start"], layout)
 
 
-def _by_departure_day(messages: DataFrame, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    departures = decode(messages, [AIRLINE, DEPARTURE, *columns], keep).dropna(subset=DEPARTURE)
+def _by_departure_day(messages: DataFrame, *columns: str) -> DataFrame:
+    departures = decode(messages, [AIRLINE, DEPARTURE, *columns]).dropna(subset=DEPARTURE)
     return departures.withColumn("departure_day", utc_date(DEPARTURE))
 
 
-def _with_closing_time(messages: DataFrame, grace_days: int) -> DataFrame:
-    departures = _by_departure_day(messages, keep=tuple(MESSAGES.names))
-    return departures.withColumn("closes_at", utc_midnight(F.date_add("departure_day", 1 + grace_days)))
-
-
 def _remembered(spark: SparkSession, offsets: Offsets, path: str) -> Offsets:
     """The offsets saved at ``path``; the given ones, which are saved now, if there are none."""
     if not storage.is_complete(spark, path):

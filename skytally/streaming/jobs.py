@@ -1,6 +1,6 @@
 """The streaming jobs that need nothing but the messages, by the name of their result table."""
 
-from skytally.streaming import departures, intake, schedules, totals, waves
+from skytally.streaming import closed_days, corrections, departures, intake, schedules, totals, waves
 
 TOPIC_JOBS = {
     "decoded_messages": intake.start_decoding,
@@ -9,8 +9,8 @@ TOPIC_JOBS = {
     "airplane_type_totals": totals.start_airplane_type_totals,
     "airplane_type_history": totals.start_totals_history,
     "daily_airline_flights": departures.start_daily_airline_flights,
-    "closed_days": departures.start_closed_days,
-    "late_messages": departures.start_late_messages,
+    "corrected_totals": corrections.start_corrected_totals,
+    "closed_days": closed_days.start_closed_days,
     "daily_legs": departures.start_daily_legs,
     "airport_load": departures.start_airport_load,
     "departure_waves": waves.start_departure_waves,

@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.messages.audit import offsets_at
 from skytally.messages.publishing import publish
+from skytally.messages.repair import whole_names
 from skytally.messages.screening import FAULT
 from skytally.schemas import MESSAGE_KEY
 from skytally.sources import tables
 from skytally.sources.topic import FolderTopic
 from skytally.storage import scratch_folder
-from skytally.streaming import departures, intake, layovers, recent_quotes, schedules, totals, waves
+from skytally.streaming import (
+    closed_days,
+    corrections,
+    departures,
+    intake,
+    layovers,
+    recent_quotes,
+    schedules,
+    totals,
+    waves,
+)
 from skytally.streaming.runner import scratch_runner
 
 NEW_YEAR_2023 = datetime(2023, 1, 1, tzinfo=UTC)
@@ -48,14 +59,20 @@ def stream_airplane_type_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return totals.start_airplane_type_totals(_messages(spark, data_dir), scratch_runner(spark)).finish()
 
 
+def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals per airline and airplane type from repaired messages, with each leg counted by its latest one."""
+    topic = tables.flight_messages(spark, data_dir)
+    return corrections.start_corrected_totals(topic.stream(), scratch_runner(spark), whole_names(topic.read())).finish()
+
+
 def stream_daily_airline_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per airline and day of departure."""
     return departures.start_daily_airline_flights(_messages(spark, data_dir), scratch_runner(spark)).finish()
 
 
 def stream_daily_flights_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flights per airline on the days that have closed. Late messages go to a table of their own."""
-    return departures.close_days(_messages(spark, data_dir), scratch_runner(spark))
+    """Flights per airline on the days that have closed. Late and overtaken messages go to a table of their own."""
+    return closed_days.start_closed_days(_messages(spark, data_dir), scratch_runner(spark)).finish()
 
 
 def stream_daily_flights_from_offsets(spark: SparkSession, data_dir: str, since: datetime = NEW_YEAR_2023) -> DataFrame:

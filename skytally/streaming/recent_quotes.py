@@ -5,20 +5,21 @@ streams in its state store for ever, each leg in one task. This job keeps the tw
 and after each batch joins what is new on one side with the days of the other side that it can reach.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.times import utc_date
 from skytally.messages.codec import decode
 from skytally.operators.copies import RepeatingLookup, count_copies
 from skytally.schemas import MESSAGE_KEY
-from skytally.sinks.store import Log
 from skytally.streaming.runner import StreamJob, StreamRunner, reusing_batch
+from skytally.streaming.state import DailyHistory
 from skytally.zones.cleansing import quotes
 
 _MESSAGE = [*MESSAGE_KEY, "leg_id", "sent_day"]
 _QUOTE = ["leg_id", "search_date", "total_fare", "seats_remaining"]
 _PAIR = [*MESSAGE_KEY, *_QUOTE]
+_DAYS = ("sent_day", "search_date")
 
 
 def start_recent_quotes(messages: DataFrame, raw_offers: DataFrame, runner: StreamRunner, days: int = 7) -> StreamJob:
@@ -27,39 +28,27 @@ def start_recent_quotes(messages: DataFrame, raw_offers: DataFrame, runner: Stre
     sent = decoded.withColumn("sent_day", utc_date("sent_at")).select(*_MESSAGE)
     arrivals = sent.unionByName(quotes(raw_offers).select(*_QUOTE), allowMissingColumns=True)
     pairs = runner.store.log("recent_quotes")
-    seen_messages, seen_quotes = runner.store.log("seen_messages"), runner.store.log("seen_quotes")
+    seen_messages = DailyHistory(messages.sparkSession, runner.progress_of("seen_messages"), "sent_day")
+    seen_quotes = DailyHistory(messages.sparkSession, runner.progress_of("seen_quotes"), "search_date")
 
     @reusing_batch
     def join(batch: DataFrame, batch_id: int) -> None:
-        all_messages = _extended(seen_messages, batch.select(*_MESSAGE).dropna(), batch_id)
-        all_quotes = _extended(seen_quotes, count_copies(batch.select(*_QUOTE).dropna()), batch_id)
-        ends = [F.unix_date(end(day)) for day in ("sent_day", "search_date") for end in (F.min, F.max)]
-        first_sent, last_sent, first_quoted, last_quoted = batch.agg(*ends).first()
-
-        is_new = F.col("batch_id") == batch_id
-        quotes_in_reach = all_quotes.where(_within("search_date", first_sent, last_sent, -days))
-        matches = _matches(all_messages.where(is_new), quotes_in_reach, days)
-        if batch_id > 0:
-            waiting = all_messages.where(~is_new & _within("sent_day", first_quoted, last_quoted, days))
-            matches = matches.union(_matches(waiting, all_quotes.where(is_new), days))
+        new_messages, new_quotes = batch.select(*_MESSAGE).dropna(), count_copies(batch.select(*_QUOTE).dropna())
+        sent_days, search_days = batch.agg(*[F.collect_set(F.unix_date(day)) for day in _DAYS]).first()
+        seen_messages.extend(new_messages, batch_id)
+        seen_quotes.extend(new_quotes, batch_id)
+
+        quoted = seen_quotes.read(new_quotes.schema, (day - back for day in sent_days for back in range(days + 1)))
+        matches = _matches(new_messages, quoted, days)
+        if batch_id > 0 and search_days:
+            reach = (day + ahead for day in search_days for ahead in range(days + 1))
+            waiting = seen_messages.read(new_messages.schema, reach).where(F.col("batch_id") < batch_id)
+            matches = matches.union(_matches(waiting, new_quotes, days))
         pairs.append(matches, batch_id)
 
     return StreamJob(runner.start("recent_quotes", arrivals, "append", join), pairs, arrivals.select(*_PAIR).schema)
 
 
-def _extended(history: Log, rows: DataFrame, batch_id: int) -> DataFrame:
-    history.append(rows, batch_id)
-    return history.read(rows.withColumn("batch_id", F.lit(batch_id).cast("long")).schema)
-
-
-def _within(day: str, first: int | None, last: int | None, reach: int) -> Column:
-    """Whether the day lies in a range of day numbers, lengthened by ``reach`` at its end or, if negative, its start."""
-    if first is None:
-        return F.lit(False)
-    limits = (first + min(reach, 0), last + max(reach, 0))
-    return F.col(day).between(*[F.date_from_unix_date(F.lit(limit)) for limit in limits])
-
-
 def _matches(messages: DataFrame, counted_quotes: DataFrame, days: int) -> DataFrame:
     """Join on leg and day, so that a message meets none of its leg's quotes but those that it is paired with."""
     search_dates = F.explode(F.array(*[F.date_sub("sent_day", back) for back in range(days + 1)]))

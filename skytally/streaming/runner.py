@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from skytally.session import shuffle_partitions, temporary_settings, unchosen
 from skytally.sinks.folder import scratch_store
-from skytally.sinks.store import Readable, Store
+from skytally.sinks.store import Layout, Readable, Store
 from skytally.storage import scratch_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -39,14 +39,13 @@ class State(Enum):
     LARGE = auto()
 
 
-@dataclass
+@dataclass(frozen=True)
 class StreamJob:
     """A started stream and its result table."""
 
     query: StreamingQuery
     table: Readable
     schema: StructType
-    _checked_batch_id: int = field(default=-1, init=False)
 
     def result(self) -> DataFrame:
         """The result table as it stands."""
@@ -54,25 +53,9 @@ class StreamJob:
 
     def finish(self) -> DataFrame:
         """Wait until the stream ends, raise its error if it failed, and return its result table."""
-        while not self.wait(seconds=60):
-            pass
+        self.query.awaitTermination()
         return self.result()
 
-    def wait(self, seconds: int) -> bool:
-        """Wait that long at most and tell whether the stream has ended. Warn of what a watermark has dropped."""
-        has_ended = self.query.awaitTermination(seconds)
-        latest = self.query.lastProgress
-        if latest and latest.batchId > self._checked_batch_id and "watermark" in latest.eventTime:
-            self._warn_of_dropped_groups()
-        return has_ended
-
-    def _warn_of_dropped_groups(self) -> None:
-        for batch in self.query.recentProgress:
-            if batch.batchId > self._checked_batch_id and "addBatch" in batch.durationMs:
-                self._checked_batch_id = batch.batchId
-                if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                    _log.warning("Batch %d dropped %d groups from behind the watermark.", batch.batchId, dropped)
-
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -88,19 +71,19 @@ class StreamRunner:
     progress_folder: str
     interval: str | None = None
 
-    def append(self, name: str, rows: DataFrame, state: State = State.NONE) -> StreamJob:
-        """Append the rows that each batch completes."""
+    def append(self, name: str, rows: DataFrame) -> StreamJob:
+        """Append the rows of each batch."""
         log = self.store.log(name)
-        return StreamJob(self.start(name, rows, "append", log.append, state), log, rows.schema)
+        return StreamJob(self.start(name, rows, "append", log.append), log, rows.schema)
 
     def append_changes(self, name: str, groups: DataFrame, state: State = State.SMALL) -> StreamJob:
         """Append the groups that each batch changes."""
         log = self.store.log(name)
         return StreamJob(self.start(name, groups, "update", log.append, state), log, groups.schema)
 
-    def upsert(self, name: str, groups: DataFrame, keys: Sequence[str], state: State = State.SMALL) -> StreamJob:
+    def upsert(self, name: str, groups: DataFrame, keys: Sequence[str], layout: Layout = Layout()) -> StreamJob:
         """Merge the groups that each batch changes into the table, by key."""
-        table = self.store.keyed(name, keys)
+        table, state = self.store.keyed(name, keys, layout), State.LARGE if layout.is_large else State.SMALL
         query = self.start(name, groups, "update", lambda changed, _: table.upsert(changed), state)
         return StreamJob(query, table, groups.schema)
 
@@ -165,7 +148,7 @@ def run_together(starters: Mapping[str, Callable[[], StreamJob]]) -> dict[str, D
             started.callback(jobs[name].query.stop)
         running = list(jobs.values())
         while running:
-            running = [job for job in running if not job.wait(seconds=2)]
+            running = [job for job in running if not job.query.awaitTermination(2)]
     return {name: job.result() for name, job in jobs.items()}
 
 

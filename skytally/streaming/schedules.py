@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skytally.functions.times import minutes_between
 from skytally.messages.codec import decode
 from skytally.schemas import MESSAGE_KEY, MISSING
+from skytally.sinks.store import Layout
 from skytally.streaming.departures import DEPARTURE
-from skytally.streaming.runner import State, StreamJob, StreamRunner
+from skytally.streaming.runner import StreamJob, StreamRunner
 
 _EQUIPMENT = "first_segment_equipment_description"
 _SENDING_ORDER = ["sent_at", *MESSAGE_KEY]
@@ -43,4 +44,4 @@ def schedule_changes(messages: DataFrame) -> DataFrame:
 
 def start_schedule_changes(messages: DataFrame, runner: StreamRunner) -> StreamJob:
     """Upsert the legs that each batch revises into ``schedule_changes``."""
-    return runner.upsert("schedule_changes", schedule_changes(messages), ["leg_id"], State.LARGE)
+    return runner.upsert("schedule_changes", schedule_changes(messages), ["leg_id"], Layout(is_large=True))

@@ -2,7 +2,7 @@
 
 A message may come however late and join two waves, so no wave is ever final, and Spark's session windows would
 have to emit all waves after every batch. Here the result table is the only state: a batch is merged with the
-stored waves of the airlines and airports that it touches, and replaces just those.
+stored waves that lie within the gap of its departures, and only the weeks in which those end are rewritten.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from skytally.functions.parsing import known
 from skytally.functions.times import MICROS_PER_MINUTE
 from skytally.messages.codec import decode
+from skytally.sinks.store import Layout
+from skytally.storage import checkpointed
 from skytally.streaming.departures import AIRLINE, AIRPORT, DEPARTURE
-from skytally.streaming.runner import StreamJob, StreamRunner, reusing_batch
+from skytally.streaming.runner import StreamJob, StreamRunner
+from skytally.streaming.state import BatchNotes
 
 _STATION = ["airline_name", "airport"]
 
@@ -20,23 +23,35 @@ _STATION = ["airline_name", "airport"]
 def start_departure_waves(messages: DataFrame, runner: StreamRunner, gap_minutes: int = 30) -> StreamJob:
     """Keep ``departure_waves`` current. In a wave, each departure follows the last by at most ``gap_minutes``."""
     gap = gap_minutes * MICROS_PER_MINUTE
-    table = runner.store.keyed("departure_waves", _STATION)
+    table = runner.store.keyed("departure_waves", [*_STATION, "last_departure"], Layout(week_of="last_departure"))
+    notes = BatchNotes(messages.sparkSession, runner.progress_of("wave_changes"))
     decoded = decode(messages, [AIRLINE, AIRPORT, DEPARTURE])
     departures = decoded.select(known(AIRLINE), known(AIRPORT), DEPARTURE).toDF(*_STATION, "departure").dropna()
     waves = _bursts(departures, gap)
-    stored_schema = waves.withColumn("merged_batch", F.lit(0).cast("long")).schema
 
-    @reusing_batch
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(stored_schema)
-        if stored.where(F.col("merged_batch") == batch_id).isEmpty():
-            touched = stored.join(batch.select(*_STATION).distinct(), _STATION, "semi").drop("merged_batch")
-            merged = _joined_up(_bursts(batch, gap).unionByName(touched), gap)
-            table.upsert(merged.withColumn("merged_batch", F.lit(batch_id).cast("long")))
+        bursts = checkpointed(_bursts(batch, gap))
+        touched = _near(table.read(waves.schema), bursts, gap)
+        merged = _joined_up(bursts.unionByName(touched), gap).withColumn("is_current", F.lit(True))
+        changes = notes.decided(merged.unionByName(touched.withColumn("is_current", F.lit(False))), batch_id)
+        table.upsert(changes.where("is_current").drop("is_current"), removed=changes.where("NOT is_current"))
 
     return StreamJob(runner.start("departure_waves", departures, "append", merge), table, waves.schema)
 
 
+def _near(waves: DataFrame, bursts: DataFrame, gap: int) -> DataFrame:
+    """The waves within the gap of a burst at their station. The scan skips all that ended before the first burst."""
+    reach = bursts.select(
+        *_STATION,
+        (F.unix_micros("first_departure") - gap).alias("from"),
+        (F.unix_micros("last_departure") + gap).alias("to"),
+    )
+    earliest = F.lit(reach.agg(F.min("from")).first()[0]).cast("long")
+    recent = waves.where(F.col("last_departure") >= F.timestamp_micros(earliest))
+    overlap = [F.unix_micros("last_departure") >= reach["from"], F.unix_micros("first_departure") <= reach["to"]]
+    return recent.join(reach, [recent[key] == reach[key] for key in _STATION] + overlap, "semi")
+
+
 def _bursts(departures: DataFrame, gap: int) -> DataFrame:
     """Departures merged per slot of the gap's length, within which they must be of one wave.
 

@@ -13,7 +13,7 @@ from skytally.streaming.jobs import TOPIC_JOBS
 from skytally.streaming.layovers import start_layovers
 from skytally.streaming.recent_quotes import start_recent_quotes
 from tests import odd_tables
-from tests.building import Feed, arrow_table
+from tests.building import Feed, arrow_table, forget_last_commit
 from tests.comparing import assert_matches_sql, assert_same, rows_of, run_sql
 
 ODD = odd_tables.generate()
@@ -46,12 +46,6 @@ def run_roughly(spark, tmp_path, runner):
     return run
 
 
-def forget_last_commit(progress: Path) -> None:
-    last = max((progress / "commits").glob("[0-9]"))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_on_the_topic(run_roughly, odd_data, name):
     expected = run_sql(statement(STATEMENTS[name]), odd_data)

@@ -41,27 +41,6 @@ def test_the_history_gains_only_the_totals_that_a_batch_changes(feed, runner, st
     assert_rows(history.select("batch_month", departures.AIRLINE, "num_of_flights"), expected)
 
 
-def test_a_day_is_emitted_when_it_closes_and_then_forgotten(feed, runner):
-    feed.send(message(payload(), 0, sent="2023-01-10 07:00"), message(payload(), 1, sent="2023-01-11 23:59:59.999999"))
-    assert_rows(departures.start_closed_days(feed.topic.stream(), runner).finish(), [])
-
-    feed.send(message(payload(), 2, sent="2023-01-12 00:00"))
-    job = departures.start_closed_days(feed.topic.stream(), runner)
-    assert_rows(job.finish(), [("Delta", day("2023-01-10"), 2)])
-    assert job.query.lastProgress.stateOperators[0].numRowsTotal == 0
-    late = departures.start_late_messages(feed.topic.stream(), runner).finish()
-    assert_rows(late.select("msg_offset", "payload"), [(2, payload().encode())])
-
-
-@pytest.mark.parametrize(("disorder", "counted"), [("0 seconds", 1), ("5 days", 2)])
-def test_a_message_far_out_of_order_counts_only_within_the_allowance(feed, runner, caplog, disorder, counted):
-    for offset, sent in enumerate(["2023-01-10", "2023-01-13", "2023-01-14", "2023-01-10", "2023-02-01"]):
-        feed.send(message(payload(), offset, sent))
-    closed = departures.start_closed_days(feed.topic.stream(), runner, disorder=disorder).finish()
-    assert_rows(closed, [("Delta", day("2023-01-10"), counted)])
-    assert ("behind the watermark" in caplog.text) == (counted == 1)
-
-
 def test_saved_progress_wins_over_a_new_starting_position(feed, runner):
     sendings = ["2022-12-30", "2023-01-01", "2022-11-01"]
     feed.send(*[message(payload(), n, sent) for n, sent in enumerate(sendings)], message(payload(), 5, "2022-12-31", 1))
