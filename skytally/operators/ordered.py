@@ -26,13 +26,20 @@ _PLACE_BITS = 33
 
 
 def with_running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], amount: str, name: str, slices: int | None = None
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amount: str,
+    name: str,
+    slices: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add ``sum(amount) over (partition by group order by order)``; rows that tie share one total.
 
-    The rows are read three times, shuffled once and never stored. ``amount`` must not be null.
+    The rows are counted unless their ``row_count`` is known, read three times, shuffled once and never stored.
+    ``amount`` must not be null.
     """
-    sliced, slices = in_slices(rows, [*group, *order], slices)
+    sliced, slices = in_slices(rows, [*group, *order], slices, row_count)
     on_cut, group_key = F.col("_on_cut"), F.struct(*group)
 
     # Only the first group of a slice can have begun earlier, and only its last can lie on the cut. So there are
@@ -73,12 +80,14 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], name: str, sl
     return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(position.alias(name), *rows.columns)
 
 
-def in_slices(rows: DataFrame, order: Sequence[str], slices: int | None = None) -> tuple[DataFrame, int]:
+def in_slices(
+    rows: DataFrame, order: Sequence[str], slices: int | None = None, row_count: int | None = None
+) -> tuple[DataFrame, int]:
     """The rows with their ``_slice`` of the sort order, and the number of slices. Nothing is shuffled yet.
 
     A row's slice is the number of cuts below its key, found by binary search. ``_on_cut`` tells if the key is a cut.
     """
-    row_count, key = rows.count(), F.struct(*order)
+    row_count, key = row_count or rows.count(), F.struct(*order)
     slices = slices or _slices_for(rows.sparkSession, row_count)
     cuts = _cuts(rows, key, row_count, slices)
     sliced = rows.withColumns({"_key": key, "_slice": F.lit(0)})

@@ -7,10 +7,10 @@ all offers of the busiest one to a single task.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.exact import cents, fraction_order, mean, ratio
+from skytally.functions.exact import cents, fraction_order, ratio
 from skytally.functions.times import month_label, month_start
 from skytally.operators.lookup import look_up
 from skytally.operators.ordered import with_running_total
@@ -18,23 +18,30 @@ from skytally.schemas import ROUTE
 from skytally.sinks.store import Store, saved
 
 
-def route_avg_base_fare(offers: DataFrame) -> DataFrame:
+def route_days(offers: DataFrame) -> DataFrame:
+    """One row of figures per route and flight date. Reports that are given these ``days`` aggregate them instead."""
+    merged = [combine(name).alias(name) for name, (combine, _) in _figures().items()]
+    return _tallies(offers, None).groupBy(*ROUTE, "flight_date").agg(*merged)
+
+
+def route_avg_base_fare(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The mean base fare of each route."""
-    return offers.groupBy(*ROUTE).agg(mean("base_fare").alias("avg_base_fare"))
+    return _tallies(offers, days).groupBy(*ROUTE).agg(_mean("base_income").alias("avg_base_fare"))
 
 
-def route_duration_stats(offers: DataFrame) -> DataFrame:
+def route_duration_stats(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The shortest, longest and mean travel time of each route, in minutes."""
-    return offers.groupBy(*ROUTE).agg(
-        F.min("travel_duration").alias("min_travel_duration"),
-        F.max("travel_duration").alias("max_travel_duration"),
-        mean("travel_duration").alias("avg_travel_duration"),
+    routes = _tallies(offers, days).groupBy(*ROUTE)
+    return routes.agg(
+        F.min("fewest_minutes").alias("min_travel_duration"),
+        F.max("most_minutes").alias("max_travel_duration"),
+        _mean("minutes").alias("avg_travel_duration"),
     )
 
 
-def offer_fare_difference(offers: DataFrame) -> DataFrame:
+def offer_fare_difference(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """How far each offer's total fare lies above or below the mean of its route."""
-    routes = offers.groupBy(*ROUTE).agg(F.sum("total_fare").alias("income"), F.count("*").alias("offers"))
+    routes = _tallies(offers, days).groupBy(*ROUTE).agg(*_sums("income", "offers"))
     # Subtracting before dividing makes the difference exactly 0 where the fare equals the mean.
     difference = ratio(F.col("total_fare") * F.col("offers") - F.col("income"), F.col("offers"))
     return look_up(offers.select("leg_id", *ROUTE, "total_fare"), routes, ROUTE).select(
@@ -42,11 +49,11 @@ def offer_fare_difference(offers: DataFrame) -> DataFrame:
     )
 
 
-def route_daily_cumulative_income(offers: DataFrame) -> DataFrame:
+def route_daily_cumulative_income(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each route's income per flight date, and its running total."""
-    days = offers.groupBy(*ROUTE, "flight_date").agg(F.sum("total_fare").alias("income"))
+    daily = _tallies(offers, days).groupBy(*ROUTE, "flight_date").agg(*_sums("income"))
     so_far = F.sum("income").over(Window.partitionBy(*ROUTE).orderBy("flight_date"))
-    return days.select(
+    return daily.select(
         *ROUTE,
         "flight_date",
         F.col("income").cast("double").alias("total_income"),
@@ -54,11 +61,9 @@ def route_daily_cumulative_income(offers: DataFrame) -> DataFrame:
     )
 
 
-def airport_non_stop_ranking(offers: DataFrame) -> DataFrame:
+def airport_non_stop_ranking(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Starting airports ranked by their share of non-stop offers. Equal shares have the same rank."""
-    airports = offers.groupBy("starting_airport").agg(
-        F.count_if("is_non_stop").alias("non_stop"), F.count("*").alias("offers")
-    )
+    airports = _tallies(offers, days).groupBy("starting_airport").agg(*_sums("non_stop", "offers"))
     non_stop, all_offers = F.col("non_stop"), F.col("offers")
     return airports.select(
         "starting_airport",
@@ -67,21 +72,17 @@ def airport_non_stop_ranking(offers: DataFrame) -> DataFrame:
     )
 
 
-def offer_route_distance_range(offers: DataFrame) -> DataFrame:
+def offer_route_distance_range(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each offer's distance beside the shortest and the longest on its route."""
-    distances = offers.select(*ROUTE, "total_travel_distance")
-    ranges = distances.groupBy(*ROUTE).agg(
-        F.min("total_travel_distance").alias("min_travel_distance"),
-        F.max("total_travel_distance").alias("max_travel_distance"),
-    )
-    return look_up(distances, ranges, ROUTE)
+    ends = [F.min("fewest_miles").alias("min_travel_distance"), F.max("most_miles").alias("max_travel_distance")]
+    ranges = _tallies(offers, days).groupBy(*ROUTE).agg(*ends)
+    return look_up(offers.select(*ROUTE, "total_travel_distance"), ranges, ROUTE)
 
 
-def monthly_route_max_fare_ranking(offers: DataFrame) -> DataFrame:
+def monthly_route_max_fare_ranking(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The routes of each month, numbered by their highest total fare. Ties go by airport codes."""
-    routes = offers.groupBy(*ROUTE, month_start("flight_date").alias("first_day")).agg(
-        F.max("total_fare").alias("highest")
-    )
+    months = _tallies(offers, days).groupBy(*ROUTE, month_start("flight_date").alias("first_day"))
+    routes = months.agg(F.max("highest").alias("highest"))
     dearest_first = Window.partitionBy("first_day").orderBy(F.desc("highest"), *ROUTE)
     return routes.select(
         *ROUTE,
@@ -91,12 +92,12 @@ def monthly_route_max_fare_ranking(offers: DataFrame) -> DataFrame:
     )
 
 
-def offer_running_airport_income(offers: DataFrame) -> DataFrame:
+def offer_running_airport_income(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each offer with its airport's income so far, by date, fare and leg. Tied offers show the same total."""
     order = ["flight_date", "total_fare", "leg_id"]
-    running = with_running_total(
-        offers.select("starting_airport", *order), ["starting_airport"], order, "total_fare", "cumulative_income"
-    )
+    fares = offers.select("starting_airport", *order)
+    count = None if days is None else days.agg(F.sum("offers")).first()[0]
+    running = with_running_total(fares, ["starting_airport"], order, "total_fare", "cumulative_income", row_count=count)
     return running.select(
         "leg_id",
         "starting_airport",
@@ -106,19 +107,19 @@ def offer_running_airport_income(offers: DataFrame) -> DataFrame:
     )
 
 
-def airport_monthly_cumulative_income(offers: DataFrame) -> DataFrame:
+def airport_monthly_cumulative_income(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each starting airport's income per month, and its running total."""
-    report = with_cumulative_income(airport_monthly_income(offers))
+    report = with_cumulative_income(airport_monthly_income(offers, days))
     return report.withColumns({name: F.col(name).cast("double") for name in ("total_income", "cumulative_income")})
 
 
-def offer_airport_mean_fare_rank(offers: DataFrame) -> DataFrame:
+def offer_airport_mean_fare_rank(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Each offer with its airport's mean total fare, and its rank among all offers by that mean.
 
     The rank is 1 plus the offers of all cheaper airports, so only the airports need to be sorted.
     """
     income, count = F.col("income"), F.col("offers")
-    totals = offers.groupBy("starting_airport").agg(F.sum("total_fare").alias("income"), F.count("*").alias("offers"))
+    totals = _tallies(offers, days).groupBy("starting_airport").agg(*_sums("income", "offers"))
     by_mean = Window.orderBy("exact_mean")
     tied = by_mean.rangeBetween(Window.currentRow, Window.currentRow)
     airports = totals.withColumn("exact_mean", fraction_order(cents(income), count)).select(
@@ -129,12 +130,10 @@ def offer_airport_mean_fare_rank(offers: DataFrame) -> DataFrame:
     return look_up(offers.select("starting_airport"), airports, ["starting_airport"])
 
 
-def airport_monthly_income(offers: DataFrame) -> DataFrame:
+def airport_monthly_income(offers: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """The exact ``total_income`` per starting airport and month."""
-    months = offers.groupBy("starting_airport", month_start("flight_date").alias("month")).agg(
-        F.sum("total_fare").alias("total_income")
-    )
-    return months.withColumn("month", month_label("month"))
+    months = _tallies(offers, days).groupBy("starting_airport", month_start("flight_date").alias("month"))
+    return months.agg(F.sum("income").alias("total_income")).withColumn("month", month_label("month"))
 
 
 def with_cumulative_income(monthly_income: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def with_cumulative_income(monthly_income: DataFrame) -> DataFrame:
     return monthly_income.withColumn("cumulative_income", so_far)
 
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     report.__name__: report
     for report in (
         route_avg_base_fare,
@@ -166,7 +165,38 @@ def check_report_names(names: Sequence[str]) -> None:
         raise ValueError(f"No report is named {', '.join(unknown)}. Choose from: {', '.join(REPORTS)}")
 
 
-def store_report(name: str, offers: DataFrame, store: Store) -> DataFrame:
+def store_report(name: str, offers: DataFrame, store: Store, days: DataFrame | None = None) -> DataFrame:
     """Replace the result table of the named report, and return the rows that it now holds."""
     check_report_names([name])
-    return saved(REPORTS[name](offers), store.table(name))
+    return saved(REPORTS[name](offers, days), store.table(name))
+
+
+def _figures() -> dict[str, tuple[Callable[[str], Column], Column]]:
+    """What the reports need to know of a set of offers: how each figure is combined, and its value for one offer."""
+    return {
+        "offers": (F.sum, F.lit(1)),
+        "non_stop": (F.sum, F.when(F.col("is_non_stop"), 1).otherwise(0)),
+        "base_income": (F.sum, F.col("base_fare")),
+        "income": (F.sum, F.col("total_fare")),
+        "highest": (F.max, F.col("total_fare")),
+        "minutes": (F.sum, F.col("travel_duration")),
+        "fewest_minutes": (F.min, F.col("travel_duration")),
+        "most_minutes": (F.max, F.col("travel_duration")),
+        "fewest_miles": (F.min, F.col("total_travel_distance")),
+        "most_miles": (F.max, F.col("total_travel_distance")),
+    }
+
+
+def _tallies(offers: DataFrame, days: DataFrame | None) -> DataFrame:
+    """Rows of figures to aggregate. Without ``days`` each offer is one, and Spark reads only the columns used."""
+    if days is not None:
+        return days
+    return offers.select(*ROUTE, "flight_date", *[value.alias(name) for name, (_, value) in _figures().items()])
+
+
+def _sums(*figures: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in figures]
+
+
+def _mean(figure: str) -> Column:
+    return ratio(F.sum(figure), F.sum("offers"))

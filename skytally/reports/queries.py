@@ -1,12 +1,14 @@
 """The reports, run on the tables of a data folder. What they store goes to a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.reports import curated, estimates, flights, income, routes, shopping, trends
+from skytally.sinks.database import Database, in_process_database
 from skytally.sinks.folder import scratch_store
 from skytally.sinks.store import saved
 from skytally.sources import tables
-from skytally.zones.cleansing import quotes
+from skytally.zones.cleansing import cleanse, quotes
 
 
 def route_avg_base_fare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +157,26 @@ def airline_peak_airborne(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.peak_airborne(tables.flight_segments(spark, data_dir))
 
 
+def replace_database_table(
+    spark: SparkSession, data_dir: str, database: Database | None = None, table_name: str = "route_daily_income"
+) -> DataFrame:
+    """A database table loaded from all offers, then replaced from the non-stop ones. By default it is in memory."""
+    offers = tables.clean_offers(spark, data_dir)
+    table = (database or in_process_database(spark)).table(table_name)
+    table.replace(routes.daily_income(offers))
+    reloaded = saved(routes.daily_income(offers.where("is_non_stop")), table)
+    return reloaded.withColumn("total_income", F.col("total_income").cast("double"))
+
+
+def refresh_monthly_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly income, brought up to date with the raw offers. Submitting them twice adds them once."""
+    report = income.MonthlyIncomeReport(scratch_store(spark))
+    report.start_from(tables.clean_offers(spark, data_dir))
+    delivery = cleanse(tables.raw_offers(spark, data_dir))
+    report.add(delivery, "raw_offers")
+    report.add(delivery, "raw_offers")
+    return report.read()
+
+
 def _stored_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return curated.store_report(name, tables.clean_offers(spark, data_dir), scratch_store(spark))

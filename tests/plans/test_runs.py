@@ -70,6 +70,19 @@ def test_running_one_report_leaves_the_others_alone(spark, delivery, store):
     assert_rows(store.table("route_avg_base_fare").read(schema), [("ATL", "LAX", 80.0)])
 
 
+def test_all_ten_reports_together_scan_the_zone_at_most_seven_times(spark, small_data, runner, monkeypatch):
+    offers, scanned = tables.clean_offers(spark, small_data), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(CleanZone, "read", lambda _: offers.mapInArrow(counting, offers.schema))
+    run_reports(CleanZone(spark, "unused"), runner.store, list(REPORTS))
+    assert offers.count() <= scanned.value <= 7 * offers.count()
+
+
 @pytest.mark.parametrize("name", ["offer_running_airport_income", "offer_fare_difference", "export_sorted_offers"])
 def test_results_survive_every_task_failing_once(spark, odd_data, runner, no_broadcasts, name):
     def fail_once(batches):
