@@ -4,6 +4,7 @@ from skytally.catalog import named_queries
 from skytally.cli.options import CLEAN, DELIVERY, RAW, RESULTS, TOPIC, Settings
 from skytally.messages.publishing import publish, read_segment_file
 from skytally.plans.control_totals import control_totals
+from skytally.plans.intake import IntakeLimits, take_in
 from skytally.plans.runs import run_batch, run_reports
 from skytally.reports.income import MonthlyIncomeReport
 from skytally.zones.cleansing import cleanse, cleanse_zone
@@ -11,6 +12,7 @@ from skytally.zones.deliveries import MonthlyZone
 from skytally.zones.landing import land
 from skytally.zones.latest_offers import LatestOffers
 from skytally.zones.quality import cleanse_with_quarantine
+from skytally.zones.star_schema import OfferStar
 
 
 def _land(settings: Settings) -> None:
@@ -59,6 +61,20 @@ def _reload_months(settings: Settings) -> None:
     zone.reload(cleanse(settings.raw_zone().read()), settings.args.delivery)
 
 
+def _intake(settings: Settings) -> None:
+    """Land and cleanse a delivery, and reload only the months in which it resembles the stored offers."""
+    args = settings.args
+    zone, limits = MonthlyZone(settings.spark, args.monthly), IntakeLimits(args.suspect_percent)
+    report = take_in(settings.delivery(), args.delivery, zone, settings.store(), limits)
+    report.select("month", "decision").distinct().orderBy("month").show(truncate=False)
+
+
+def _load_star(settings: Settings) -> None:
+    """Add the cleaned zone's offers to the fact and dimension tables, once."""
+    if not OfferStar(settings.store()).load(settings.clean_zone().read(), settings.args.delivery):
+        print(f"The star schema already includes {settings.args.delivery}.")
+
+
 def _grow_zone(settings: Settings) -> None:
     """Add the raw zone's delivery to the zone that route-layovers joins."""
     settings.growing_zone().add(cleanse(settings.raw_zone().read()), settings.args.version)
@@ -91,6 +107,8 @@ COMMANDS = {
     "start-tables": (_start_tables, (*CLEAN, *RESULTS)),
     "update-tables": (_update_tables, (*RAW, "--delivery", *RESULTS)),
     "reload-months": (_reload_months, (*RAW, "--delivery", "--monthly")),
+    "intake": (_intake, (*DELIVERY, "--delivery", "--monthly", "--suspect-percent", *RESULTS)),
+    "load-star": (_load_star, (*CLEAN, "--delivery", *RESULTS)),
     "grow-zone": (_grow_zone, (*RAW, "--clean", "--deliveries", "--version")),
     "publish": (_publish, ("--segments", "--segment-format", *TOPIC)),
     "query": (_query, ("--name", "--data", *RESULTS)),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.messages import audit, matching, publishing, repair
+from skytally.messages import audit, local_times, matching, publishing, repair
 from skytally.sources import tables
 from skytally.sources.topic import FolderTopic
 from skytally.storage import scratch_folder
@@ -36,3 +36,9 @@ def fare_at_message_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_offers_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each leg, whether offers and segments both know it and agree on it."""
     return matching.reconcile(tables.clean_offers(spark, data_dir), tables.flight_segments(spark, data_dir))
+
+
+def airport_local_departure_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per airport by local weekday and hour, with the UTC offsets that the messages reveal."""
+    messages = tables.flight_messages(spark, data_dir).read()
+    return local_times.local_departure_hours(messages, tables.flight_segments(spark, data_dir))

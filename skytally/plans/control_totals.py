@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField
 
 # What is summed over the rows of each stage.
 _CONTROLS = {
@@ -41,3 +42,28 @@ def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
         for stage_no, (stage, rows) in enumerate(stored.items(), start=1)
     ]
     return reduce(DataFrame.unionByName, totals)
+
+
+def column_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per ``report`` and ``column_name``, with the ``row_count`` and a ``control_total`` of the column.
+
+    It adds up absolute numbers, lengths of texts, or days since 1970, in one pass over each table.
+    """
+
+    def totals(column: StructField) -> Column:
+        total = F.coalesce(F.sum(_magnitude(column).cast("double")), F.lit(0.0)).alias("control_total")
+        return F.struct(F.lit(column.name.lower()).alias("column_name"), F.count("*").alias("row_count"), total)
+
+    tables = [
+        rows.agg(F.lit(report).alias("report"), F.array(*map(totals, rows.schema)).alias("columns"))
+        for report, rows in stored.items()
+    ]
+    return reduce(DataFrame.union, tables).select("report", F.inline("columns"))
+
+
+def _magnitude(column: StructField) -> Column:
+    if isinstance(column.dataType, StringType):
+        return F.length(column.name)
+    if isinstance(column.dataType, DateType):
+        return F.unix_date(column.name)
+    return F.abs(F.col(column.name).cast("double"))

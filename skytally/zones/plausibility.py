@@ -1,5 +1,8 @@
 """Checks beyond cleansing, which asks only whether a value can be read and not whether it can be right."""
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +15,14 @@ _TOP_SPEED = 12
 _AIRPORT_MONTH = ["starting_airport", "month"]
 
 
+@dataclass(frozen=True)
+class DriftLimits:
+    """Fares have drifted if their distance exceeds ``min_distance``, and would by chance less often than ``chance``."""
+
+    min_distance: float = 0.2
+    chance: float = 0.001
+
+
 def broken_rules() -> dict[str, Column]:
     """For each rule of plausibility, the condition that a cleaned offer breaks it."""
     minutes, miles = F.col("travel_duration"), F.col("total_travel_distance")
@@ -50,12 +61,13 @@ def implausible_counts(offers: DataFrame) -> DataFrame:
     )
 
 
-def drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def drift(stored: DataFrame, delivered: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFrame:
     """Set a cleansed delivery against the stored offers, per airport and month, before it replaces them.
 
     ``fare_distance`` is the Kolmogorov-Smirnov distance of the two sides' fares in whole currency units: 0 if they
     are distributed alike, 1 if they don't overlap, and null if a side has none. Unlike the means, it is hardly
     moved by a few mistaken fares. Counting per unit first keeps the window as small as the range of the fares.
+    The ``status`` is ``missing`` without delivered offers, ``new`` without stored ones, else ``drifted`` or ``steady``.
     """
     sides = {side: F.col("side") == side for side in ("stored", "delivered")}
     both = stored.withColumn("side", F.lit("stored")).unionByName(delivered.withColumn("side", F.lit("delivered")))
@@ -72,7 +84,18 @@ def drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
             *[ratio(F.sum(f"{side}_income"), F.sum(side)).alias(f"{side}_avg_fare") for side in sides],
             F.max("gap").alias("fare_distance"),
         )
-        .withColumn("month", month_label("month"))
+        .withColumns({"month": month_label("month"), "status": _status(limits)})
+    )
+
+
+def _status(limits: DriftLimits) -> Column:
+    stored, delivered = F.col("stored_offers"), F.col("delivered_offers")
+    by_chance = F.sqrt(-math.log(limits.chance / 2) / 2 * (ratio(F.lit(1), stored) + ratio(F.lit(1), delivered)))
+    return (
+        F.when(delivered == 0, "missing")
+        .when(stored == 0, "new")
+        .when(F.col("fare_distance") > F.greatest(by_chance, F.lit(limits.min_distance)), "drifted")
+        .otherwise("steady")
     )
 
 

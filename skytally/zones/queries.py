@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.sinks.folder import scratch_store
 from skytally.sinks.store import saved
 from skytally.sources import tables
-from skytally.storage import scratch_folder
-from skytally.zones import cleansing, exports, plausibility, quality
+from skytally.storage import scratch_folder, written
+from skytally.zones import cleansing, exports, itineraries, plausibility, quality, spellings
 from skytally.zones.deliveries import MonthlyZone
 from skytally.zones.formats import CleanZone, RawZone
 from skytally.zones.latest_offers import LatestOffers
+from skytally.zones.star_schema import OfferStar
 
 
 def cleanse_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +90,23 @@ def replace_flight_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.summary("raw_offers")
 
 
+def load_offer_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's keys, offers and income in a star schema loaded with the cleaned and then the raw offers."""
+    star = OfferStar(scratch_store(spark))
+    star.load(tables.clean_offers(spark, data_dir), "clean_offers")
+    star.load(written(cleansing.cleanse(tables.raw_offers(spark, data_dir))), "raw_offers")
+    return star.legs()
+
+
+def split_offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leg's flights and layovers, from the lists of segment times in the raw offers."""
+    return itineraries.leg_segments(tables.raw_offers(spark, data_dir))
+
+
+def standardize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an airport, airline or airplane type beside the usual one."""
+    return spellings.standard_spellings(tables.clean_offers(spark, data_dir), tables.flight_segments(spark, data_dir))
+
+
 def _raw_zone(spark: SparkSession, data_dir: str) -> RawZone:
     return RawZone(spark, tables.table_path(data_dir, "raw_offers"))

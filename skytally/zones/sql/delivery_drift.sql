@@ -16,6 +16,13 @@ SELECT
     count(*) FILTER (is_new) AS delivered_offers,
     avg(total_fare) FILTER (NOT is_new) AS stored_avg_fare,
     avg(total_fare) FILTER (is_new) AS delivered_avg_fare,
-    max(abs(stored_share - delivered_share)) AS fare_distance
+    max(abs(stored_share - delivered_share)) AS fare_distance,
+    CASE
+        WHEN delivered_offers = 0 THEN 'missing'
+        WHEN stored_offers = 0 THEN 'new'
+        WHEN fare_distance > greatest(0.2, sqrt(-ln(0.0005) / 2 * (1 / stored_offers + 1 / delivered_offers)))
+            THEN 'drifted'
+        ELSE 'steady'
+    END AS status
 FROM shares
-GROUP BY ALL
+GROUP BY starting_airport, month

@@ -34,9 +34,7 @@ def stored(spark, tmp_path):
     """The values of one column, given with its type, of a result table."""
 
     def read(table: str, column: str) -> list:
-        store = FolderStore(spark, str(tmp_path / "results"))
-        is_keyed = (tmp_path / "results" / table / "full").exists()
-        rows = (store.keyed(table, []) if is_keyed else store.table(table)).read(StructType.fromDDL(column))
+        rows = FolderStore(spark, str(tmp_path / "results")).table(table).read(StructType.fromDDL(column))
         return [value for (value,) in rows_of(rows)]
 
     return read
@@ -81,9 +79,17 @@ def test_taking_a_delivery_into_the_maintained_tables(tmp_path, run, stored, cap
     assert pq.read_table(tmp_path / "monthly" / "month=2023-01").num_rows == 2
 
 
+def test_taking_a_first_delivery_into_the_monthly_zone_and_the_star_schema(run, stored):
+    run(f"intake --source {{0}}/source {ZONES} --delivery monday --monthly {{0}}/monthly --results {{0}}/results")
+    assert stored("zone_income", "decision string") == ["added"]
+    run("load-star --clean {0}/clean --delivery monday --results {0}/results")
+    assert stored("fact_offer", "leg_key long") == [1, 1]
+
+
 def test_publishing_and_the_streams_on_the_topic(run, stored):
     run(PUBLISH)
     run(f"stream --jobs decoded_messages airplane_type_totals --topic {{0}}/topic {RUNNER}")
+    run(f"stream --jobs closed_days --grace-days 2 --disorder '90 minutes' --topic {{0}}/topic {RUNNER}")
     run(f"flights-since --since 2020-01-01 --topic {{0}}/topic {RUNNER}")
     run(f"close-days --grace-days 2 --disorder '1 hour' --topic {{0}}/topic {RUNNER}")
     assert stored("late_messages", "first_segment_airline_name string") == ["Delta", "Delta"]
@@ -111,7 +117,7 @@ def test_the_streams_that_need_offers(run, stored):
 
     run(f"route-stats --source {{0}}/source {RUNNER}")
     run(f"recent-quotes --source {{0}}/source --topic {{0}}/topic {RUNNER}")
-    assert stored("route_fare_stats", "offers long") == stored("seen_quotes", "copies long") == [2]
+    assert stored("route_fare_stats", "offers long") == stored("../progress/seen_quotes", "copies long") == [2]
 
 
 def test_listing_and_running_a_named_query(run, stored, small_data, capsys):
