@@ -28,7 +28,7 @@ from skytally.llm.columns import identified_texts, with_found
 from skytally.llm.dedup.anchors import Windows, split
 from skytally.llm.dedup.bundles import bundled, unbundled
 from skytally.llm.dedup.burrows_wheeler import prefix_classes
-from skytally.llm.dedup.spans import SPANS, merged, merged_spans
+from skytally.llm.dedup.spans import SPANS, merged
 from skytally.llm.hashing import mixed
 from skytally.llm.tasks import Columns, map_groups, map_partitions, map_portions
 from skytally.session import shuffle_partitions
@@ -45,11 +45,12 @@ _ANCHORS = (
     "shard int, doc_id array<long>, start array<int>, windows array<int>, "
     "key array<int>, documents array<int>, is_settled array<boolean>"
 )
-_SHARED = "doc_id long, start array<int>, windows array<int>, hot_key array<int>, hot_documents array<long>"
+_SHARED = "start array<int>, windows array<int>, hot_key array<int>, hot_documents array<long>"
 _EXCERPTS = (
     "shard int, doc_id array<long>, version array<int>, start array<int>, length array<int>, content array<binary>"
 )
-_REPEATS = "doc_id long, version int, start array<int>, end array<int>"
+_REPEATS = "block int, doc_id array<long>, version array<int>, start array<int>, end array<int>"
+_MERGED = "doc_id long, version int, start array<int>, end array<int>"
 
 
 def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -68,17 +69,19 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         return max((records or 0) // per_shard, shuffle_partitions(spark))
 
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    shards = shards_for(total_bytes, _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
-    anchors = map_portions(texts, partial(_deal_anchors, windows, shards), _ANCHORS)
-    shared = staged(map_groups(anchors, "shard", partial(_shared_excerpts, _EXCERPTS_PER_SHARD), _SHARED))
+    blocks = shards_for(total_bytes, _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
+    anchors = map_portions(texts, partial(_deal_anchors, windows, blocks), _ANCHORS)
+    answer = partial(_shared_excerpts, _EXCERPTS_PER_SHARD, blocks)
+    answers = map_groups(anchors, "shard", answer, f"block int, doc_id array<long>, {_SHARED}")
+    shared = staged(map_groups(answers, "block", _excerpts_by_document, f"doc_id long, {_SHARED}"))
 
     shards = shards_for(shared.agg(F.sum(F.size("windows"))).first()[0], _EXCERPTS_PER_SHARD)
     deal = partial(_deal_excerpts, windows, shards, spark.sparkContext.broadcast(_hot_keys(shared)))
-    wanted = texts.join(_gathered(shared, ["doc_id"], "start", "windows"), "doc_id").withColumn("version", version)
-    repeats = map_groups(map_partitions(wanted, deal, _EXCERPTS), "shard", partial(_search, windows), _REPEATS)
+    wanted = texts.join(shared.select("doc_id", "start", "windows"), "doc_id").withColumn("version", version)
+    repeats = map_groups(map_partitions(wanted, deal, _EXCERPTS), "shard", partial(_search, windows, blocks), _REPEATS)
 
-    spans = merged_spans(F.col("start"), F.col("end")).alias("spans")
-    found = staged(_gathered(repeats, ["doc_id", "version"], "start", "end").select("doc_id", "version", spans))
+    spans = map_groups(repeats, "block", _spans_by_document, _MERGED)
+    found = staged(spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")))
     added = {"repeated_spans": F.coalesce("spans", F.array().cast(SPANS))}
     return with_found(docs, {"doc_id": F.col("doc_id").cast("long"), "version": version}, found, added)
 
@@ -110,8 +113,8 @@ def _deal_anchors(windows: Windows, shards: int, portion: pa.RecordBatch) -> Col
     return bundled({"shard": shard[as_read]}, {name: values[as_read] for name, values in fields.items()})
 
 
-def _shared_excerpts(hot_documents: int, shard: pa.Table) -> Columns:
-    """By document, the excerpts whose anchor is in several documents. One excerpt of a hot anchor reports it."""
+def _shared_excerpts(hot_documents: int, blocks: int, shard: pa.Table) -> Columns:
+    """By block of documents, the excerpts whose anchor is in several documents. Some report a hot anchor too."""
     doc_ids, starts, counts, keys, documents, is_settled = unbundled(
         shard, "doc_id", "start", "windows", "key", "documents", "is_settled"
     )
@@ -120,7 +123,14 @@ def _shared_excerpts(hot_documents: int, shard: pa.Table) -> Columns:
     reports = (documents > 0) & (total > hot_documents)
     fields = {"start": starts, "windows": counts, "hot_key": keys * reports, "hot_documents": total * reports}
     chosen = np.flatnonzero(is_settled | (total > 1))
-    return bundled({"doc_id": doc_ids[chosen]}, {name: values[chosen] for name, values in fields.items()})
+    fields = {name: values[chosen] for name, values in ({"doc_id": doc_ids} | fields).items()}
+    return bundled({"block": _shard(mixed(fields["doc_id"]), blocks)}, fields)
+
+
+def _excerpts_by_document(block: pa.Table) -> Columns:
+    names = ["start", "windows", "hot_key", "hot_documents"]
+    doc_ids, *fields = unbundled(block, "doc_id", *names)
+    return bundled({"doc_id": doc_ids}, dict(zip(names, fields)))
 
 
 def _hot_keys(shared: DataFrame) -> np.ndarray:
@@ -174,8 +184,8 @@ def _routed(
         yield tuple(values[first : first + _EXCERPTS_AT_ONCE] for values in (starts, counts, routes))
 
 
-def _search(windows: Windows, shard: pa.Table) -> Columns:
-    """By document, the spans of a shard's windows that an earlier document holds too."""
+def _search(windows: Windows, blocks: int, shard: pa.Table) -> Columns:
+    """By block of documents, the spans of a shard's windows that an earlier document holds too."""
     doc_ids, versions, starts, lengths = unbundled(shard, "doc_id", "version", "start", "length")
     coded = pc.list_flatten(shard["content"]).combine_chunks().dictionary_encode()
     data, bounds = utf8(coded.dictionary)
@@ -195,15 +205,14 @@ def _search(windows: Windows, shard: pa.Table) -> Columns:
     owners = np.concatenate([whole, excerpts[firsts]])
     begins = np.concatenate([starts[whole], starts[excerpts[firsts]] + offsets[firsts]])
     ends = begins + np.concatenate([lengths[whole], np.diff(firsts, append=len(offsets)) + windows.size - 1])
-    leading, ends = merged([doc_ids[owners], versions[owners]], begins, ends)
-    keys = {"doc_id": doc_ids[owners[leading]], "version": versions[owners[leading]]}
-    return bundled(keys, {"start": begins[leading], "end": ends})
+    fields = {"doc_id": doc_ids[owners], "version": versions[owners], "start": begins, "end": ends}
+    return bundled({"block": _shard(mixed(fields["doc_id"]), blocks)}, fields)
 
 
-def _gathered(bundles: DataFrame, keys: list[str], *fields: str) -> DataFrame:
-    """Join the bundles of each document. Their size is bounded by that of its text."""
-    parts = F.collect_list(F.struct(*fields))
-    return bundles.groupBy(*keys).agg(*[F.flatten(parts[name]).alias(name) for name in fields])
+def _spans_by_document(block: pa.Table) -> Columns:
+    doc_ids, versions, starts, ends = unbundled(block, "doc_id", "version", "start", "end")
+    leading, ends = merged([doc_ids, versions], starts, ends)
+    return bundled({"doc_id": doc_ids[leading], "version": versions[leading]}, {"start": starts[leading], "end": ends})
 
 
 def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -4,11 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from skytally.llm.arrays import opens_run
-from skytally.llm.tasks import array_function, byte_strings, text_function
+from skytally.llm.tasks import byte_strings, text_function
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -22,19 +21,6 @@ def merged(keys: Sequence[np.ndarray], starts: np.ndarray, ends: np.ndarray) ->
     return order[leads], (reached - apart)[np.roll(leads, -1)]
 
 
-def merged_spans(starts: Column, ends: Column) -> Column:
-    """The maximal spans, in order, that arrays of starts and of ends cover."""
-
-    def merge(starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = np.repeat(np.arange(len(starts)), pc.list_value_length(starts).to_numpy())
-        begins = starts.flatten().to_numpy()
-        leading, reached = merged([rows], begins, ends.flatten().to_numpy())
-        spans = pa.StructArray.from_arrays([begins[leading], reached.astype(np.int32)], ["start", "end"])
-        return pa.ListArray.from_arrays(np.searchsorted(rows[leading], np.arange(len(starts) + 1)), spans)
-
-    return array_function(merge, SPANS)(starts, ends)
-
-
 def bytes_without(text: Column, spans: Column) -> Column:
     """The UTF-8 bytes outside the spans, end to end. They needn't be UTF-8 themselves. Null counts as empty."""
     return text_function(lambda *columns: [b"".join(parts) for parts in _outside(*columns)], "binary")(text, spans)
