@@ -8,9 +8,9 @@ One suffix array of a whole corpus fits nowhere, so the windows of the minimum l
    which give the groups of equal windows. A window repeats unless it lies in its group's first document.
 3. The repeating windows of each document are merged into spans.
 
-Hashes only route excerpts, while bytes decide, so the result is exact. The number of shards follows the corpus.
-Copies that meet in one portion of the input are settled there and only one travels on, and an anchor that is common
-enough to fill a shard is dealt out window by window.
+Anchors only route excerpts, while bytes decide, so the result is exact. The number of shards follows the corpus, and
+no group of copies fills one: of identical documents only the first is indexed, of identical excerpts that meet in a
+portion of the input only one travels on, and an anchor that many documents have is dealt out window by window.
 """
 
 from collections.abc import Iterator
@@ -30,7 +30,9 @@ from skytally.llm.dedup.bundles import bundled, unbundled
 from skytally.llm.dedup.burrows_wheeler import prefix_classes
 from skytally.llm.dedup.spans import SPANS, merged
 from skytally.llm.hashing import mixed
+from skytally.llm.sieve import rows_not_among
 from skytally.llm.tasks import Columns, map_groups, map_partitions, map_portions
+from skytally.operators.lookup import Lookup
 from skytally.session import shuffle_partitions
 from skytally.storage import staged
 
@@ -64,28 +66,41 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     windows, spark = Windows(min_bytes), docs.sparkSession
     version = F.hash("text")
     texts = identified_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
+    texts = texts.withColumn("version", version)
+    copies, total_bytes = _whole_copies(texts)
 
     def shards_for(records: int | None, per_shard: int) -> int:
         return max((records or 0) // per_shard, shuffle_partitions(spark))
 
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     blocks = shards_for(total_bytes, _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
-    anchors = map_portions(texts, partial(_deal_anchors, windows, blocks), _ANCHORS)
+    originals = rows_not_among(texts, copies.drop("spans"))
+    anchors = map_portions(originals, partial(_deal_anchors, windows, blocks), _ANCHORS)
     answer = partial(_shared_excerpts, _EXCERPTS_PER_SHARD, blocks)
     answers = map_groups(anchors, "shard", answer, f"block int, doc_id array<long>, {_SHARED}")
     shared = staged(map_groups(answers, "block", _excerpts_by_document, f"doc_id long, {_SHARED}"))
 
     shards = shards_for(shared.agg(F.sum(F.size("windows"))).first()[0], _EXCERPTS_PER_SHARD)
     deal = partial(_deal_excerpts, windows, shards, spark.sparkContext.broadcast(_hot_keys(shared)))
-    wanted = texts.join(shared.select("doc_id", "start", "windows"), "doc_id").withColumn("version", version)
+    wanted = texts.join(shared.select("doc_id", "start", "windows"), "doc_id")
     repeats = map_groups(map_partitions(wanted, deal, _EXCERPTS), "shard", partial(_search, windows, blocks), _REPEATS)
 
     spans = map_groups(repeats, "block", _spans_by_document, _MERGED)
-    found = staged(spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")))
+    found = staged(spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")).union(copies))
     added = {"repeated_spans": F.coalesce("spans", F.array().cast(SPANS))}
     return with_found(docs, {"doc_id": F.col("doc_id").cast("long"), "version": version}, found, added)
 
 
+def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int | None]:
+    """The documents that equal an earlier one, each with its single span, and the bytes of all texts."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = staged(texts.select("doc_id", "version", digest, F.octet_length("text").alias("end")))
+    ids = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copied = Lookup(staged(ids.where(F.col("first") < F.col("last"))), ["digest"], is_stored=True)
+    whole = F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")
+    copies = copied.join(digests).where(F.col("doc_id") > F.col("first")).select("doc_id", "version", whole)
+    return staged(copies.distinct()), digests.agg(F.sum("end")).first()[0]
+
+
 def _deal_anchors(windows: Windows, shards: int, portion: pa.RecordBatch) -> Columns:
     """Send an anchor's excerpts of one document to its shard. Those of further documents are known to be shared."""
     data, bounds = utf8(portion["text"])
