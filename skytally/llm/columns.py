@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.lookup import Lookup
+from skytally.storage import staged
 
 
 def other_columns(rows: DataFrame, replaced: Iterable[str]) -> list[str]:
@@ -21,13 +22,18 @@ def with_fields(rows: DataFrame, findings: Column) -> DataFrame:
 
 
 def with_found(rows: DataFrame, keys: Mapping[str, Column], found: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """Look each row's ``keys`` up in a stored table, and add expressions of what is ``found``. Hot keys are split."""
+    """Look each row's ``keys`` up in the table ``found``, and add expressions of its columns."""
     passed = F.struct(*other_columns(rows, added)).alias("passed")
     keyed = rows.select(passed, *[column.alias(name) for name, column in keys.items()])
-    joined = Lookup(found, list(keys), is_stored=True).join(keyed, "left")
+    joined = stored_lookup(found, *keys).join(keyed, "left")
     return joined.select("passed.*", *[column.alias(name) for name, column in added.items()])
 
 
+def stored_lookup(table: DataFrame, *keys: str) -> Lookup:
+    """Compute a table once, to be joined with rows whose keys may be hot."""
+    return Lookup(staged(table), keys, is_stored=True)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just the ``doc_id``, as a long, and the ``text``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))

@@ -71,7 +71,7 @@ def with_benchmark_matches(
         passes.append(map_portions(texts, search, "digest binary, item_id long, similarity double"))
 
     matches = reduce(DataFrame.union, passes).groupBy("digest")
-    found = staged(matches.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("similarity").alias("best")))
+    found = matches.agg(F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("similarity").alias("best"))
     added = {
         "contaminated": F.col("ids").isNotNull(),
         "item_ids": F.coalesce("ids", F.array().cast("array<long>")),

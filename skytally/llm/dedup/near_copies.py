@@ -16,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.columns import identified_texts, other_columns
+from skytally.llm.columns import identified_texts, other_columns, stored_lookup
 from skytally.llm.dedup.minhash import MinHash, words_of
-from skytally.llm.dedup.rare_shingles import candidates_across_components
+from skytally.llm.dedup.rare_shingles import contested_meetings, outsider_stars, rare_shingles
 from skytally.llm.tasks import Columns, byte_strings, map_portions
 from skytally.operators.graphs.components import smallest_reachable
 from skytally.operators.lookup import Lookup
 from skytally.storage import staged
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+_PARTNER_GROWTH = 64
 
 
 def near_copy_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -45,7 +46,7 @@ def near_copy_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
     )
     grouped = _labelled(distinct, _components(distinct, texts, minhash))
     grouped = grouped.where((F.col("copies") > 1) | (F.col("component") != F.col("doc_id")))
-    found = _lookup(grouped.select("digest", "component"), "digest").join(sketches.drop("buckets"), "left")
+    found = stored_lookup(grouped.select("digest", "component"), "digest").join(sketches.drop("buckets"), "left")
     component = F.coalesce(F.when(is_compared, F.col("component")), "doc_id")
     kept = component.eqNullSafe(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -64,24 +65,38 @@ def _components(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
     """Each ``node`` that is linked, directly or not, with an earlier document, and its ``component``."""
     members = distinct.select(F.explode("buckets").alias("bucket"), "doc_id")
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("members"))
-    centres = _lookup(buckets.where(F.col("members") > 1).drop("members"), "bucket")
+    centres = stored_lookup(buckets.where(F.col("members") > 1).drop("members"), "bucket")
     tips = staged(centres.join(members).where(F.col("doc_id") != F.col("centre")))
 
     edges = staged(tips.select("centre", "doc_id").distinct())
-    ends = edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct()
-    candidates = _lookup(texts.join(ends, "doc_id", "semi").distinct(), "doc_id")
+    ends = staged(edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct())
+    candidates = stored_lookup(texts.join(ends, "doc_id", "semi").distinct(), "doc_id")
     components = smallest_reachable(_confirmed(edges, candidates, minhash))
 
     labelled = staged(_labelled(tips, components))
     mixed_buckets = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_mixed"))
-    undecided = _lookup(mixed_buckets.where("is_mixed").select("bucket"), "bucket")
+    undecided = stored_lookup(mixed_buckets.where("is_mixed").select("bucket"), "bucket")
     if undecided.is_empty:
         return components
-    doubtful = undecided.join(labelled, "semi").select("doc_id", "component").distinct()
-    edges = staged(candidates_across_components(candidates.table.join(doubtful, "doc_id"), minhash))
-    if edges.isEmpty():
-        return components
-    return smallest_reachable(_confirmed(edges, candidates, minhash).union(components))
+    doubtful = candidates.table.join(undecided.join(labelled, "semi").select("doc_id").distinct(), "doc_id")
+    return _linked_exactly(staged(rare_shingles(doubtful, minhash)), components, candidates, minhash)
+
+
+def _linked_exactly(rare: DataFrame, components: DataFrame, texts: Lookup, minhash: MinHash) -> DataFrame:
+    """Merge all components between which the documents with these rare shingles have a link.
+
+    One link is enough to join a component. So an outsider first tries a few partners, and more only while it stays one.
+    """
+    partners = 1
+    while not rare.isEmpty():
+        meetings, partners = staged(contested_meetings(_labelled(rare, components))), partners * _PARTNER_GROWTH
+        if meetings.where("is_outsider").isEmpty():
+            break
+        links = staged(_confirmed(staged(outsider_stars(meetings, partners)), texts, minhash))
+        if not links.isEmpty():
+            components = smallest_reachable(links.union(components))
+        rare = meetings.where(F.col("members") > partners).select(*rare.columns)
+    return components
 
 
 def _sketch(minhash: MinHash, portion: pa.RecordBatch) -> Columns:
@@ -112,7 +127,3 @@ def _confirmed(edges: DataFrame, texts: Lookup, minhash: MinHash) -> DataFrame:
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return found.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _lookup(table: DataFrame, key: str) -> Lookup:
-    return Lookup(staged(table), [key], is_stored=True)

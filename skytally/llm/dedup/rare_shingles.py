@@ -11,39 +11,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.llm.columns import stored_lookup
 from skytally.llm.dedup.minhash import MinHash, words_of
 from skytally.llm.tasks import Columns, byte_strings, map_portions
-from skytally.operators.lookup import Lookup
 from skytally.operators.salting import salted_join
 from skytally.storage import staged
 
 
-def candidates_across_components(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Edges (``centre``, ``doc_id``) that include every similar pair of ``docs`` whose ``component`` differs.
+def rare_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The rarest shingles that each text shares with any other, as ``shingle``, ``doc_id``, ``size`` and ``reach``.
 
-    Among the documents that meet in a shingle, those of the largest component need no edges between them. Each of
-    the others is the centre of a star, with edges to the documents that it could still be similar to.
+    ``reach`` is the size of the largest set that the text could be similar to if they share no rarer shingle.
     """
-    prefixes = staged(_prefixes(docs, minhash))
-    by_component = prefixes.groupBy("shingle", "component").agg(
+    sets = staged(map_portions(texts, partial(_hashed_sets, minhash), "doc_id long, set array<long>"))
+    sized = sets.withColumn("size", F.size("set").cast("long"))
+    shingles = sized.select(F.explode("set").alias("shingle"), "doc_id", "size")
+    shared = stored_lookup(shingles.groupBy("shingle").count().where(F.col("count") > 1), "shingle")
+    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("long")
+    reach = F.floor(left * (100 + minhash.percent) / minhash.percent) - F.col("size")
+    ranked = shared.join(shingles).select(*shingles.columns, reach.alias("reach"))
+    return ranked.where(100 * F.col("reach") >= minhash.percent * F.col("size"))
+
+
+def contested_meetings(rare: DataFrame) -> DataFrame:
+    """Those ``rare_shingles``, given with their document's ``component``, that could link two components.
+
+    Each gets the number of ``members`` that meet in its shingle, and ``is_outsider`` unless it belongs to the
+    largest component among them.
+    """
+    by_component = rare.groupBy("shingle", "component").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach")
     )
     meetings = by_component.groupBy("shingle").agg(
         F.count("*").alias("components"),
+        F.sum("members").alias("members"),
         F.max(F.struct("members", "component"))["component"].alias("largest"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
     )
-    contested = Lookup(staged(meetings.where(F.col("components") > 1)), ["shingle"], is_stored=True)
     has_a_chance = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    is_outsider = (F.col("component") != F.col("largest")).alias("is_outsider")
-    member = F.struct("doc_id", "component", "size", "reach", is_outsider)
-    tips = staged(contested.join(prefixes).where(has_a_chance).select("shingle", member.alias("tip")))
+    contested = stored_lookup(meetings.where(F.col("components") > 1), "shingle").join(rare).where(has_a_chance)
+    return contested.select(*rare.columns, "members", (F.col("component") != F.col("largest")).alias("is_outsider"))
+
 
-    centres = tips.where("tip.is_outsider").withColumnRenamed("tip", "centre")
+def outsider_stars(meetings: DataFrame, partners: int) -> DataFrame:
+    """Edges from each outsider, as ``centre``, to about ``partners`` members of its meeting that it could match.
+
+    In a meeting of no more than ``partners`` members, this includes every link between different components.
+    """
+    parts = F.pow(2, F.ceil(F.log2(F.ceil(F.col("members") / partners)))).cast("long")
+    member = F.struct("doc_id", "component", "size", "reach", "is_outsider")
+    tips = meetings.select("shingle", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), member.alias("tip"))
     centre, tip = F.col("centre"), F.col("tip")
     return (
-        salted_join(centres, tips, ["shingle"])
+        salted_join(tips.where(tip["is_outsider"]).withColumnRenamed("tip", "centre"), tips, ["shingle", "part"])
         .where(~tip["is_outsider"] | (centre["component"] < tip["component"]))
         .where((tip["size"] <= centre["reach"]) & (centre["size"] <= tip["reach"]))
         .select(centre["doc_id"].alias("centre"), tip["doc_id"].alias("doc_id"))
@@ -51,18 +72,6 @@ def candidates_across_components(docs: DataFrame, minhash: MinHash) -> DataFrame
     )
 
 
-def _prefixes(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each document's rarest shared shingles. ``reach`` is the largest set that it can match from that shingle on."""
-    sets = staged(map_portions(docs, partial(_hashed_sets, minhash), "doc_id long, component long, set array<long>"))
-    shingles = sets.select("doc_id", "component", F.size("set").alias("size"), "set")
-    shingles = shingles.withColumn("shingle", F.explode("set")).drop("set")
-    shared = Lookup(staged(shingles.groupBy("shingle").count().where(F.col("count") > 1)), ["shingle"], is_stored=True)
-    left = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("long")
-    reach = F.floor(left * (100 + minhash.percent) / minhash.percent) - F.col("size")
-    ranked = shared.join(shingles).select("shingle", "doc_id", "component", "size", reach.alias("reach"))
-    return ranked.where(100 * F.col("reach") >= minhash.percent * F.col("size").cast("long"))
-
-
 def _hashed_sets(minhash: MinHash, portion: pa.RecordBatch) -> Columns:
     sets = [minhash.permuted(words_of(text)).view(np.int64) for text in byte_strings(portion["text"])]
-    return {"doc_id": portion["doc_id"], "component": portion["component"], "set": sets}
+    return {"doc_id": portion["doc_id"], "set": sets}

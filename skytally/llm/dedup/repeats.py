@@ -24,15 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import opens_run, ranges, utf8
-from skytally.llm.columns import identified_texts, with_found
+from skytally.llm.columns import identified_texts, stored_lookup, with_found
 from skytally.llm.dedup.anchors import Windows, split
 from skytally.llm.dedup.bundles import bundled, unbundled
 from skytally.llm.dedup.burrows_wheeler import prefix_classes
 from skytally.llm.dedup.spans import SPANS, merged
 from skytally.llm.hashing import mixed
-from skytally.llm.sieve import rows_not_among
+from skytally.llm.sieve import rows_among, rows_not_among
 from skytally.llm.tasks import Columns, map_groups, map_partitions, map_portions
-from skytally.operators.lookup import Lookup
 from skytally.session import shuffle_partitions
 from skytally.storage import staged
 
@@ -67,12 +66,14 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     version = F.hash("text")
     texts = identified_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     texts = texts.withColumn("version", version)
-    copies, total_bytes = _whole_copies(texts)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = staged(texts.select("doc_id", "version", digest, F.octet_length("text").alias("bytes")))
+    texts, copies = _each_row_once(texts, digests), _whole_copies(digests)
 
     def shards_for(records: int | None, per_shard: int) -> int:
         return max((records or 0) // per_shard, shuffle_partitions(spark))
 
-    blocks = shards_for(total_bytes, _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
+    blocks = shards_for(digests.agg(F.sum("bytes")).first()[0], _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
     originals = rows_not_among(texts, copies.drop("spans"))
     anchors = map_portions(originals, partial(_deal_anchors, windows, blocks), _ANCHORS)
     answer = partial(_shared_excerpts, _EXCERPTS_PER_SHARD, blocks)
@@ -85,20 +86,25 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     repeats = map_groups(map_partitions(wanted, deal, _EXCERPTS), "shard", partial(_search, windows, blocks), _REPEATS)
 
     spans = map_groups(repeats, "block", _spans_by_document, _MERGED)
-    found = staged(spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")).union(copies))
+    found = spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")).union(copies)
     added = {"repeated_spans": F.coalesce("spans", F.array().cast(SPANS))}
     return with_found(docs, {"doc_id": F.col("doc_id").cast("long"), "version": version}, found, added)
 
 
-def _whole_copies(texts: DataFrame) -> tuple[DataFrame, int | None]:
-    """The documents that equal an earlier one, each with its single span, and the bytes of all texts."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    digests = staged(texts.select("doc_id", "version", digest, F.octet_length("text").alias("end")))
+def _each_row_once(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Like ``distinct``, but only the rows that are repeated get shuffled."""
+    repeated = staged(digests.groupBy("doc_id", "version").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return texts
+    return rows_not_among(texts, repeated).unionByName(rows_among(texts, repeated).distinct())
+
+
+def _whole_copies(digests: DataFrame) -> DataFrame:
+    """The documents that equal an earlier one, each with its single span."""
     ids = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    copied = Lookup(staged(ids.where(F.col("first") < F.col("last"))), ["digest"], is_stored=True)
-    whole = F.array(F.struct(F.lit(0).alias("start"), "end")).alias("spans")
-    copies = copied.join(digests).where(F.col("doc_id") > F.col("first")).select("doc_id", "version", whole)
-    return staged(copies.distinct()), digests.agg(F.sum("end")).first()[0]
+    copied = stored_lookup(ids.where(F.col("first") < F.col("last")), "digest").join(digests)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("bytes").alias("end"))).alias("spans")
+    return staged(copied.where(F.col("doc_id") > F.col("first")).select("doc_id", "version", whole).distinct())
 
 
 def _deal_anchors(windows: Windows, shards: int, portion: pa.RecordBatch) -> Columns:
@@ -176,7 +182,7 @@ def _deal_excerpts(
 
 
 def _wanted(windows: Windows, portion: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The listed excerpts. Rows that share an id get those of them all, so repeats and misfits are left out."""
+    """The listed excerpts. Different texts under one id get those of them all, which needn't fit."""
     starts, counts = (values.astype(np.int64) for values in unbundled(portion, "start", "windows"))
     rows = np.repeat(np.arange(len(portion)), pc.list_value_length(portion["start"]).to_numpy())
     starts += bounds[rows]

@@ -1,3 +1,4 @@
+import math
 import re
 import string
 from itertools import combinations
@@ -12,6 +13,11 @@ from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, identified, prose, with_clashing_columns
 
 
+class OneBucket(MinHash):
+    def buckets(self, signatures):
+        return np.zeros((1, 1), np.int64)
+
+
 def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     sets = []
     for text in texts:
@@ -41,17 +47,33 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     assert_rows(near_copy_groups(documents(spark, texts), MinHash(2)), expected)
 
 
-def test_boilerplate_neither_hides_links_nor_pairs_everything(spark, monkeypatch, no_broadcasts):
-    """Nearly all buckets are those of the shared passage, and their centre is similar to nothing."""
-    passage, candidates, confirmed = prose(0, 200), [], near_copies._confirmed
-    texts = [f"{passage} {prose(seed, 60)}" for seed in range(1, 150)]
-    texts += [f"{passage} {prose(seed, 22)}" for seed in (200, 201)]
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    """Gains the number of edges each time that some are put to the test."""
+    counts, confirmed = [], near_copies._confirmed
 
     def counting(edges, *others):
-        candidates.append(edges.count())
+        counts.append(edges.count())
         return confirmed(edges, *others)
 
     monkeypatch.setattr(near_copies, "_confirmed", counting)
+    return counts
+
+
+def test_a_loosely_linked_crowd_is_joined_up_without_trying_all_pairs(spark, monkeypatch, candidates):
+    """All texts share their one bucket, whose centre is similar to none of them."""
+    monkeypatch.setattr(near_copies, "_PARTNER_GROWTH", 8)
+    words, random = [f"w{number}" for number in range(100)], np.random.default_rng(0)
+    texts = ["unrelated", *(" ".join(random.choice(words, 87, replace=False)) for _ in range(400))]
+    assert_rows(near_copy_groups(documents(spark, texts), OneBucket(1)), brute_force(texts, 1))
+    assert len(candidates) > 2 and sum(candidates) < math.comb(len(texts), 2) / 3
+
+
+def test_boilerplate_neither_hides_links_nor_pairs_everything(spark, candidates, no_broadcasts):
+    """Nearly all buckets are those of the shared passage, and their centre is similar to nothing."""
+    passage = prose(0, 200)
+    texts = [f"{passage} {prose(seed, 60)}" for seed in range(1, 150)]
+    texts += [f"{passage} {prose(seed, 22)}" for seed in (200, 201)]
     expected = brute_force(texts, 2)
     assert_rows(near_copy_groups(documents(spark, texts), MinHash(2)), expected)
     assert [row[0] for row in expected if not row[3]] == [len(texts) - 1]
