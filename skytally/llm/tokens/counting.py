@@ -6,6 +6,7 @@ through the worker's cache. The table only saves time: the counts are the same w
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from skytally.llm.tokens.encoding import Encoder
 
 _LONGEST_KEY_BYTES = 15
 _SLOTS_PER_ENTRY = 4
-_SAMPLED_CHARACTERS_PER_TEXT = 4_096
+_MOST_SAMPLED_PORTIONS = 8
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -60,14 +61,14 @@ def with_token_counts(
 
     No special token is added, and one that is written out in a text counts as one token. Null and empty texts have
     0 of both. Only ``text`` is read, so null ids and repeated rows need no care. The table gets at most
-    ``table_entries`` pre-tokens, the most frequent ones of at most ``sampled_texts`` texts.
+    ``table_entries`` pre-tokens, the most frequent ones in a sample of at most ``sampled_texts`` texts and 16 MB.
     """
     context = docs.sparkSession.sparkContext
     encoder = context.broadcast(Encoder(tokenizer_file))
 
     def most_frequent(sample: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         seen = Counter()
-        for portion in sample:
+        for portion in islice(sample, _MOST_SAMPLED_PORTIONS):
             values, counts = encoder.value.pre_tokens(portion["text"])[0].value_counts().flatten()
             seen.update(dict(zip(byte_strings(values), counts.to_numpy().tolist())))
         short = [pre_token for pre_token, _ in seen.most_common() if len(pre_token) <= _LONGEST_KEY_BYTES]
@@ -89,5 +90,4 @@ def with_token_counts(
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
     share = min(1.0, size / max(docs.count(), 1))
-    openings = F.substring("text", 1, _SAMPLED_CHARACTERS_PER_TEXT).alias("text")
-    return docs.sample(share, seed=0).select(openings).limit(size).coalesce(1)
+    return docs.sample(share, seed=0).select(F.col("text").alias("text")).limit(size).coalesce(1)
