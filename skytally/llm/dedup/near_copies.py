@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skytally.llm.columns import identified_texts, other_columns, stored_lookup
 from skytally.llm.dedup.minhash import MinHash, words_of
 from skytally.llm.dedup.rare_shingles import contested_meetings, outsider_stars, rare_shingles
+from skytally.llm.sieve import rows_among
 from skytally.llm.tasks import Columns, byte_strings, map_portions
 from skytally.operators.graphs.components import smallest_reachable
 from skytally.operators.lookup import Lookup
@@ -70,7 +71,7 @@ def _components(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
 
     edges = staged(tips.select("centre", "doc_id").distinct())
     ends = staged(edges.select(F.explode(F.array("centre", "doc_id")).alias("doc_id")).distinct())
-    candidates = stored_lookup(texts.join(ends, "doc_id", "semi").distinct(), "doc_id")
+    candidates = stored_lookup(rows_among(texts, ends).distinct(), "doc_id")
     components = smallest_reachable(_confirmed(edges, candidates, minhash))
 
     labelled = staged(_labelled(tips, components))
