@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from skytally.session import temporary_settings
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far by the ``staged_alone`` call that is under way, if there is one.
+_made_by_step: ContextVar[list[str]] = ContextVar("made_by_step")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location such as ``hdfs://…``, ``s3a://…`` or ``/data``."""
@@ -88,7 +93,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared folder. It lasts until the application ends."""
-    return _until_exit(spark, f"{shared_folder(spark).rstrip('/')}/skytally-{uuid.uuid4().hex}")
+    folder = _until_exit(spark, f"{shared_folder(spark).rstrip('/')}/skytally-{uuid.uuid4().hex}")
+    _made_by_step.get([]).append(folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -110,6 +117,21 @@ def staged(rows: DataFrame) -> DataFrame:
         return written(rows)
 
 
+def staged_alone(step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a step like ``staged``, and then remove the scratch folders that the step made for itself."""
+    made = []
+    recording = _made_by_step.set(made)
+    try:
+        rows = step()
+    finally:
+        _made_by_step.reset(recording)
+    result = staged(rows)
+    for folder in made:
+        file_system, location = hadoop_path(rows.sparkSession, folder)
+        file_system.delete(location, True)
+    return result
+
+
 def _until_exit(spark: SparkSession, new_folder: str) -> str:
     file_system, location = hadoop_path(spark, new_folder)
     file_system.mkdirs(location)

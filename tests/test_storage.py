@@ -28,3 +28,11 @@ def test_temporary_settings_are_undone_and_defaults_yield_to_the_users(spark):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
     assert spark.conf.get(chosen) == "8"
     assert unchosen(spark, {chosen: "3", unset: "5"}) == {unset: "5"}
+
+
+def test_a_step_frees_its_own_scratch_folders_and_no_others(spark):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), storage.written(spark.range(3))
+    before = set(shared.glob("skytally-*"))
+    result = storage.staged_alone(lambda: storage.written(earlier.union(earlier)).distinct())
+    assert len(set(shared.glob("skytally-*")) - before) == 1
+    assert result.count() == earlier.count() == 3
