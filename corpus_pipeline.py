@@ -10,6 +10,7 @@ at most part of one stage.
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from skytally.llm.tokens.encoding import tokenizer_path
 from skytally.llm.tokens.packing import pack_documents
 from skytally.operators.projection import select_once
 from skytally.session import build_session
-from skytally.storage import staged
+from skytally.storage import staged_alone
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        docs = staged_alone(partial(stage, spark, docs, sf_dir))
     return docs
 
 
