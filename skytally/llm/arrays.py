@@ -48,3 +48,10 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """``arange(start, start + size)`` for each start and size, end to end."""
     bounds = bounds_of(sizes)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
+
+
+def least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least integer in each of the groups, which are numbered from 0."""
+    least = np.full(groups.max(initial=-1) + 1, np.iinfo(values.dtype).max)
+    np.minimum.at(least, groups, values)
+    return least

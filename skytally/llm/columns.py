@@ -37,3 +37,8 @@ def stored_lookup(table: DataFrame, *keys: str) -> Lookup:
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just the ``doc_id``, as a long, and the ``text``."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+
+
+def text_digest() -> Column:
+    """The SHA-256 of the ``text``, named ``digest``."""
+    return F.unhex(F.sha2("text", 256)).alias("digest")

@@ -80,6 +80,11 @@ class Windows:
         return mixed(values)
 
 
+def short_key(anchors: np.ndarray) -> np.ndarray:
+    """The half of an anchor that is shuffled. Anchors that agree in it by chance are only searched in vain."""
+    return (anchors >> 32).astype(np.int32)
+
+
 def split(starts: np.ndarray, counts: np.ndarray, most: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut excerpts into ones of at most ``most`` windows: for each its source, its start and its window count."""
     parts = -(-counts // most)

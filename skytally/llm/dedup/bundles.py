@@ -10,6 +10,11 @@ from skytally.llm.arrays import opens_run
 from skytally.llm.tasks import Columns
 
 
+def dealt(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """The group that each hash falls in, going by its lower half."""
+    return (hashes.astype(np.uint32) % groups).astype(np.min_scalar_type(groups))
+
+
 def bundled(keys: Mapping[str, np.ndarray], fields: Mapping[str, np.ndarray | pa.Array]) -> Columns:
     """One row per distinct combination of ``keys``, with its records' ``fields`` as arrays."""
     order = np.lexsort(list(keys.values()))

@@ -21,11 +21,11 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bounds_of
-from skytally.llm.columns import with_found
+from skytally.llm.columns import text_digest, with_found
 from skytally.llm.dedup.simhash import HammingIndex, SlidingFingerprints
 from skytally.llm.hashing import slots_of, word_hashes
 from skytally.llm.tasks import Columns, map_portions, strings
@@ -63,7 +63,7 @@ def with_benchmark_matches(
     item_count, total_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     weights, indexes = _word_weights(items, item_count), math.ceil((total_bytes or 1) / bytes_per_index)
 
-    texts, passes = docs.select(_digest().alias("digest"), F.col("text").alias("text")), []
+    texts, passes = docs.select(text_digest(), F.col("text").alias("text")), []
     for number in range(indexes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == number).toArrow()
         index = _ItemIndex(share["item_id"].to_pylist(), strings(share["text"].combine_chunks()), weights, matching)
@@ -77,7 +77,7 @@ def with_benchmark_matches(
         "item_ids": F.coalesce("ids", F.array().cast("array<long>")),
         "similarity": F.coalesce("best", F.lit(0.0)),
     }
-    return with_found(docs, {"digest": _digest()}, found, added)
+    return with_found(docs, {"digest": text_digest()}, found, added)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -165,7 +165,3 @@ def _window_size(words: int) -> int:
 
 def _shingles(words: list[bytes], size: int) -> Iterator[tuple[bytes, ...]]:
     return zip(*[words[start:] for start in range(size)])
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))

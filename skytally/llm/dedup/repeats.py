@@ -8,50 +8,24 @@ One suffix array of a whole corpus fits nowhere, so the windows of the minimum l
    which give the groups of equal windows. A window repeats unless it lies in its group's first document.
 3. The repeating windows of each document are merged into spans.
 
-Anchors only route excerpts, while bytes decide, so the result is exact. The number of shards follows the corpus, and
-no group of copies fills one: of identical documents only the first is indexed, of identical excerpts that meet in a
-portion of the input only one travels on, and an anchor that many documents have is dealt out window by window.
+Anchors only route excerpts, while bytes decide, so the result is exact. The number of shards follows the corpus. Of
+identical documents only the first is indexed, as each later one is a single repeat.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import opens_run, ranges, utf8
-from skytally.llm.columns import identified_texts, stored_lookup, with_found
-from skytally.llm.dedup.anchors import Windows, split
-from skytally.llm.dedup.bundles import bundled, unbundled
-from skytally.llm.dedup.burrows_wheeler import prefix_classes
-from skytally.llm.dedup.spans import SPANS, merged
-from skytally.llm.hashing import mixed
+from skytally.llm.columns import identified_texts, stored_lookup, text_digest, with_found
+from skytally.llm.dedup.anchors import Windows
+from skytally.llm.dedup.shared_excerpts import hot_keys, shared_excerpts
+from skytally.llm.dedup.spans import SPANS
+from skytally.llm.dedup.suffix_search import repeated_spans
 from skytally.llm.sieve import rows_among, rows_not_among
-from skytally.llm.tasks import Columns, map_groups, map_partitions, map_portions
 from skytally.session import shuffle_partitions
 from skytally.storage import staged
 
 _ANCHORS_PER_SHARD = 2**19
 _EXCERPTS_PER_SHARD = 2**13
-_EXCERPTS_AT_ONCE = 2**17
-
-# Only the commonest anchors are broadcast. Any other one has less than a millionth of all excerpts.
-_MOST_HOT_ANCHORS = 2**20
-
-_ANCHORS = (
-    "shard int, doc_id array<long>, start array<int>, windows array<int>, "
-    "key array<int>, documents array<int>, is_settled array<boolean>"
-)
-_SHARED = "start array<int>, windows array<int>, hot_key array<int>, hot_documents array<long>"
-_EXCERPTS = (
-    "shard int, doc_id array<long>, version array<int>, start array<int>, length array<int>, content array<binary>"
-)
-_REPEATS = "block int, doc_id array<long>, version array<int>, start array<int>, end array<int>"
-_MERGED = "doc_id long, version int, start array<int>, end array<int>"
 
 
 def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -66,8 +40,7 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     version = F.hash("text")
     texts = identified_texts(docs).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes))
     texts = texts.withColumn("version", version)
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    digests = staged(texts.select("doc_id", "version", digest, F.octet_length("text").alias("bytes")))
+    digests = staged(texts.select("doc_id", "version", text_digest(), F.octet_length("text").alias("bytes")))
     texts, copies = _each_row_once(texts, digests), _whole_copies(digests)
 
     def shards_for(records: int | None, per_shard: int) -> int:
@@ -75,18 +48,11 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     blocks = shards_for(digests.agg(F.sum("bytes")).first()[0], _ANCHORS_PER_SHARD * windows.most_per_excerpt // 2)
     originals = rows_not_among(texts, copies.drop("spans"))
-    anchors = map_portions(originals, partial(_deal_anchors, windows, blocks), _ANCHORS)
-    answer = partial(_shared_excerpts, _EXCERPTS_PER_SHARD, blocks)
-    answers = map_groups(anchors, "shard", answer, f"block int, doc_id array<long>, {_SHARED}")
-    shared = staged(map_groups(answers, "block", _excerpts_by_document, f"doc_id long, {_SHARED}"))
+    shared = staged(shared_excerpts(originals, windows, blocks, _EXCERPTS_PER_SHARD))
 
     shards = shards_for(shared.agg(F.sum(F.size("windows"))).first()[0], _EXCERPTS_PER_SHARD)
-    deal = partial(_deal_excerpts, windows, shards, spark.sparkContext.broadcast(_hot_keys(shared)))
     wanted = texts.join(shared.select("doc_id", "start", "windows"), "doc_id")
-    repeats = map_groups(map_partitions(wanted, deal, _EXCERPTS), "shard", partial(_search, windows, blocks), _REPEATS)
-
-    spans = map_groups(repeats, "block", _spans_by_document, _MERGED)
-    found = spans.select("doc_id", "version", F.arrays_zip("start", "end").alias("spans")).union(copies)
+    found = repeated_spans(wanted, windows, hot_keys(shared), shards, blocks).union(copies)
     added = {"repeated_spans": F.coalesce("spans", F.array().cast(SPANS))}
     return with_found(docs, {"doc_id": F.col("doc_id").cast("long"), "version": version}, found, added)
 
@@ -105,148 +71,3 @@ def _whole_copies(digests: DataFrame) -> DataFrame:
     copied = stored_lookup(ids.where(F.col("first") < F.col("last")), "digest").join(digests)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("bytes").alias("end"))).alias("spans")
     return staged(copied.where(F.col("doc_id") > F.col("first")).select("doc_id", "version", whole).distinct())
-
-
-def _deal_anchors(windows: Windows, shards: int, portion: pa.RecordBatch) -> Columns:
-    """Send an anchor's excerpts of one document to its shard. Those of further documents are known to be shared."""
-    data, bounds = utf8(portion["text"])
-    anchors, starts, counts = windows.excerpts(data, bounds)
-    rows = np.searchsorted(bounds, starts, "right") - 1
-    order = anchors.argsort(kind="stable")
-    anchors, starts, counts, rows = anchors[order], starts[order], counts[order], rows[order]
-
-    is_first = opens_run(anchors)
-    group = np.cumsum(is_first) - 1
-    is_settled = rows != rows[is_first][group]
-    doc_ids = portion["doc_id"].to_numpy()[rows]
-    fields = {
-        "doc_id": doc_ids,
-        "start": starts - bounds[rows],
-        "windows": counts,
-        "key": _key(anchors) * ~is_settled,
-        "documents": np.bincount(group[opens_run(anchors, rows)])[group] * is_first,
-        "is_settled": is_settled,
-    }
-    # In the order of the texts, ids and starts compress far better.
-    as_read = np.empty_like(order)
-    as_read[order] = np.arange(len(order))
-    shard = _shard(np.where(is_settled, mixed(doc_ids), anchors), shards)
-    return bundled({"shard": shard[as_read]}, {name: values[as_read] for name, values in fields.items()})
-
-
-def _shared_excerpts(hot_documents: int, blocks: int, shard: pa.Table) -> Columns:
-    """By block of documents, the excerpts whose anchor is in several documents. Some report a hot anchor too."""
-    doc_ids, starts, counts, keys, documents, is_settled = unbundled(
-        shard, "doc_id", "start", "windows", "key", "documents", "is_settled"
-    )
-    group = np.unique(keys, return_inverse=True)[1]
-    total = np.bincount(group, documents).astype(np.int64)[group]
-    reports = (documents > 0) & (total > hot_documents)
-    fields = {"start": starts, "windows": counts, "hot_key": keys * reports, "hot_documents": total * reports}
-    chosen = np.flatnonzero(is_settled | (total > 1))
-    fields = {name: values[chosen] for name, values in ({"doc_id": doc_ids} | fields).items()}
-    return bundled({"block": _shard(mixed(fields["doc_id"]), blocks)}, fields)
-
-
-def _excerpts_by_document(block: pa.Table) -> Columns:
-    names = ["start", "windows", "hot_key", "hot_documents"]
-    doc_ids, *fields = unbundled(block, "doc_id", *names)
-    return bundled({"doc_id": doc_ids}, dict(zip(names, fields)))
-
-
-def _hot_keys(shared: DataFrame) -> np.ndarray:
-    reporting = shared.where(F.array_max("hot_documents") > 0)
-    reports = reporting.select(F.inline(F.arrays_zip("hot_key", "hot_documents"))).where(F.col("hot_documents") > 0)
-    hottest = reports.distinct().orderBy(F.desc("hot_documents")).limit(_MOST_HOT_ANCHORS)
-    return hottest.toArrow()["hot_key"].to_numpy()
-
-
-def _deal_excerpts(
-    windows: Windows, shards: int, hot_keys: Broadcast, portions: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """Send excerpts to their shards. One that an earlier document of the portion holds too needs no content."""
-    for portion in portions:
-        data, bounds = utf8(portion["text"])
-        for starts, counts, routes in _routed(windows, hot_keys.value, data, *_wanted(windows, portion, bounds)):
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            doc_ids, contents = portion["doc_id"].to_numpy()[rows], windows.contents(data, starts, counts)
-            is_settled = doc_ids > _least_per_group(contents.dictionary_encode().indices.to_numpy(), doc_ids)
-            fields = {
-                "doc_id": doc_ids,
-                "version": portion["version"].to_numpy()[rows],
-                "start": starts - bounds[rows],
-                "length": counts + windows.size - 1,
-                "content": pc.if_else(is_settled, b"", contents),
-            }
-            yield bundled({"shard": _shard(np.where(is_settled, mixed(doc_ids), routes), shards)}, fields)
-
-
-def _wanted(windows: Windows, portion: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The listed excerpts. Different texts under one id get those of them all, which needn't fit."""
-    starts, counts = (values.astype(np.int64) for values in unbundled(portion, "start", "windows"))
-    rows = np.repeat(np.arange(len(portion)), pc.list_value_length(portion["start"]).to_numpy())
-    starts += bounds[rows]
-    order = np.lexsort([counts, starts])
-    starts, counts, ends = starts[order], counts[order], bounds[rows + 1][order]
-    is_wanted = opens_run(starts, counts) & (starts + counts + windows.size - 1 <= ends)
-    return starts[is_wanted], counts[is_wanted]
-
-
-def _routed(
-    windows: Windows, hot_keys: np.ndarray, data: np.ndarray, starts: np.ndarray, counts: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """The excerpts with the hashes that they are dealt by, a bounded number at a time."""
-    anchors = windows.anchors_at(data, starts)
-    is_hot = np.isin(_key(anchors), hot_keys)
-    source, starts, counts = split(starts, counts, np.where(is_hot, 1, counts))
-    routes = anchors[source]
-    routes[is_hot[source]] = windows.hashes_at(data, starts[is_hot[source]])
-    for first in range(0, len(starts), _EXCERPTS_AT_ONCE):
-        yield tuple(values[first : first + _EXCERPTS_AT_ONCE] for values in (starts, counts, routes))
-
-
-def _search(windows: Windows, blocks: int, shard: pa.Table) -> Columns:
-    """By block of documents, the spans of a shard's windows that an earlier document holds too."""
-    doc_ids, versions, starts, lengths = unbundled(shard, "doc_id", "version", "start", "length")
-    coded = pc.list_flatten(shard["content"]).combine_chunks().dictionary_encode()
-    data, bounds = utf8(coded.dictionary)
-    distinct = coded.indices.to_numpy()
-
-    # The excerpts of each content's first document are searched. Any other is a repeat as a whole.
-    is_whole = (np.diff(bounds)[distinct] == 0) | (doc_ids > _least_per_group(distinct, doc_ids))
-    whole, searched = np.flatnonzero(is_whole), np.flatnonzero(~is_whole)
-    counts = lengths[searched] - windows.size + 1
-    excerpts, offsets = np.repeat(searched, counts), ranges(0, counts)
-    if len(searched):
-        classes = prefix_classes(data, windows.size)[bounds[distinct[excerpts]] + offsets]
-        is_repeat = doc_ids[excerpts] > _least_per_group(classes, doc_ids[excerpts])
-        excerpts, offsets = excerpts[is_repeat], offsets[is_repeat]
-
-    firsts = np.flatnonzero(opens_run(excerpts, offsets - np.arange(len(offsets))))
-    owners = np.concatenate([whole, excerpts[firsts]])
-    begins = np.concatenate([starts[whole], starts[excerpts[firsts]] + offsets[firsts]])
-    ends = begins + np.concatenate([lengths[whole], np.diff(firsts, append=len(offsets)) + windows.size - 1])
-    fields = {"doc_id": doc_ids[owners], "version": versions[owners], "start": begins, "end": ends}
-    return bundled({"block": _shard(mixed(fields["doc_id"]), blocks)}, fields)
-
-
-def _spans_by_document(block: pa.Table) -> Columns:
-    doc_ids, versions, starts, ends = unbundled(block, "doc_id", "version", "start", "end")
-    leading, ends = merged([doc_ids, versions], starts, ends)
-    return bundled({"doc_id": doc_ids[leading], "version": versions[leading]}, {"start": starts[leading], "end": ends})
-
-
-def _least_per_group(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each value, the least one in its group."""
-    least = np.full(groups.max(initial=0) + 1, np.iinfo(values.dtype).max)
-    np.minimum.at(least, groups, values)
-    return least[groups]
-
-
-def _key(anchors: np.ndarray) -> np.ndarray:
-    """The half of an anchor that is shuffled. Anchors that agree in it by chance are only searched in vain."""
-    return (anchors >> 32).astype(np.int32)
-
-
-def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    return (hashes.astype(np.uint32) % shards).astype(np.min_scalar_type(shards))

@@ -1,5 +1,6 @@
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import utf8
-from skytally.llm.dedup import repeats
+from skytally.llm.dedup import repeats, shared_excerpts, suffix_search
 from skytally.llm.dedup.anchors import Windows
 from skytally.llm.dedup.burrows_wheeler import common_prefixes, suffix_array
 from skytally.llm.dedup.repeats import with_repeated_spans
@@ -74,15 +75,24 @@ def test_spans_are_those_of_comparing_all_windows(spark):
 
 @pytest.mark.parametrize("size", [2, 14])
 def test_hot_anchors_are_dealt_out_without_changing_the_result(spark, monkeypatch, no_broadcasts, size):
-    hot, hot_keys = [], repeats._hot_keys
+    hot, hot_keys = [], repeats.hot_keys
     monkeypatch.setattr(repeats, "_EXCERPTS_PER_SHARD", 30)
-    monkeypatch.setattr(repeats, "_hot_keys", lambda shared: hot.append(hot_keys(shared)) or hot[0])
+    monkeypatch.setattr(repeats, "hot_keys", lambda shared: hot.append(hot_keys(shared)) or hot[0])
     draw = random.Random(size)
     texts = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(120)]
     assert_as_by_brute_force(spark, list(enumerate(texts)), size)
     assert len(hot[0]) > 0
 
 
+def test_a_task_sends_a_passage_that_all_its_portions_hold_only_a_few_times():
+    excerpt = {"text": ["x" * 50], "version": [0], "start": [[0]], "windows": [[1]]}
+    portions = [pa.record_batch({"doc_id": [doc_id]} | excerpt) for doc_id in range(100)]
+    reports = [sent["documents"].values[0].as_py() for sent in shared_excerpts._deal_anchors(Windows(50), 9, portions)]
+    assert [documents for documents in reports if documents] == [1, 1, 2, 4, 8, 16, 32]
+    dealt = suffix_search._deal_excerpts(Windows(50), 9, SimpleNamespace(value=[]), portions)
+    assert [sent["content"].values[0].as_py() for sent in dealt] == [b"x" * 50] + [b""] * 99
+
+
 def test_null_ids_and_rows_that_share_an_id(spark):
     one, other = prose(1), prose(2)
     rows = [(None, one), (1, one), (1, one), (2, one[200:] + other), (2, other + one[:300]), (3, other), (3, other)]
