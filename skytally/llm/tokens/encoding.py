@@ -21,7 +21,7 @@ from skytally.llm.tasks import byte_strings
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_PRE_TOKENS = 300_000
+_CACHED_PRE_TOKENS = 650_000
 _LONGEST_CACHED_BYTES = 48
 _ENCODED_AT_ONCE = 4_096
 
