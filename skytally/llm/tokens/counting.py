@@ -17,7 +17,7 @@ from skytally.llm.arrays import bounds_of, eight_bytes, utf8
 from skytally.llm.columns import with_fields
 from skytally.llm.hashing import extended, slots_of
 from skytally.llm.tasks import Columns, byte_strings, map_partitions, text_function
-from skytally.llm.tokens.encoding import Encoder
+from skytally.llm.tokens.encoding import load_encoder
 
 _LONGEST_KEY_BYTES = 15
 _SLOTS_PER_ENTRY = 4
@@ -57,14 +57,14 @@ class LengthTable:
 def with_token_counts(
     docs: DataFrame, tokenizer_file: str, table_entries: int = 2**16, sampled_texts: int = 4_000
 ) -> DataFrame:
-    """Add the ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, as the ``tokenizers`` library counts them.
+    """Add the ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, as the tokenizer's own library counts them.
 
-    No special token is added, and one that is written out in a text counts as one token. Null and empty texts have
-    0 of both. Only ``text`` is read, so null ids and repeated rows need no care. The table gets at most
+    No special token is added, and one that is written out in a text is left to that library. Null and empty texts
+    have 0 of both. Only ``text`` is read, so null ids and repeated rows need no care. The table gets at most
     ``table_entries`` pre-tokens, the most frequent ones in a sample of at most ``sampled_texts`` texts and 16 MB.
     """
     context = docs.sparkSession.sparkContext
-    encoder = context.broadcast(Encoder(tokenizer_file))
+    encoder = context.broadcast(load_encoder(tokenizer_file))
 
     def most_frequent(sample: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         seen = Counter()

@@ -1,9 +1,10 @@
-"""Byte-level BPE that encodes each distinct pre-token once per worker.
+"""Tokenizers that encode each distinct pre-token once per worker.
 
 BPE never merges across the boundaries that its pre-tokenizer draws, so a text's ids are those of its pre-tokens, end
 to end. Texts are cut here only where that pre-tokenizer is certain to cut, judging by a few bytes. A stretch that
 stays uncut (a contraction, a special token, Chinese prose) is treated as one pre-token and split further by the
-``tokenizers`` library, so the ids are always the library's own.
+tokenizer's library, so the ids are always the library's own. Such cuts are known for plain byte-level BPE. Any other
+tokenizer may rewrite its input first, and so gets whole texts.
 """
 
 import json
@@ -14,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skytally.llm.arrays import binary_array, utf8
@@ -46,13 +48,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer file's content, to be broadcast. Each worker then builds up a bounded cache of its own."""
 
-    def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-        settings = json.loads(self._definition)
-        if not _is_plain_byte_level(settings):
-            raise ValueError(f"{path} isn't a byte-level BPE tokenizer that leaves its input as it is.")
-        in_special_tokens = {byte for token in settings["added_tokens"] for byte in token["content"].encode()}
-        self._ends_word = _byte_set(set(string.punctuation.encode()) - in_special_tokens)
+    def __init__(self, definition: bytes):
+        self._definition = definition
         self._cache: dict[bytes, bytes] = {}
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -81,40 +78,76 @@ class Encoder:
         return ids, bounds[text_bounds]
 
     def _is_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut where white space begins, between a word and punctuation, and between a lone line break and a word."""
-        ends_visible = _VISIBLE[data]
-        leads = np.flatnonzero(data[:-2] >= 0xC0)
-        ends_visible[leads[_VISIBLE_PAIR_LEAD[data[leads]]] + 1] = True
-        ends_visible[leads[_VISIBLE_TRIPLE_LEAD[data[leads]]] + 2] = True
-
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ends_visible[:-1] & _SPACE[data[1:]]
-        marks = np.flatnonzero(self._ends_word[data[1:]]) + 1
-        is_cut[marks] = _ALPHANUMERIC[data[marks - 1]]
-        line_starts = np.flatnonzero(is_cut[:-2] & (data[:-1] == ord("\n"))) + 1
-        is_cut[line_starts] = (_ALPHANUMERIC | _VISIBLE_PAIR_LEAD)[data[line_starts]]
         is_cut[bounds] = True
         return is_cut
 
     def _encode_anew(self, pre_tokens: list[bytes]) -> list[bytes]:
         texts = [pre_token.decode(errors="replace") for pre_token in pre_tokens]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        encoded = [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+        encoded = [np.array(ids, ID_TYPE).tobytes() for ids in self._library_ids(texts)]
         # Frequent pre-tokens turn up early, so the newest entries are the ones to give way.
         while len(self._cache) > _CACHED_PRE_TOKENS:
             self._cache.popitem()
         self._cache.update(entry for entry in zip(pre_tokens, encoded) if len(entry[0]) <= _LONGEST_CACHED_BYTES)
         return encoded
 
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
 
+class _ByteLevelEncoder(Encoder):
+    def __init__(self, definition: bytes, special_tokens: list[str]):
+        super().__init__(definition)
+        self._ends_word = _byte_set(set(string.punctuation.encode()) - set("".join(special_tokens).encode()))
+
+    def _is_cut(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut where white space begins, between a word and punctuation, and between a lone line break and a word."""
+        ends_visible = _VISIBLE[data]
+        leads = np.flatnonzero(data[:-2] >= 0xC0)
+        ends_visible[leads[_VISIBLE_PAIR_LEAD[data[leads]]] + 1] = True
+        ends_visible[leads[_VISIBLE_TRIPLE_LEAD[data[leads]]] + 2] = True
+
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = ends_visible[:-1] & _SPACE[data[1:]]
+        marks = np.flatnonzero(self._ends_word[data[1:]]) + 1
+        is_cut[marks] = _ALPHANUMERIC[data[marks - 1]]
+        line_starts = np.flatnonzero(is_cut[:-2] & (data[:-1] == ord("\n"))) + 1
+        is_cut[line_starts] = (_ALPHANUMERIC | _VISIBLE_PAIR_LEAD)[data[line_starts]]
+        is_cut[bounds] = True
+        return is_cut
+
+
+class _SentencePieceEncoder(Encoder):
+    def _library_ids(self, texts: list[str]) -> list[list[int]]:
+        return self._tokenizer.encode(texts, num_threads=1)
+
+    @cached_property
+    def _tokenizer(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._definition)
+
+
+def load_encoder(path: str) -> Encoder:
+    """Read a ``.json`` file of the ``tokenizers`` library, or a ``.model`` file of ``sentencepiece``."""
+    file = Path(path)
+    if file.suffix not in (".json", ".model"):
+        raise ValueError(f"{path} is neither a .json nor a .model tokenizer file.")
+    definition = file.read_bytes()
+    if file.suffix == ".model":
+        return _SentencePieceEncoder(definition)
+    settings = json.loads(definition)
+    if _is_plain_byte_level(settings):
+        return _ByteLevelEncoder(definition, [token["content"] for token in settings["added_tokens"]])
+    return Encoder(definition)
+
+
 def _is_plain_byte_level(settings: dict) -> bool:
     splitting = settings["pre_tokenizer"] or {}
     reach_beyond_themselves = any(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import bounds_of, ranges
 from skytally.llm.columns import identified_texts, with_fields
 from skytally.llm.tasks import Columns, array_function, map_groups, map_portions
-from skytally.llm.tokens.encoding import Encoder
+from skytally.llm.tokens.encoding import load_encoder
 from skytally.llm.tokens.genetic import Breeder, Packing, unfitness
 from skytally.operators.ordered import with_positions
 from skytally.storage import written
@@ -56,7 +56,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must have room for at least one token.")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer_file))
     pieces = written(
         map_portions(
             identified_texts(docs),

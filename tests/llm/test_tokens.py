@@ -2,9 +2,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from skytally.llm.tokens.counting import LengthTable, with_token_counts
-from skytally.llm.tokens.encoding import Encoder, tokenizer_path
+from skytally.llm.tokens.encoding import load_encoder, tokenizer_path
+from skytally.llm.tokens.packing import Evolution, pack_documents
 from tests.comparing import assert_rows
 from tests.inspecting import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, with_clashing_columns
@@ -14,7 +17,7 @@ FRAGMENTS = [*" \n\t\r'.,<|>!a1é×日😀\x1c\x85\xa0\u2003\u3000", "  ", "\n\n
 
 @pytest.fixture(scope="module")
 def encoder(tokenizer_file):
-    return Encoder(tokenizer_file)
+    return load_encoder(tokenizer_file)
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -24,9 +27,27 @@ def test_ids_are_those_of_encoding_each_text_whole(encoder, token_ids, texts):
     assert [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == list(map(token_ids, texts))
 
 
-def test_a_tokenizer_that_rewrites_its_input_is_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        Encoder(tokenizer_path("word_bpe_49k.json"))
+def library_ids(path: str, texts: list[str]) -> list[list[int]]:
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode(texts)
+    return [encoding.ids for encoding in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_tokenizers_that_rewrite_their_input_count_and_pack_exactly(spark, name):
+    path, texts = tokenizer_path(name), [*ODD_TEXTS, *ODD_TEXTS, *FRAGMENTS, "<s> a </s>", prose(0, 5_000)]
+    docs, expected = documents(spark, texts), library_ids(path, [text or "" for text in texts])
+    assert_rows(with_token_counts(docs, path).select("doc_id", "n_tokens"), list(enumerate(map(len, expected))))
+
+    packed = [[] for _ in texts]
+    for piece in sorted(pack_documents(docs, path, 64, 2, Evolution(1, 2, 1, 1), with_ids=True).collect()):
+        packed[piece.doc_id] += piece.ids
+    assert packed == [[*ids, 2] for ids in expected]
+
+
+def test_a_file_of_another_library_is_refused():
+    with pytest.raises(ValueError, match="neither"):
+        load_encoder(tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
 def test_the_table_answers_only_for_exactly_its_keys():
