@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, applied to the whole tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``url_labels`` (url, blocked).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from skytally.llm.tokens.counting import with_token_counts
 from skytally.llm.tokens.encoding import tokenizer_path
 from skytally.llm.tokens.packing import pack_documents
 from skytally.llm.web.archive import ContentArchive
-from skytally.llm.web.urls import UrlRule, fit_url_model, label_by_host_words, with_url_verdicts
+from skytally.llm.web.urls import UrlRule, fit_url_model, with_url_verdicts
 from skytally.llm.web.warc import archive_pages, archived_pages, base32
 from skytally.sources.tables import table_path
 from skytally.storage import scratch_folder
@@ -108,9 +108,13 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by ``URL_RULES``, or else by a model of the URLs whose hosts have unwanted words."""
-    pages = read_table(spark, data_dir, "pages")
-    judged = with_url_verdicts(pages, fit_url_model(label_by_host_words(pages)), URL_RULES)
+    """Allow or block each page by ``URL_RULES``, or else by a model of the URLs in ``url_labels``."""
+    return judged_pages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "url_labels"))
+
+
+def judged_pages(pages: DataFrame, url_labels: DataFrame) -> DataFrame:
+    """Like ``url_verdicts``, for labels from any source."""
+    judged = with_url_verdicts(pages, fit_url_model(url_labels), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from skytally.llm.columns import with_fields
 from skytally.llm.sampling import lot
 
-# Words in host names that mark gambling, pill shops, pornography, advertising and spam.
-UNWANTED_HOST_WORDS = (
-    "ads adserver adult bets betting casino escort jackpot payday pills poker porn slots spam viagra warez xxx"
-).split()
-
 _GRAM_SIZES = (3, 4, 5)
 _FEWEST_STEPS = 20_000
 _FEWEST_EPOCHS = 3
@@ -72,13 +67,6 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
-    """Each ``url`` with ``blocked``, whether its host name has one of the words: labels for want of reviewed ones."""
-    host, _ = host_and_path(F.col("url"))
-    is_unwanted = F.arrays_overlap(F.split(host, "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
-    return pages.select("url", is_unwanted.alias("blocked"))
-
-
 def fit_url_model(labelled: DataFrame, max_examples_per_label: int = 2_000, slots: int = 2**14) -> UrlModel:
     """Fit the regression by stochastic gradient descent on rows with a ``url`` and the boolean ``blocked``.
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from skytally.llm.queries import URL_RULES
-from skytally.llm.web.urls import UrlModel, UrlRule, fit_url_model, label_by_host_words, with_url_verdicts
+from skytally.llm.web.urls import UrlModel, UrlRule, fit_url_model, with_url_verdicts
 from tests.building import frame
 from tests.comparing import assert_rows
 from tests.inspecting import plan_of
@@ -18,6 +18,10 @@ def pages(spark, urls):
     return frame(spark, "url string", [(url,) for url in urls]).coalesce(2)
 
 
+def labelled(spark, rows):
+    return frame(spark, "url string, blocked boolean", rows).coalesce(2)
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     long_path = "/fr/" + "é" * 200_000
     expected = [
@@ -50,19 +54,20 @@ def test_blocking_wins_a_tie_and_no_other_verdict_is_accepted(spark):
         UrlRule("maybe", "com")
 
 
-def test_the_model_blocks_unseen_hosts_that_no_listed_word_catches(spark):
+def test_the_model_blocks_unseen_hosts_that_resemble_blocked_ones(spark):
     def site(seed, prefix=""):
         return f"https://{prefix}{prose(seed, 1).strip('.,')}.example.com/en/{seed}"
 
-    known = [site(seed) for seed in range(300)]
-    known += [site(seed, prefix) for seed in range(300, 330) for prefix in ("casino-", "cheap-pills.")]
-    model = fit_url_model(label_by_host_words(pages(spark, [*known, None, known[0]])), max_examples_per_label=200)
+    known = [(site(seed), False) for seed in range(300)]
+    known += [(site(seed, prefix), True) for seed in range(300, 330) for prefix in ("casino-", "cheap-pills.")]
+    known += [(None, True), (site(0), None), known[0]]
+    model = fit_url_model(labelled(spark, known), max_examples_per_label=200)
     expected = [(site(seed), "allow") for seed in range(500, 560)]
     expected += [(site(600, "casino-royal."), "block"), (site(601, "cheap-pillsnow."), "block")]
     assert_rows(with_url_verdicts(pages(spark, dict(expected)), model).select("url", "verdict"), expected)
 
 
 def test_empty_tables(spark):
-    ignorant = fit_url_model(label_by_host_words(pages(spark, [])))
+    ignorant = fit_url_model(labelled(spark, []))
     assert_rows(with_url_verdicts(pages(spark, ["http://a.com/"]), ignorant).select("verdict"), [("allow",)])
     assert with_url_verdicts(pages(spark, []), ignorant).collect() == []
