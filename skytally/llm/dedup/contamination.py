@@ -1,9 +1,11 @@
 """Find the documents that hold benchmark items, which would let a model trained on them pass its tests by heart.
 
-Every window of a text that is as long as some item gets a SimHash fingerprint. An index of the items' fingerprints
-returns all within a Hamming radius, and those candidates are verified on their word shingles. Item lengths are
-rounded down to a few window sizes, to three quarters at worst, and every stretch of that size in an item is indexed.
-So the work per word hardly grows with the number of different lengths.
+Every window of a text that is about as long as some item gets a SimHash fingerprint. An index of the items'
+fingerprints returns all within a Hamming radius, and those candidates are verified on their word shingles.
+
+An item's window is no longer than its shortest quotation that counts as a match, and every stretch of that size in
+the item is indexed, so no unbroken quotation that matches can be missed. Sizes are rounded down to a few steps, to
+three quarters at worst, so the work per word hardly grows with the number of different lengths.
 
 The index is broadcast and the texts are searched where they are read. A benchmark too large for one index is
 divided into several, each with a pass of its own.
@@ -48,6 +50,10 @@ class Matching:
     min_similarity: float = 0.8
     radius: int = 7
 
+    def __post_init__(self):
+        if self.shingle_words < 1 or self.radius < 0 or not 0 < self.min_similarity <= 1:
+            raise ValueError("Shingles need a word, the radius can't be negative, and the similarity is in (0, 1].")
+
 
 def with_benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), bytes_per_index: int = 2**22
@@ -92,9 +98,9 @@ class _ItemIndex:
         by_size = defaultdict(list)
         for item, words in enumerate(map(words_of, texts)):
             if len(words) >= matching.shingle_words:
-                size = _window_size(len(words))
-                fingerprints = self._sliding(word_hashes(words)).of_size(size)
-                by_size[size].append((fingerprints, np.full(len(fingerprints), item), np.arange(len(fingerprints))))
+                size = _window_size(self._shortest_match(words))
+                fingerprints, offsets = np.unique(self._sliding(word_hashes(words)).of_size(size), return_index=True)
+                by_size[size].append((fingerprints, np.full(len(fingerprints), item), offsets))
         self._stretches = {}
         for size, stretches in by_size.items():
             fingerprints, items, offsets = map(np.concatenate, zip(*stretches))
@@ -126,10 +132,21 @@ class _ItemIndex:
         """The weighted share of the item's shingles in the window at ``start``, widened to allow for added words."""
         size = self._matching.shingle_words
         window = text[max(start - size, 0) : start + len(item) + size]
-        totals = bounds_of(self._weights(word_hashes(item)))
-        weights = dict(zip(_shingles(item, size), (totals[size:] - totals[:-size]).tolist()))
+        weights = self._shingle_weights(item)
         return sum(weights.get(shingle, 0) for shingle in set(_shingles(window, size))) / sum(weights.values())
 
+    def _shortest_match(self, item: list[bytes]) -> int:
+        """A number of words below which no unbroken part of the item holds enough of its weight to match it."""
+        size, weights = self._matching.shingle_words, self._shingle_weights(item)
+        needed = max(math.floor(self._matching.min_similarity * sum(weights.values())), 1)
+        reached = bounds_of([weights[shingle] for shingle in _shingles(item, size)])
+        ends = reached.searchsorted(reached[reached + needed <= reached[-1]] + needed)
+        return int((ends - np.arange(len(ends))).min()) + size - 1
+
+    def _shingle_weights(self, item: list[bytes]) -> dict[tuple[bytes, ...], int]:
+        size, totals = self._matching.shingle_words, bounds_of(self._weights(word_hashes(item)))
+        return dict(zip(_shingles(item, size), (totals[size:] - totals[:-size]).tolist()))
+
     def _sliding(self, hashes: np.ndarray) -> SlidingFingerprints:
         return SlidingFingerprints(hashes, self._weights(hashes))
 

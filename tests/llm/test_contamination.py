@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -40,6 +42,23 @@ def test_light_edits_are_found_but_reordered_words_and_split_items_are_not(spark
     assert items_found(spark, lightly_edited + others) == [[6]] * len(lightly_edited) + [[]] * len(others)
 
 
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1.0])
+def test_every_unbroken_quotation_with_enough_shingles_is_found(spark, min_similarity):
+    # No word is in two items, so all shingles weigh the same. The last item has a refrain.
+    items = [[f"w{length}x{at}" for at in range(length)] for length in (6, 13, 22, 29, 38)]
+    items.append([*"abcdefgh", *"ijk", *"abcdefgh", *"lmnopq"])
+
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    quotes = [(item, item[start:end]) for item in items for start, end in combinations(range(len(item) + 1), 2)]
+    shares = [len(shingles(quote)) / len(shingles(item)) for item, quote in quotes]
+    docs = documents(spark, [f"{prose(1, 9)} {' '.join(quote)} {prose(2, 9)}" for _, quote in quotes])
+    given = benchmark(spark, enumerate(map(" ".join, items)))
+    found = with_benchmark_matches(docs, given, Matching(min_similarity=min_similarity)).where("contaminated")
+    assert_rows(found.select("doc_id", "similarity"), [row for row in enumerate(shares) if row[1] >= min_similarity])
+
+
 def test_similarity_is_the_weighted_share_of_the_shingles(spark):
     # "the" is in all three items and weighs 1. Every other word weighs 2.
     items = benchmark(spark, enumerate(["the a b c d e f g h i j", "the k", "the l"]))
