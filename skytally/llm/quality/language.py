@@ -65,14 +65,14 @@ def fit_language_model(
     """
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select(F.col("text").alias("text"), F.col("lang").cast("string").alias("lang"))
-    sizes = dict(usable.groupBy("lang").count().take(landmarks + 1))
+    sizes = dict(usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(landmarks + 1))
     if len(sizes) > landmarks:
         raise ValueError(f"There are more languages than the {landmarks} landmarks.")
     if not sizes:
         return LanguageModel((UNDETERMINED,), _KernelMap(np.empty(0, np.int64), np.empty((0, 1))))
     languages, quota = tuple(sorted(sizes)), max(max_examples // len(sizes), 1)
 
-    # Thinning the rows out first leaves only about as many to shuffle as are kept.
+    # Thinning out first leaves only about as many texts to shuffle as are kept. Copies stay or go together.
     shares = F.create_map(*[F.lit(value) for lang in languages for value in (lang, 1.2 * (quota + 30) / sizes[lang])])
     sample = staged(_first_per_language(usable.where(lot("text") < shares[F.col("lang")]).distinct(), quota))
     shared_grams, lengths = _landmarks(_first_per_language(sample, landmarks // len(languages)))

@@ -53,6 +53,13 @@ def test_with_every_example_a_landmark_it_is_exact_kernel_ridge_regression(spark
     assert fit_language_model(examples(spark, known), ridge=0.5).decide(unseen) == pytest.approx(expected, abs=0.01)
 
 
+def test_languages_whose_rows_are_all_copies_are_learned(spark):
+    known = examples(spark, in_each_language([0], 40))
+    copies = known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5_000))))
+    identified_texts = with_languages(known, fit_language_model(copies, max_examples=9, landmarks=3))
+    assert_rows(identified_texts.select("lang", "lang_pred"), [(lang, lang) for lang in SYLLABLES])
+
+
 def test_a_text_without_a_letter_is_undetermined(spark, model):
     docs = with_clashing_columns(identified(spark, [(None, text) for text in ODD_TEXTS * 2]), "score", "LANG_PRED")
     rows = with_languages(docs, model).collect()
