@@ -1,15 +1,18 @@
 """What a batch reads and rewrites must not grow with the history behind it."""
 
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from skytally.schemas import RAW_OFFERS
+from skytally.sinks.folder import ParquetLog
 from skytally.sources.files import stream_files
 from skytally.streaming.recent_quotes import start_recent_quotes
 from skytally.streaming.state import DailyHistory
 from skytally.streaming.waves import start_departure_waves
-from tests.building import Feed, arrow_table, at, day, message, payload, raw_offer
+from tests.building import Feed, arrow_table, at, day, forget_last_commit, message, payload, raw_offer
 from tests.comparing import assert_rows
 
 
@@ -29,6 +32,49 @@ def test_a_batch_of_messages_opens_only_the_days_of_quotes_within_its_reach(spar
     assert days == list(range(first, first + 8))
 
 
+@pytest.fixture
+def pair_batch(spark, tmp_path, runner):
+    """Deliver messages and raw offers as one batch, and return all pairs so far."""
+    (tmp_path / "offers").mkdir()
+    offers, feed = stream_files(spark, str(tmp_path / "offers"), "parquet", RAW_OFFERS, 1), Feed(spark, tmp_path / "t")
+
+    def run(messages, quotes):
+        pq.write_table(arrow_table(RAW_OFFERS, quotes), tmp_path / "offers" / f"{len(feed.files)}.parquet")
+        feed.send(*messages)
+        return start_recent_quotes(feed.topic.stream(), offers, runner).finish()
+
+    return run
+
+
+def test_a_batch_neither_reads_its_own_quotes_back_nor_counts_them_again(spark, pair_batch, monkeypatch):
+    opened, counts, append = [], [], ParquetLog.append
+
+    def inspect_and_append(log, pairs, batch_id):
+        opened.append(re.findall(r"seen_quotes/day_no=\d+/batch_id=(\d+)", " ".join(pairs.inputFiles())))
+        counts.extend(re.findall(r"\bAggregate\b", pairs._jdf.queryExecution().optimizedPlan().toString()))
+        append(log, pairs, batch_id)
+
+    monkeypatch.setattr(ParquetLog, "append", inspect_and_append)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for offset in range(2):
+        pairs = pair_batch([message(payload(), offset)], [raw_offer(search_date="2023-01-09")])
+    assert pairs.count() == 4
+    assert opened == [[], ["0"]]
+    assert not counts
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_repeats_pair_once_each_and_missing_legs_never_even_if_a_batch_is_replayed(pair_batch, runner, no_broadcasts):
+    # The messages and quotes are made up for the test, some with missing or broken values.
+    messages = [message(payload(), 1), message(payload(), 1), message(payload(leg=""), 2), message(None, 3)]
+    quote = raw_offer(search_date="2023-01-03")
+    unpaired = [quote | {"leg_id": None}, *[raw_offer(search_date=text) for text in (None, "soon", "2023-01-02")]]
+    pair_batch(messages, [quote, quote, *unpaired])
+    pair_batch([message(payload(), 4)], [quote])
+    forget_last_commit(Path(runner.progress_of("recent_quotes")))
+    assert_rows(pair_batch([], []), [(0, offset, "L1", day("2023-01-03"), 100, 5) for offset in (1, 1, 4)] * 3)
+
+
 def test_a_wave_that_grows_into_the_next_week_moves_and_leaves_other_weeks_alone(spark, tmp_path, runner):
     feed, table = Feed(spark, tmp_path / "topic"), tmp_path / "results" / "departure_waves"
     early, sunday, monday = "2022-12-01 08:00:00", "2023-01-08 23:50:00", "2023-01-09 00:10:00"
