@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.exact import cents, fraction_order, mean, ratio
 from skytally.functions.parsing import known
 from skytally.network.timetable import latest_known
+from skytally.operators.salting import is_hot
 from skytally.schemas import ROUTE
 from skytally.zones.cleansing import daily_lowest_fares
 
@@ -28,21 +29,22 @@ def cheapest_legs(offers: DataFrame, places: int = 3) -> DataFrame:
 
 def fare_duration_frontier(offers: DataFrame) -> DataFrame:
     """Per route and flight date, the pairs of time and price that no offer beats in one without losing in the other."""
-    points = (
-        offers.where((F.col("total_fare") > 0) & (F.col("travel_duration") > 0))
-        .groupBy("total_fare", "travel_duration", *_ROUTE_DAY)
-        .agg(F.count("*").alias("offers"), F.min("leg_id").alias("leg_id"))
-    )
-    # Only the cheapest point of each duration can be unbeaten, which leaves the window one row per minute.
-    cheapest = (
-        points.groupBy(*_ROUTE_DAY, "travel_duration")
-        .agg(F.min(F.struct("total_fare", "offers", "leg_id")).alias("point"))
-        .select(*_ROUTE_DAY, "travel_duration", "point.*")
-    )
-    faster = Window.partitionBy(*_ROUTE_DAY).orderBy("travel_duration").rowsBetween(Window.unboundedPreceding, -1)
+    point = [*_ROUTE_DAY, "travel_duration", "total_fare"]
+    totals = [F.count("*").alias("offers"), F.min("leg_id").alias("leg_id")]
+    usable = offers.where((F.col("total_fare") > 0) & (F.col("travel_duration") > 0)).select(*point, "leg_id")
+    # A rank would send all of a point's offers to one task, so much-repeated points are counted where they are read.
+    is_frequent = is_hot(usable, point)
+    frequent = usable.where(is_frequent).groupBy(*point).agg(*totals)
+    # Only the cheapest offers of each duration can be unbeaten. Spark drops the others before the shuffle too, and
+    # the last window is left about one row per minute.
+    place = F.rank().over(Window.partitionBy(*_ROUTE_DAY, "travel_duration").orderBy("total_fare"))
+    ranked = usable.where(~is_frequent).withColumn("place", place)
+    points = ranked.where(F.col("place") == 1).groupBy(*point).agg(*totals).union(frequent)
+
+    in_order = Window.partitionBy(*_ROUTE_DAY).orderBy("travel_duration", "total_fare")
     to_beat = F.col("to_beat")
     return (
-        cheapest.withColumn("to_beat", F.min("total_fare").over(faster))
+        points.withColumn("to_beat", F.min("total_fare").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
         .where(to_beat.isNull() | (F.col("total_fare") < to_beat))
         .drop("to_beat")
     )

@@ -5,6 +5,7 @@ from skytally.schemas import CLEAN_OFFERS, RAW_OFFERS, SEGMENTS
 from skytally.zones.cleansing import quotes
 from tests.building import at, day, flight, frame, offer, raw_offer
 from tests.comparing import assert_rows
+from tests.inspecting import plan_of
 
 
 def test_the_index_ignores_a_change_in_the_mix_of_legs(spark):
@@ -40,6 +41,30 @@ def test_a_hidden_city_fare_follows_the_legs_latest_stop(spark):
     assert_rows(found, [("ATL", "ORD", day("2023-01-10"), 150, 100, "L1", "LAX", 50)])
 
 
+def test_the_frontier_counts_equal_offers_and_keeps_missing_keys_as_a_group(spark):
+    # The offers are made up for the test, some with missing or impossible values.
+    best = [offer(leg_id=leg) for leg in ("b", "a", "a", None)] + [offer(fare=150, travel_duration=200)]
+    beaten = [offer(fare=101, leg_id="A"), offer(travel_duration=301)]
+    unusable = [offer(fare=0), offer(total_fare=None), offer(travel_duration=0), offer(travel_duration=None)]
+    unplaced = [offer(fare=fare, starting_airport=None, flight_date=None, leg_id=None) for fare in (500, 500, 600)]
+    expected = [
+        ("ATL", "LAX", day("2023-01-10"), 200, 150, 1, "L1"),
+        ("ATL", "LAX", day("2023-01-10"), 300, 100, 4, "a"),
+        (None, "LAX", None, 300, 500, 2, None),
+    ]
+    offers = frame(spark, CLEAN_OFFERS, best + beaten + unusable + unplaced)
+    assert_rows(shopping.fare_duration_frontier(offers), expected)
+
+
+def test_much_repeated_offers_are_counted_apart_and_still_compete_for_the_frontier(spark):
+    frequent = [offer(), offer(fare=90, travel_duration=400)] * 5_000
+    rare = [offer(leg_id="A"), offer(fare=101), offer(fare=89, travel_duration=400), offer(travel_duration=350)]
+    frontier = shopping.fare_duration_frontier(frame(spark, CLEAN_OFFERS, frequent + rare))
+    assert "Union" in plan_of(frontier)
+    route_day = ("ATL", "LAX", day("2023-01-10"))
+    assert_rows(frontier, [(*route_day, 300, 100, 5_001, "A"), (*route_day, 400, 89, 1, "L1")])
+
+
 def test_a_gap_in_service_is_a_full_week_or_more(spark):
     offers = frame(spark, CLEAN_OFFERS, [offer(on=f"2023-01-{number}") for number in ("01", "08", "16")])
     assert_rows(routes.service_gaps(offers), [("ATL", "LAX", day("2023-01-09"), day("2023-01-15"), 7)])

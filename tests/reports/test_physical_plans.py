@@ -48,6 +48,12 @@ def test_a_top_three_filters_in_the_scan_and_limits_before_its_shuffle(offers):
     assert "row_number(), 3, Partial" in plan
 
 
+def test_the_frontier_drops_dearer_offers_before_the_first_of_two_shuffles(offers):
+    frontier = shopping.fare_duration_frontier(offers)
+    assert "rank(total_fare), 1, Partial" in re.sub(r"#\d+", "", plan_of(frontier))
+    assert operators_of(frontier).count("Exchange") == 2
+
+
 def test_connections_and_round_trips_are_found_without_pairing_rows(spark, small_data, offers):
     for rows in (onward_connections(tables.flight_segments(spark, small_data)), shopping.cheapest_round_trips(offers)):
         assert not [operator for operator in operators_of(rows) if "Join" in operator or "Cartesian" in operator]
